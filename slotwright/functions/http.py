@@ -79,7 +79,7 @@ def query_param(query: Column | str, key: str) -> Column:
 
     decoded = F.transform(pairs, pair)
     hits = F.filter(decoded, lambda e: (e["k"] == F.lit(key)) & e["v"].isNotNull())
-    return F.element_at(hits, 1)["v"]
+    return F.try_element_at(hits, F.lit(1))["v"]
 
 
 def strict_int(s: Column) -> Column:
@@ -92,4 +92,4 @@ STRICT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def strict_date(s: Column) -> Column:
     """A real calendar date written exactly yyyy-MM-dd, else null."""
-    return F.when(s.rlike(STRICT_DATE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(STRICT_DATE), F.try_to_date(s, "yyyy-MM-dd"))

@@ -83,3 +83,135 @@ def free_capacity_by_day(slots: DataFrame, bookings: DataFrame) -> DataFrame:
                          F.sum("nfree").cast("bigint").alias("free"),
                          F.count(F.lit(1)).cast("bigint").alias("rooms"),
                          F.count_if(F.col("nfree") > 0).cast("bigint").alias("rooms_with_free")))
+
+
+def asked_room_days(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Accepted list-slots requests: signed-in actor, valid query, known room.
+
+    Columns: request_id, ts, actor_id, room_id (the stored id), slot_date.
+    """
+    from slotwright.operators.requests import validate_slot_queries
+    v = validate_slot_queries(api).filter(F.col("problem").isNull())
+    v = v.join(users.select(F.col("id").alias("actor_id")), "actor_id", "left_semi")
+    r = rooms.select(F.lower("id").alias("_rkey"), F.col("id").alias("stored_room"))
+    v = v.join(r, v["room_id"] == r["_rkey"]).select(
+        "request_id", "ts", "actor_id", F.col("stored_room").alias("room_id"), "slot_date")
+    return v
+
+
+def backfill_slots(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules: DataFrame,
+                   slots: DataFrame) -> DataFrame:
+    """Slots generated lazily for requested room-days inside the horizon.
+
+    A room-day qualifies when the room has a usable schedule, the request's
+    time puts the day inside the horizon (yesterday through about 90 days
+    ahead), and the slots table has nothing on that room and day; a day
+    that has any slot is never repaired.  Each qualifying room-day is
+    generated once and credited to its first request in (ts, request_id)
+    order.
+    """
+    from slotwright.functions.times import in_booking_horizon
+    from slotwright.operators.slots import slot_day_keys, slots_for_dates, usable_schedules
+    asked = asked_room_days(api, users, rooms).filter(in_booking_horizon("slot_date", F.col("ts")))
+    sched = usable_schedules(schedules).select("room_id", "days_of_week", "start_min", "end_min")
+    asked = asked.join(sched.select("room_id"), "room_id", "left_semi")
+    empty_days = asked.join(slot_day_keys(slots), ["room_id", "slot_date"], "left_anti")
+    first = empty_days.groupBy("room_id", "slot_date").agg(
+        F.min(F.struct("ts", "request_id")).alias("_first"))
+    gen = slots_for_dates(first.join(sched, "room_id"))
+    return gen.select("room_id", "slot_date", "start_time", "end_time",
+                      F.col("_first.request_id").alias("first_request_id"),
+                      F.col("_first.ts").alias("first_ts"))
+
+
+def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules: DataFrame,
+                        slots: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answer every list-slots request; returns (answers, backfilled slots).
+
+    The answer lists the free start times of the room's slots on the asked
+    day, plus the slots the backfill made for that room-day when it was made
+    by this request or an earlier one.  A room without a usable schedule
+    gets an empty list.  The lists are built once per asked room-day and
+    then joined to the requests, so a room-day asked by a third of the log
+    is listed once.
+    """
+    from slotwright.operators.requests import validate_slot_queries
+    from slotwright.operators.slots import usable_schedules
+    v = validate_slot_queries(api)
+    v = v.join(users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_known")), "actor_id", "left")
+    r = rooms.select(F.lower("id").alias("_rkey"), F.col("id").alias("stored_room"))
+    v = v.join(r, v["room_id"] == r["_rkey"], "left")
+    outcome = (F.when(F.col("_known").isNull(), F.lit("UNAUTHORIZED"))
+                .when(F.col("problem").isNotNull(), F.lit("INVALID_REQUEST"))
+                .when(F.col("stored_room").isNull(), F.lit("ROOM_NOT_FOUND"))
+                .otherwise(F.lit("OK")))
+    v = v.withColumn("outcome", outcome)
+    ok = v.filter(F.col("outcome") == "OK").select("request_id", "ts", F.col("stored_room").alias("room_id"),
+                                                   "slot_date")
+    usable = usable_schedules(schedules).select("room_id").distinct().withColumn("_usable", F.lit(True))
+    wanted = ok.select("room_id", "slot_date").distinct()
+    s = slots.select("id", "room_id", "start_time").withColumn("slot_date", utc_date("start_time")).join(
+        wanted, ["room_id", "slot_date"], "left_semi")
+    active = active_slot_ids(bookings)
+    free = s.join(active, s["id"] == active["slot_id"], "left_anti")
+    stored_lists = free.groupBy("room_id", "slot_date").agg(F.collect_list("start_time").alias("_stored"))
+    new = backfill_slots(api, users, rooms, schedules, slots)
+    new_lists = new.groupBy("room_id", "slot_date").agg(
+        F.first("first_ts").alias("_fts"), F.first("first_request_id").alias("_frid"),
+        F.collect_list("start_time").alias("_new"))
+    a = (ok.join(usable, "room_id", "left").join(stored_lists, ["room_id", "slot_date"], "left")
+           .join(new_lists, ["room_id", "slot_date"], "left"))
+    seen_new = F.struct(F.col("_fts"), F.col("_frid")) <= F.struct(F.col("ts"), F.col("request_id"))
+    starts = F.when(
+        F.col("_usable").isNull(), F.array().cast("array<timestamp>")
+    ).otherwise(F.sort_array(F.concat(
+        F.coalesce("_stored", F.array().cast("array<timestamp>")),
+        F.when(F.col("_new").isNotNull() & seen_new, F.col("_new")).otherwise(F.array().cast("array<timestamp>")))))
+    answers = v.join(a.select("request_id", starts.alias("free_starts")), "request_id", "left").select(
+        "request_id", "outcome", "free_starts")
+    return answers, new.drop("first_ts")
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs above with their
+# default parameters; the tests compare the jobs with it.
+
+AVAILABLE_SLOTS_SQL = """
+SELECT s.id, s.room_id, s.start_time, s.end_time
+FROM slots s
+WHERE s.start_time >= TIMESTAMPTZ '2025-03-24 00:00:00+00'
+  AND s.start_time < TIMESTAMPTZ '2025-03-31 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.slot_id = s.id AND b.status = 'active')
+ORDER BY s.start_time, s.room_id, s.id
+"""
+
+ROOM_DAY_UTILIZATION_SQL = """
+WITH a AS (SELECT DISTINCT slot_id FROM bookings WHERE status = 'active'),
+d AS (
+  SELECT s.room_id, CAST(timezone('UTC', s.start_time) AS DATE) AS slot_date,
+         count(*) AS slots, count(a.slot_id) AS booked
+  FROM slots s LEFT JOIN a ON a.slot_id = s.id
+  GROUP BY 1, 2)
+SELECT room_id, slot_date, slots, booked, slots - booked AS free, booked::DOUBLE / slots AS utilization FROM d
+"""
+
+NEXT_FREE_SLOT_PER_ROOM_SQL = """
+WITH f AS (
+  SELECT s.* FROM slots s
+  WHERE s.start_time >= TIMESTAMPTZ '2025-03-17 00:00:00+00'
+    AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.slot_id = s.id AND b.status = 'active')),
+r AS (SELECT f.*, row_number() OVER (PARTITION BY room_id ORDER BY start_time, id) AS rn FROM f)
+SELECT room_id, id AS slot_id, start_time,
+       CAST(floor(epoch_us(start_time) - epoch_us(TIMESTAMPTZ '2025-03-17 00:00:00+00')) // 60000000 AS BIGINT)
+         AS wait_minutes
+FROM r WHERE rn = 1
+"""
+
+FREE_CAPACITY_BY_DAY_SQL = """
+WITH a AS (SELECT DISTINCT slot_id FROM bookings WHERE status = 'active'),
+s AS (
+  SELECT CAST(timezone('UTC', s.start_time) AS DATE) AS slot_date, s.room_id, a.slot_id IS NULL AS is_free
+  FROM slots s LEFT JOIN a ON a.slot_id = s.id)
+SELECT slot_date, count(*) AS slots, count(*) FILTER (WHERE is_free) AS free,
+       count(DISTINCT room_id) AS rooms, count(DISTINCT room_id) FILTER (WHERE is_free) AS rooms_with_free
+FROM s GROUP BY slot_date
+"""

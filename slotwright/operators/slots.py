@@ -218,3 +218,41 @@ def audit_slot_grid(slots: DataFrame, schedules: DataFrame) -> DataFrame:
                .when(~k_ok | (F.pmod(F.unix_micros("start_time"), F.lit(60_000_000)) != 0), "off_grid"))
     return (s.select(F.col("id").alias("slot_id"), "room_id", "start_time", reason.alias("reason"))
              .filter(F.col("reason").isNotNull()))
+
+
+# Reference SQL (DuckDB) for the jobs above with their default parameters.
+
+_USABLE_SCHEDULES_SQL = """
+  SELECT *, TRY_CAST(split_part(start_time, ':', 1) AS INT) * 60 + TRY_CAST(split_part(start_time, ':', 2) AS INT)
+              AS start_min,
+            TRY_CAST(split_part(end_time, ':', 1) AS INT) * 60 + TRY_CAST(split_part(end_time, ':', 2) AS INT)
+              AS end_min
+  FROM schedules
+  WHERE len(days_of_week) > 0
+    AND list_bool_and(list_transform(days_of_week, lambda d: d IS NOT NULL AND d BETWEEN 1 AND 7))
+    AND length(start_time) <= 5 AND regexp_full_match(start_time, '[+-]?[0-9]+:[+-]?[0-9]+')
+    AND length(end_time) <= 5 AND regexp_full_match(end_time, '[+-]?[0-9]+:[+-]?[0-9]+')
+    AND TRY_CAST(split_part(start_time, ':', 1) AS INT) BETWEEN 0 AND 23
+    AND TRY_CAST(split_part(start_time, ':', 2) AS INT) BETWEEN 0 AND 59
+    AND TRY_CAST(split_part(end_time, ':', 1) AS INT) BETWEEN 0 AND 23
+    AND TRY_CAST(split_part(end_time, ':', 2) AS INT) BETWEEN 0 AND 59
+"""
+
+EXPAND_SLOTS_SQL = """
+WITH u AS (""" + _USABLE_SCHEDULES_SQL + """),
+d AS (SELECT CAST(g AS DATE) AS slot_date FROM generate_series(DATE '2025-03-17', DATE '2025-03-23', INTERVAL 1 DAY) t(g)),
+k AS (SELECT u.room_id, d.slot_date, u.start_min, u.end_min, u.days_of_week FROM u, d
+      WHERE u.start_min < u.end_min AND list_contains(u.days_of_week, isodow(d.slot_date))),
+x AS (SELECT k.*, unnest(range(0, (end_min - start_min) // 30)) AS i FROM k)
+SELECT room_id, slot_date,
+       CAST(slot_date AS TIMESTAMP) AT TIME ZONE 'UTC' + to_minutes(CAST(start_min + 30 * i AS BIGINT)) AS start_time,
+       CAST(slot_date AS TIMESTAMP) AT TIME ZONE 'UTC' + to_minutes(CAST(start_min + 30 * i + 30 AS BIGINT)) AS end_time
+FROM x
+"""
+
+COUNT_SLOTS_SQL = """
+WITH d AS (SELECT CAST(g AS DATE) AS slot_date FROM generate_series(DATE '2025-03-17', DATE '2025-04-13', INTERVAL 1 DAY) t(g)),
+c AS (SELECT room_id, CAST(timezone('UTC', start_time) AS DATE) AS slot_date, count(*) AS n FROM slots GROUP BY 1, 2)
+SELECT r.id AS room_id, d.slot_date, coalesce(c.n, 0) AS slots
+FROM rooms r CROSS JOIN d LEFT JOIN c ON c.room_id = r.id AND c.slot_date = d.slot_date
+"""

@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwright.operators import availability, slots
+from slotwright.operators import (
+    accounts,
+    audits,
+    availability,
+    export,
+    ledger,
+    listings,
+    lookups,
+    requests,
+    sampling,
+    slots,
+    stats,
+)
 from slotwright.runtime import configure
 from slotwright.sources.tables import read_table
 
@@ -64,3 +76,300 @@ def missing_slot_days(spark, sf_dir, as_of="2025-03-17T12:00:00Z"):
 
 def audit_slot_grid(spark, sf_dir):
     return slots.audit_slot_grid(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "schedules"))
+
+
+def backfill_slots(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return availability.backfill_slots(t("api_requests"), t("users"), t("rooms"), t("schedules"),
+                                       t("slots")).drop("first_ts")
+
+
+def answer_availability(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    answers, _ = availability.answer_availability(t("api_requests"), t("users"), t("rooms"), t("schedules"),
+                                                  t("slots"), t("bookings"))
+    return answers
+
+
+# --- exports ---------------------------------------------------------------------
+
+def export_slot_lists(spark, sf_dir, range_start="2025-03-24T00:00:00Z", range_end="2025-03-31T00:00:00Z"):
+    return export.export_slot_lists(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"),
+                                    range_start, range_end)
+
+
+def export_booking_pages(spark, sf_dir, page_size=100):
+    return export.export_booking_pages(_t(spark, sf_dir, "bookings"), page_size)
+
+
+def export_my_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    return export.export_my_bookings(_t(spark, sf_dir, "users"), _t(spark, sf_dir, "bookings"),
+                                     _t(spark, sf_dir, "slots"), as_of)
+
+
+def export_room_list(spark, sf_dir):
+    return export.export_room_list(_t(spark, sf_dir, "rooms"))
+
+
+def export_users(spark, sf_dir):
+    return export.export_users(_t(spark, sf_dir, "users"))
+
+
+def export_schedules(spark, sf_dir):
+    return export.export_schedules(_t(spark, sf_dir, "schedules"))
+
+
+# --- the booking ledger -------------------------------------------------------------
+
+def _replay(spark, sf_dir, order_by="ts", ops=None):
+    t = lambda n: _t(spark, sf_dir, n)
+    log = t("booking_requests")
+    if ops is not None:
+        log = log.filter(log["op"].isin(*ops))
+    reqs = ledger.booking_log_requests(log, order_by)
+    return ledger.replay(reqs, t("users"), t("slots"), t("bookings"))
+
+
+def ingest_booking_requests(spark, sf_dir):
+    from slotwright.operators.ingest import label_booking_log
+    from slotwright.sources.schemas import BOOKING_REQUESTS
+    from slotwright.sources.tables import read_log, table_path
+    return label_booking_log(read_log(configure(spark), table_path(sf_dir, "booking_requests"), BOOKING_REQUESTS))
+
+
+def admit_bookings(spark, sf_dir):
+    rp = _replay(spark, sf_dir, ops=["create"])
+    o = rp.outcomes.filter("op = 'create'")
+    created = o["outcome"] == "CREATED"
+    from pyspark.sql import functions as F
+    return o.select("request_id", "outcome", F.when(created, o["booking_id"]).alias("booking_id"),
+                    F.when(created, o["slot_id"]).alias("slot_id"),
+                    F.when(created, ledger.conference_link(o["booking_id"], o["want_link"])).alias("conference_link"))
+
+
+def cancel_bookings(spark, sf_dir):
+    rp = _replay(spark, sf_dir, ops=["cancel"])
+    return rp.outcomes.filter("op = 'cancel'").select("request_id", "outcome", "booking_id")
+
+
+def replay_bookings(spark, sf_dir):
+    return ledger.replay_outcomes(_replay(spark, sf_dir))
+
+
+def merge_booking_snapshot(spark, sf_dir):
+    return ledger.merged_bookings(_replay(spark, sf_dir), _t(spark, sf_dir, "bookings"))
+
+
+def rebooked_slots(spark, sf_dir):
+    return ledger.rebooked_slots(_replay(spark, sf_dir))
+
+
+def slot_contention(spark, sf_dir):
+    return ledger.slot_contention(_replay(spark, sf_dir), _t(spark, sf_dir, "slots"))
+
+
+def outcome_summary(spark, sf_dir):
+    return ledger.outcome_summary(_replay(spark, sf_dir))
+
+
+def late_row_impact(spark, sf_dir):
+    from pyspark.sql import functions as F
+    by_ts = ledger.replay_outcomes(_replay(spark, sf_dir, "ts")).withColumnRenamed("outcome", "replay_outcome")
+    by_arrival = ledger.replay_outcomes(_replay(spark, sf_dir, "logged_at")).select(
+        "request_id", F.col("outcome").alias("arrival_outcome"))
+    lag = _t(spark, sf_dir, "booking_requests").dropDuplicates(["request_id"]).select(
+        "request_id",
+        F.floor((F.unix_micros("logged_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("bigint")
+        .alias("lag_seconds"))
+    d = by_ts.join(by_arrival, "request_id").filter(F.col("replay_outcome") != F.col("arrival_outcome"))
+    return d.join(lag, "request_id").select("request_id", "op", "replay_outcome", "arrival_outcome", "lag_seconds")
+
+
+def replay_api_bookings(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    rp = ledger.replay(ledger.api_booking_requests(t("api_requests")), t("users"), t("slots"), t("bookings"))
+    return ledger.replay_outcomes(rp)
+
+
+# --- listings, lookups and counts ------------------------------------------------------
+
+def list_rooms(spark, sf_dir):
+    return listings.list_rooms(_t(spark, sf_dir, "rooms"))
+
+
+def page_bookings(spark, sf_dir, page=3, page_size=50):
+    return listings.page_bookings(_t(spark, sf_dir, "bookings"), page, page_size)
+
+
+def answer_page_requests(spark, sf_dir):
+    return listings.answer_page_requests(_t(spark, sf_dir, "api_requests"), _t(spark, sf_dir, "users"),
+                                         _t(spark, sf_dir, "bookings"))
+
+
+def upcoming_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    return listings.upcoming_bookings(_t(spark, sf_dir, "bookings"), _t(spark, sf_dir, "slots"), as_of)
+
+
+def answer_my_bookings(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return listings.answer_my_bookings(t("api_requests"), t("users"), t("bookings"), t("slots"))
+
+
+def lookup_request_targets(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return lookups.lookup_request_targets(t("booking_requests"), t("users"), t("slots"), t("schedules"),
+                                          t("bookings"))
+
+
+def dataset_summary(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    t = lambda n: _t(spark, sf_dir, n)
+    return stats.dataset_summary(t("users"), t("rooms"), t("schedules"), t("slots"), t("bookings"), as_of)
+
+
+def user_booking_activity(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    return stats.user_booking_activity(_t(spark, sf_dir, "bookings"), _t(spark, sf_dir, "slots"), as_of)
+
+
+def room_usage_stats(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return stats.room_usage_stats(t("rooms"), t("slots"), t("bookings"))
+
+
+def request_volume(spark, sf_dir):
+    return requests.request_volume(_t(spark, sf_dir, "api_requests"), _t(spark, sf_dir, "users"))
+
+
+def slot_query_demand(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return stats.slot_query_demand(t("api_requests"), t("users"), t("rooms"))
+
+
+def top_contended_slots(spark, sf_dir):
+    return stats.top_contended_slots(_t(spark, sf_dir, "booking_requests"), _t(spark, sf_dir, "slots"))
+
+
+def approx_lead_time_quantiles(spark, sf_dir):
+    return stats.approx_lead_time_quantiles(_t(spark, sf_dir, "bookings"), _t(spark, sf_dir, "slots"))
+
+
+def approx_distinct_bookers(spark, sf_dir):
+    return stats.approx_distinct_bookers(_t(spark, sf_dir, "bookings"), _t(spark, sf_dir, "slots"))
+
+
+# --- the API log: routing, decoding, validation -----------------------------------------
+
+def authorize_requests(spark, sf_dir):
+    return requests.authorize_requests(_t(spark, sf_dir, "api_requests"), _t(spark, sf_dir, "users"))
+
+
+def decode_register_requests(spark, sf_dir):
+    return requests.decode_register_requests(_t(spark, sf_dir, "api_requests"))
+
+
+def decode_room_requests(spark, sf_dir):
+    return requests.decode_room_requests(_t(spark, sf_dir, "api_requests"))
+
+
+def decode_schedule_requests(spark, sf_dir):
+    return requests.decode_schedule_requests(_t(spark, sf_dir, "api_requests"))
+
+
+def decode_booking_bodies(spark, sf_dir):
+    return requests.decode_booking_bodies(_t(spark, sf_dir, "api_requests"))
+
+
+def validate_schedules(spark, sf_dir):
+    return requests.validate_schedules(_t(spark, sf_dir, "api_requests")).select(
+        "request_id", "problem", "start_min", "end_min")
+
+
+def validate_users(spark, sf_dir):
+    return requests.validate_users(_t(spark, sf_dir, "api_requests")).select("request_id", "email", "role",
+                                                                              "problem")
+
+
+def validate_rooms(spark, sf_dir):
+    return requests.validate_rooms(_t(spark, sf_dir, "api_requests")).select("request_id", "name", "problem")
+
+
+def validate_slot_queries(spark, sf_dir):
+    return requests.validate_slot_queries(_t(spark, sf_dir, "api_requests")).select(
+        "request_id", "room_id", "slot_date", "problem")
+
+
+def validate_page_requests(spark, sf_dir):
+    return requests.validate_page_requests(_t(spark, sf_dir, "api_requests")).select(
+        "request_id", "page", "page_size", "problem")
+
+
+def validate_cancel_paths(spark, sf_dir):
+    return requests.validate_cancel_paths(_t(spark, sf_dir, "api_requests"))
+
+
+# --- writes from the API log ------------------------------------------------------------
+
+def register_users(spark, sf_dir):
+    return accounts.register_users(_t(spark, sf_dir, "api_requests"), _t(spark, sf_dir, "users")).drop("ts")
+
+
+def create_rooms(spark, sf_dir):
+    return accounts.create_rooms(_t(spark, sf_dir, "api_requests"), _t(spark, sf_dir, "users")).drop("ts")
+
+
+def create_schedules(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return accounts.create_schedules(t("api_requests"), t("users"), t("rooms"), t("schedules"), t("slots")).outcomes
+
+
+def seed_default_users(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    actions, _ = accounts.seed_default_users(_t(spark, sf_dir, "users"), as_of)
+    return actions
+
+
+def purge_rooms(spark, sf_dir, room_ids=None):
+    t = lambda n: _t(spark, sf_dir, n)
+    return accounts.purge_rooms(t("rooms"), t("schedules"), t("slots"), t("bookings"), room_ids).summary
+
+
+def purge_users(spark, sf_dir, keep_ids=None):
+    actions, _ = accounts.purge_users(_t(spark, sf_dir, "users"), _t(spark, sf_dir, "bookings"), keep_ids)
+    return actions
+
+
+# --- sampling and seeding -------------------------------------------------------------------
+
+def index_members(spark, sf_dir, role="user"):
+    return sampling.index_members(_t(spark, sf_dir, "users"), role)
+
+
+def assign_by_hash(spark, sf_dir, salt=0, role="user"):
+    return sampling.assign_by_hash(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "users"), salt, role)
+
+
+def sample_every_nth(spark, sf_dir, n=2, as_of=SNAPSHOT_AS_OF):
+    return sampling.sample_every_nth(_t(spark, sf_dir, "slots"), n, as_of)
+
+
+def sample_by_strata(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    return sampling.sample_by_strata(_t(spark, sf_dir, "slots"), as_of)
+
+
+def seed_load_test_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
+    return sampling.seed_load_test_bookings(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "users"), as_of).select(
+        "slot_id", "stratum", "user_id", "status")
+
+
+def seed_demo_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF, demo_user="00000000-0000-0000-0000-000000000002"):
+    return sampling.seed_demo_bookings(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"), as_of,
+                                       demo_user).select("slot_id", "user_id", "status")
+
+
+# --- audits ------------------------------------------------------------------------------------
+
+def audit_constraints(spark, sf_dir):
+    t = lambda n: _t(spark, sf_dir, n)
+    return audits.audit_constraints(t("users"), t("rooms"), t("schedules"), t("slots"), t("bookings"))
+
+
+def audit_user_overlaps(spark, sf_dir):
+    return audits.audit_user_overlaps(_t(spark, sf_dir, "bookings"), _t(spark, sf_dir, "slots"))
