@@ -373,3 +373,55 @@ def audit_constraints(spark, sf_dir):
 
 def audit_user_overlaps(spark, sf_dir):
     return audits.audit_user_overlaps(_t(spark, sf_dir, "bookings"), _t(spark, sf_dir, "slots"))
+
+
+# --- streams ---------------------------------------------------------------------------------
+# A stream job runs its stream over the log file with an available-now trigger,
+# keeping its checkpoint and outputs under the session's checkpoint folder, and
+# returns the final result read back from what the stream committed.
+
+def _stream_base(spark, name):
+    import uuid
+    from slotwright.runtime import checkpoint_dir
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("stream jobs need spark.checkpoint.dir (a shared folder) to keep their state")
+    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def _run_ledger_stream(spark, sf_dir):
+    from slotwright.streaming import ledger as stream_ledger
+    t = lambda n: _t(spark, sf_dir, n)
+    base = _stream_base(spark, "ledger")
+    q = stream_ledger.start_ledger_stream(spark, sf_dir, t("users"), t("slots"), t("bookings"), base,
+                                          glob="booking_requests.parquet")
+    q.awaitTermination()
+    return stream_ledger.LedgerPaths(base), t("bookings")
+
+
+def stream_booking_ledger(spark, sf_dir):
+    from slotwright.streaming import ledger as stream_ledger
+    paths, bookings = _run_ledger_stream(spark, sf_dir)
+    return stream_ledger.stream_booking_ledger(spark, paths, bookings)
+
+
+def stream_active_holders(spark, sf_dir):
+    from slotwright.streaming import ledger as stream_ledger
+    paths, bookings = _run_ledger_stream(spark, sf_dir)
+    return stream_ledger.stream_active_holders(spark, paths, bookings)
+
+
+def stream_outcome_counts(spark, sf_dir):
+    from slotwright.streaming import ledger as stream_ledger
+    paths, bookings = _run_ledger_stream(spark, sf_dir)
+    return stream_ledger.stream_outcome_counts(spark, paths, bookings)
+
+
+def stream_ingest_requests(spark, sf_dir):
+    from slotwright.streaming.ingest import start_ingest_stream
+    base = _stream_base(spark, "ingest")
+    main, bad = start_ingest_stream(configure(spark), sf_dir, _t(spark, sf_dir, "users"), f"{base}/labelled",
+                                    f"{base}/quarantine", f"{base}/checkpoint", glob="api_requests.parquet")
+    main.awaitTermination()
+    bad.awaitTermination()
+    return spark.read.parquet(f"{base}/labelled")
