@@ -144,7 +144,8 @@ def _chain_nodes(starts: DataFrame, links: DataFrame) -> DataFrame:
     return segs.select(F.col("a").alias("node"))
 
 
-def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame) -> Replay:
+def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame,
+           has_creates: bool = True, has_cancels: bool = True, creates_can_be_cancelled: bool = True) -> Replay:
     """Replay normalised requests (see `booking_log_requests`) from the store.
 
     Rules, in order.  Both ops: UNAUTHORIZED when the actor is null or no
@@ -154,9 +155,15 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
     Cancel: INVALID_REQUEST, BOOKING_NOT_FOUND (not stored and not created
     by an earlier request), FORBIDDEN (not the owner), ALREADY_CANCELLED,
     CANCELLED.
+
+    The flags let a caller that knows its log skip work: a log of creates
+    only, of cancels only, or one whose new bookings no cancel can name
+    (then every slot is taken at most once after its stored holder leaves,
+    and no chain of re-bookings has to be followed).
     """
+    spark = requests.sparkSession
     roles = users.select(F.col("id").alias("actor_id"), "role")
-    r = requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos())
+    r = materialize(requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos()))
     auth = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
              .when(F.col("role") != F.lit("user"), F.lit("FORBIDDEN")))
 
@@ -170,33 +177,41 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
             "pre",
             F.when(F.col("slot_id").isNull(), F.lit("SLOT_NOT_FOUND")),
             F.when(F.col("start_time") < F.col("ts"), F.lit("PAST_SLOT"))))
-    c = materialize(c.select("request_id", "op", "ts", "order_ts", "actor_id", "pos", "pre", "slot_id",
-                             "booking_key", "new_booking_id", "want_link"))
+    c = c.select("request_id", "op", "ts", "order_ts", "actor_id", "pos", "pre", "slot_id",
+                 "booking_key", "new_booking_id", "want_link")
     eligible = c.filter(F.col("pre").isNull())
 
     # Cancels: the state-free checks.
     k = (r.filter(F.col("op") == "cancel")
           .withColumn("pre", F.coalesce(auth, F.when(F.col("cancel_invalid"), F.lit("INVALID_REQUEST"))))
           .select("request_id", "op", "ts", "order_ts", "actor_id", "pos", "pre", "booking_key"))
-    k = materialize(k)
     valid_k = k.filter(F.col("pre").isNull()).select("booking_key", "actor_id", F.col("pos").alias("kpos"))
 
     # Stored bookings and the first cancel of each by its owner.
     stored = bookings.select(F.lower("id").alias("booking_key"), F.col("id").alias("stored_id"),
                              F.col("slot_id").alias("stored_slot"), F.col("user_id").alias("owner"),
                              F.col("status").alias("stored_status"))
-    stored_release = (valid_k.join(stored.select("booking_key", F.col("owner").alias("actor_id")),
-                                   ["booking_key", "actor_id"])
-                      .groupBy("booking_key").agg(F.min("kpos").alias("release")))
-    stored = stored.join(stored_release, "booking_key", "left")
+    if has_cancels:
+        stored_release = (valid_k.join(stored.select("booking_key", F.col("owner").alias("actor_id")),
+                                       ["booking_key", "actor_id"])
+                          .groupBy("booking_key").agg(F.min("kpos").alias("release")))
+        stored = stored.join(stored_release, "booking_key", "left")
+    else:
+        stored = stored.withColumn("release", F.lit(None).cast(r.schema["pos"].dataType))
 
     # Release of each eligible create: first later cancel by the same actor.
-    e_rel = (eligible.select("request_id", "booking_key", "actor_id", "pos")
-             .join(valid_k, ["booking_key", "actor_id"])
-             .filter(F.col("kpos") > F.col("pos"))
-             .groupBy("request_id").agg(F.min("kpos").alias("release")))
-    e = materialize(eligible.join(e_rel, "request_id", "left").select(
-        "request_id", "pos", "slot_id", "actor_id", "booking_key", "new_booking_id", "want_link", "release", "ts"))
+    e_cols = ["request_id", "pos", "slot_id", "actor_id", "booking_key", "new_booking_id", "want_link", "ts"]
+    chains = has_creates and has_cancels and creates_can_be_cancelled
+    if chains:
+        e_rel = (eligible.select("request_id", "booking_key", "actor_id", "pos")
+                 .join(valid_k, ["booking_key", "actor_id"])
+                 .filter(F.col("kpos") > F.col("pos"))
+                 .groupBy("request_id").agg(F.min("kpos").alias("release")))
+        e = materialize(eligible.join(e_rel, "request_id", "left").select(*e_cols, "release"))
+    else:
+        e = eligible.select(*e_cols, F.lit(None).cast(r.schema["pos"].dataType).alias("release"))
+        if has_creates:
+            e = materialize(e)
 
     # Slots held by stored active bookings, and when they become free
     # (never, if some active booking on the slot is never released).
@@ -210,23 +225,28 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
     # one after the stored holder was released.
     first_on_slot = (e.groupBy("slot_id").agg(F.min("pos").alias("first"))
                      .join(held.select("slot_id"), "slot_id", "left_anti"))
-    points = e.select("slot_id", "pos", F.col("pos").alias("pt"))
-    queries = (e.filter(F.col("release").isNotNull())
-               .select("slot_id", F.col("release").alias("pos"), F.col("request_id").cast("string").alias("qid"))
-               .unionByName(held.filter(F.col("free_from").isNotNull())
-                            .select("slot_id", F.col("free_from").alias("pos"),
-                                    F.concat(F.lit("slot:"), F.col("slot_id")).alias("qid"))))
-    nxt = materialize(first_after(points, queries.withColumn("qid", F.col("qid")), "slot_id",
-                                  qid_type="string"))
-    links = (nxt.filter(~F.col("qid").startswith("slot:") & F.col("next_pt").isNotNull())
-             .select(F.col("qid").cast("bigint").alias("node"), F.col("next_pt.r").alias("nxt")))
-    after_release = (nxt.filter(F.col("qid").startswith("slot:") & F.col("next_pt").isNotNull())
-                     .select(F.col("next_pt.r").alias("node"),
-                             F.substring(F.col("qid"), 6, 1 << 20).alias("slot_id")))
-    starts = first_on_slot.select(F.col("first.r").alias("node")).unionByName(after_release.select("node"))
-    on_chain = _chain_nodes(starts, links)
-
-    admitted = materialize(e.join(on_chain.withColumnRenamed("node", "request_id"), "request_id", "left_semi"))
+    starts = first_on_slot.select(F.col("first.r").alias("node"))
+    link_schema = "node bigint, nxt bigint"
+    links = spark.createDataFrame([], link_schema)
+    after_release = spark.createDataFrame([], "node bigint, slot_id string")
+    if has_creates and has_cancels:
+        points = e.select("slot_id", "pos", F.col("pos").alias("pt"))
+        queries = held.filter(F.col("free_from").isNotNull()).select(
+            "slot_id", F.col("free_from").alias("pos"), F.concat(F.lit("slot:"), F.col("slot_id")).alias("qid"))
+        if chains:
+            queries = e.filter(F.col("release").isNotNull()).select(
+                "slot_id", F.col("release").alias("pos"),
+                F.col("request_id").cast("string").alias("qid")).unionByName(queries)
+        nxt = first_after(points, queries, "slot_id", qid_type="string")
+        links = (nxt.filter(~F.col("qid").startswith("slot:") & F.col("next_pt").isNotNull())
+                 .select(F.col("qid").cast("bigint").alias("node"), F.col("next_pt.r").alias("nxt")))
+        after_release = (nxt.filter(F.col("qid").startswith("slot:") & F.col("next_pt").isNotNull())
+                         .select(F.col("next_pt.r").alias("node"),
+                                 F.substring(F.col("qid"), 6, 1 << 20).alias("slot_id")))
+        starts = starts.unionByName(after_release.select("node"))
+    on_chain = _chain_nodes(starts, links) if chains else starts
+
+    admitted = e.join(on_chain.withColumnRenamed("node", "request_id"), "request_id", "left_semi")
     # The cancel that freed the slot right before each admitted create.
     freed_by = (admitted.filter(F.col("release").isNotNull())
                 .join(links.withColumnRenamed("node", "request_id"), "request_id")

@@ -127,7 +127,9 @@ def _replay(spark, sf_dir, order_by="ts", ops=None):
     if ops is not None:
         log = log.filter(log["op"].isin(*ops))
     reqs = ledger.booking_log_requests(log, order_by)
-    return ledger.replay(reqs, t("users"), t("slots"), t("bookings"))
+    ops = ops or ["create", "cancel"]
+    return ledger.replay(reqs, t("users"), t("slots"), t("bookings"),
+                         has_creates="create" in ops, has_cancels="cancel" in ops)
 
 
 def ingest_booking_requests(spark, sf_dir):
@@ -187,7 +189,8 @@ def late_row_impact(spark, sf_dir):
 
 def replay_api_bookings(spark, sf_dir):
     t = lambda n: _t(spark, sf_dir, n)
-    rp = ledger.replay(ledger.api_booking_requests(t("api_requests")), t("users"), t("slots"), t("bookings"))
+    rp = ledger.replay(ledger.api_booking_requests(t("api_requests")), t("users"), t("slots"), t("bookings"),
+                       creates_can_be_cancelled=False)
     return ledger.replay_outcomes(rp)
 
 

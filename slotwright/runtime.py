@@ -44,10 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint `df` into the session's checkpoint folder.
+    """Eagerly checkpoint `df` into the session's reliable checkpoint folder.
 
     Used where a result is read twice and must be identical both times (row
     numbers that depend on partition ids) and to keep iterative plans short.
+    The folder is the shared one named by `spark.checkpoint.dir`, so a lost
+    executor costs a re-read, not a recomputation.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():

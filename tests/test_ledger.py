@@ -79,3 +79,15 @@ def test_outcome_summary_counts_every_request(spark):
     codes = {r.outcome: (r.code, r.http_status) for r in ledger.outcome_summary(rp).collect()}
     assert codes.get("PAST_SLOT", ("INVALID_REQUEST", 400)) == ("INVALID_REQUEST", 400)
     assert collections.Counter(v[1] for v in codes.values())
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("op", ["create", "cancel"])
+def test_single_op_logs_match_sequential_model(spark, sf, op):
+    t = _tables(spark, sf)
+    log = t["booking_requests"].filter(t["booking_requests"]["op"] == op)
+    rp = ledger.replay(ledger.booking_log_requests(log), t["users"], t["slots"], t["bookings"],
+                       has_creates=op == "create", has_cancels=op == "cancel")
+    got = {r.request_id: r.outcome for r in rp.outcomes.select("request_id", "outcome").collect()}
+    want = replay_model(_rows(log), _rows(t["users"]), _rows(t["slots"]), _rows(t["bookings"]))
+    assert got == want
