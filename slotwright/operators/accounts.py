@@ -210,3 +210,16 @@ def purge_users(users: DataFrame, bookings: DataFrame, keep_ids: list[str] | Non
         "id", F.when(F.col("_ref"), F.lit("refused")).otherwise(F.lit("deleted")).alias("action"))
     deleted = actions.filter(F.col("action") == "deleted").select("id")
     return actions, users.join(deleted, "id", "left_anti")
+
+
+def write_schedule_writes(w: ScheduleWrites, schedules_path: str, slots_path: str) -> tuple[str, str]:
+    """Write new schedules first, then their slots, each to a new path.
+
+    Schedules go first so that a crash between the two leaves room-days the
+    lazy backfill can still fill.
+    """
+    from slotwright.functions.times import utc_date
+    from slotwright.sources.sinks import write_snapshot
+    a = write_snapshot(w.schedules, schedules_path)
+    b = write_snapshot(w.slots.withColumn("slot_date", utc_date("start_time")), slots_path, ["slot_date"])
+    return a, b

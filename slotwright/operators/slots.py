@@ -256,3 +256,16 @@ c AS (SELECT room_id, CAST(timezone('UTC', start_time) AS DATE) AS slot_date, co
 SELECT r.id AS room_id, d.slot_date, coalesce(c.n, 0) AS slots
 FROM rooms r CROSS JOIN d LEFT JOIN c ON c.room_id = r.id AND c.slot_date = d.slot_date
 """
+
+
+def write_slots(slots: DataFrame, path: str) -> str:
+    """Write a slots table to a new path, partitioned by UTC slot date."""
+    from slotwright.sources.sinks import write_snapshot
+    return write_snapshot(slots.withColumn("slot_date", utc_date("start_time")), path, ["slot_date"])
+
+
+def store_backfilled(slots: DataFrame, generated: DataFrame, as_of=None) -> DataFrame:
+    """The slots table with backfilled slots added where their key is absent."""
+    created = ts_lit(as_of) if as_of is not None else F.col("first_ts")
+    cand = generated.select(slot_id().alias("id"), "room_id", "start_time", "end_time", created.alias("created_at"))
+    return insert_if_absent(slots.select("id", "room_id", "start_time", "end_time", "created_at"), cand, flag=None)
