@@ -56,6 +56,16 @@ def endpoint(method: Column | str = "method", path: Column | str = "path") -> Co
     return expr
 
 
+def routes_to(name: str, method: Column | str = "method", path: Column | str = "path") -> Column:
+    """True when the request is routed to endpoint `name`."""
+    for ep, verb, pattern in ENDPOINTS:
+        if ep == name:
+            p = col_(path)
+            exact = F.lit(pattern) == p if "{x}" not in pattern else p.rlike(_path_regex(pattern))
+            return (col_(method) == F.lit(verb)) & F.coalesce(exact, F.lit(False))
+    raise ValueError(f"unknown endpoint {name}")
+
+
 def path_segment(path: Column | str, index: int) -> Column:
     """The 1-based segment of a path ('/a/b' has segments 'a' and 'b')."""
     return F.split_part(col_(path), F.lit("/"), F.lit(index + 1))

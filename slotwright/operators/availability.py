@@ -85,34 +85,37 @@ def free_capacity_by_day(slots: DataFrame, bookings: DataFrame) -> DataFrame:
                          F.count_if(F.col("nfree") > 0).cast("bigint").alias("rooms_with_free")))
 
 
-def asked_room_days(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Accepted list-slots requests: signed-in actor, valid query, known room.
+def _checked_list_requests(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """List-slots requests with their outcome and the stored room id.
 
-    Columns: request_id, ts, actor_id, room_id (the stored id), slot_date.
+    Outcome, first that applies: UNAUTHORIZED (no such actor),
+    INVALID_REQUEST (room id or date), ROOM_NOT_FOUND, OK.
     """
     from slotwright.operators.requests import validate_slot_queries
-    v = validate_slot_queries(api).filter(F.col("problem").isNull())
-    v = v.join(users.select(F.col("id").alias("actor_id")), "actor_id", "left_semi")
+    v = validate_slot_queries(api)
+    v = v.join(users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_known")), "actor_id", "left")
     r = rooms.select(F.lower("id").alias("_rkey"), F.col("id").alias("stored_room"))
-    v = v.join(r, v["room_id"] == r["_rkey"]).select(
-        "request_id", "ts", "actor_id", F.col("stored_room").alias("room_id"), "slot_date")
-    return v
+    v = v.join(r, v["room_id"] == r["_rkey"], "left")
+    outcome = (F.when(F.col("_known").isNull(), F.lit("UNAUTHORIZED"))
+                .when(F.col("problem").isNotNull(), F.lit("INVALID_REQUEST"))
+                .when(F.col("stored_room").isNull(), F.lit("ROOM_NOT_FOUND"))
+                .otherwise(F.lit("OK")))
+    return v.select("request_id", "ts", "actor_id", F.col("stored_room").alias("room_id"), "slot_date",
+                    outcome.alias("outcome"))
 
 
-def backfill_slots(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules: DataFrame,
-                   slots: DataFrame) -> DataFrame:
-    """Slots generated lazily for requested room-days inside the horizon.
+def asked_room_days(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Accepted list-slots requests: signed-in actor, valid query, known room.
 
-    A room-day qualifies when the room has a usable schedule, the request's
-    time puts the day inside the horizon (yesterday through about 90 days
-    ahead), and the slots table has nothing on that room and day; a day
-    that has any slot is never repaired.  Each qualifying room-day is
-    generated once and credited to its first request in (ts, request_id)
-    order.
+    Columns: request_id, ts, actor_id, room_id (the stored id), slot_date.
     """
+    return _checked_list_requests(api, users, rooms).filter(F.col("outcome") == "OK").drop("outcome")
+
+
+def _backfill(asked: DataFrame, schedules: DataFrame, slots: DataFrame) -> DataFrame:
     from slotwright.functions.times import in_booking_horizon
     from slotwright.operators.slots import slot_day_keys, slots_for_dates, usable_schedules
-    asked = asked_room_days(api, users, rooms).filter(in_booking_horizon("slot_date", F.col("ts")))
+    asked = asked.filter(in_booking_horizon("slot_date", F.col("ts")))
     sched = usable_schedules(schedules).select("room_id", "days_of_week", "start_min", "end_min")
     asked = asked.join(sched.select("room_id"), "room_id", "left_semi")
     empty_days = asked.join(slot_day_keys(slots), ["room_id", "slot_date"], "left_anti")
@@ -124,6 +127,20 @@ def backfill_slots(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules
                       F.col("_first.ts").alias("first_ts"))
 
 
+def backfill_slots(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules: DataFrame,
+                   slots: DataFrame) -> DataFrame:
+    """Slots generated lazily for requested room-days inside the horizon.
+
+    A room-day qualifies when the room has a usable schedule, the request's
+    time puts the day inside the horizon (yesterday through about 90 days
+    ahead), and the slots table has nothing on that room and day; a day
+    that has any slot is never repaired.  Each qualifying room-day is
+    generated once and credited to its first request in (ts, request_id)
+    order.
+    """
+    return _backfill(asked_room_days(api, users, rooms), schedules, slots)
+
+
 def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules: DataFrame,
                         slots: DataFrame, bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answer every list-slots request; returns (answers, backfilled slots).
@@ -135,19 +152,9 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     then joined to the requests, so a room-day asked by a third of the log
     is listed once.
     """
-    from slotwright.operators.requests import validate_slot_queries
     from slotwright.operators.slots import usable_schedules
-    v = validate_slot_queries(api)
-    v = v.join(users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_known")), "actor_id", "left")
-    r = rooms.select(F.lower("id").alias("_rkey"), F.col("id").alias("stored_room"))
-    v = v.join(r, v["room_id"] == r["_rkey"], "left")
-    outcome = (F.when(F.col("_known").isNull(), F.lit("UNAUTHORIZED"))
-                .when(F.col("problem").isNotNull(), F.lit("INVALID_REQUEST"))
-                .when(F.col("stored_room").isNull(), F.lit("ROOM_NOT_FOUND"))
-                .otherwise(F.lit("OK")))
-    v = v.withColumn("outcome", outcome)
-    ok = v.filter(F.col("outcome") == "OK").select("request_id", "ts", F.col("stored_room").alias("room_id"),
-                                                   "slot_date")
+    v = _checked_list_requests(api, users, rooms)
+    ok = v.filter(F.col("outcome") == "OK").drop("outcome")
     usable = usable_schedules(schedules).select("room_id").distinct().withColumn("_usable", F.lit(True))
     wanted = ok.select("room_id", "slot_date").distinct()
     s = slots.select("id", "room_id", "start_time").withColumn("slot_date", utc_date("start_time")).join(
@@ -155,18 +162,17 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     active = active_slot_ids(bookings)
     free = s.join(active, s["id"] == active["slot_id"], "left_anti")
     stored_lists = free.groupBy("room_id", "slot_date").agg(F.collect_list("start_time").alias("_stored"))
-    new = backfill_slots(api, users, rooms, schedules, slots)
+    new = _backfill(ok, schedules, slots)
     new_lists = new.groupBy("room_id", "slot_date").agg(
         F.first("first_ts").alias("_fts"), F.first("first_request_id").alias("_frid"),
         F.collect_list("start_time").alias("_new"))
     a = (ok.join(usable, "room_id", "left").join(stored_lists, ["room_id", "slot_date"], "left")
            .join(new_lists, ["room_id", "slot_date"], "left"))
     seen_new = F.struct(F.col("_fts"), F.col("_frid")) <= F.struct(F.col("ts"), F.col("request_id"))
-    starts = F.when(
-        F.col("_usable").isNull(), F.array().cast("array<timestamp>")
-    ).otherwise(F.sort_array(F.concat(
-        F.coalesce("_stored", F.array().cast("array<timestamp>")),
-        F.when(F.col("_new").isNotNull() & seen_new, F.col("_new")).otherwise(F.array().cast("array<timestamp>")))))
+    no_times = F.array().cast("array<timestamp>")
+    starts = F.when(F.col("_usable").isNull(), no_times).otherwise(F.sort_array(F.concat(
+        F.coalesce("_stored", no_times),
+        F.when(F.col("_new").isNotNull() & seen_new, F.col("_new")).otherwise(no_times))))
     answers = v.join(a.select("request_id", starts.alias("free_starts")), "request_id", "left").select(
         "request_id", "outcome", "free_starts")
     return answers, new.drop("first_ts")

@@ -18,7 +18,7 @@ expressed with joins and aggregations that never group by slot alone:
 4. The admitted creates of a slot are the chain start, next(start),
    next(next(start)), ...  The chain is found by pointer jumping: `log2` of
    the longest chain rounds of joins on request id (a unique key), each
-   round checkpointed.
+   round checkpointed, with reachability from the starts doubled alongside.
 5. Cancel outcomes follow from joins to the stored bookings and the admitted
    creates: a cancel is CANCELLED exactly when it is the release of a live
    booking.
@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from slotwright.functions.ids import is_nil_uuid, is_uuid, stable_id
@@ -110,38 +110,32 @@ def _chain_nodes(starts: DataFrame, links: DataFrame) -> DataFrame:
     """All nodes on the chains that begin at `starts` and follow `links`.
 
     starts: (node); links: (node, nxt) with nxt non-null, at most one per
-    node.  Pointer jumping computes each node's distance to the end of its
-    chain in log2(longest chain) rounds; the chains from `starts` are then
-    cut into halves, quarters, ... with the stored jump tables until every
-    piece is one node.  All joins are on node ids.
+    node.  Pointer jumping: in round k every node knows `jump`, the node 2^k
+    links ahead, and `reach` says whether it lies within 2^k links of a
+    start.  A round doubles both: jump becomes jump(jump) and every reached
+    node's jump becomes reached.  After the round in which no reached node
+    still has a jump, `reach` marks exactly the chain nodes, so the work is
+    log2(longest chain) rounds of joins on node ids (a unique key), each one
+    checkpointed, and the stop test is observed while the round is written.
     """
     nodes = (starts.select("node")
              .unionByName(links.select("node"))
              .unionByName(links.select(F.col("nxt").alias("node")))
              .distinct())
-    t = materialize(nodes.join(links, "node", "left").select(
-        "node", F.col("nxt").alias("jump"),
-        F.when(F.col("nxt").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist")))
-    jumps = []
-    while t.filter(F.col("jump").isNotNull()).limit(1).count() > 0:
-        jumps.append(t)
-        b = t.select(F.col("node").alias("jump"), F.col("jump").alias("jump2"), F.col("dist").alias("dist2"))
-        t = materialize(t.join(b, "jump", "left").select(
-            "node", F.col("jump2").alias("jump"),
-            (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist")))
-    segs = starts.select("node").join(t.select("node", "dist"), "node").select(
-        F.col("node").alias("a"), (F.col("dist") + 1).alias("len"))
-    for m in range(len(jumps) - 1, -1, -1):
-        step = 1 << m
-        j = jumps[m].select(F.col("node").alias("a"), F.col("jump").alias("a2"))
-        s = segs.join(j, "a", "left")
-        parts = F.when(
-            F.col("len") > step,
-            F.array(F.struct(F.col("a").alias("a"), F.lit(step).cast("bigint").alias("len")),
-                    F.struct(F.col("a2").alias("a"), (F.col("len") - step).alias("len"))),
-        ).otherwise(F.array(F.struct(F.col("a").alias("a"), F.col("len").alias("len"))))
-        segs = materialize(s.select(F.explode(parts).alias("p")).select("p.a", "p.len"))
-    return segs.select(F.col("a").alias("node"))
+    hit = starts.select("node").distinct().withColumn("_start", F.lit(True))
+    t = nodes.join(links, "node", "left").join(hit, "node", "left").select(
+        "node", F.col("nxt").alias("jump"), F.coalesce("_start", F.lit(False)).alias("reach"))
+    while True:
+        obs = Observation("chain_round")
+        t = materialize(t.observe(obs, F.count_if(F.col("reach") & F.col("jump").isNotNull()).alias("open")))
+        if obs.get["open"] == 0:
+            return t.filter("reach").select("node")
+        b = t.select(F.col("node").alias("jump"), F.col("jump").alias("jump2"))
+        reached = t.filter(F.col("reach") & F.col("jump").isNotNull()).select(
+            F.col("jump").alias("node")).distinct().withColumn("_hit", F.lit(True))
+        t = (t.join(b, "jump", "left").join(reached, "node", "left")
+              .select("node", F.col("jump2").alias("jump"),
+                      (F.col("reach") | F.coalesce("_hit", F.lit(False))).alias("reach")))
 
 
 def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame,
@@ -163,7 +157,7 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
     """
     spark = requests.sparkSession
     roles = users.select(F.col("id").alias("actor_id"), "role")
-    r = materialize(requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos()))
+    r = requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos())
     auth = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
              .when(F.col("role") != F.lit("user"), F.lit("FORBIDDEN")))
 

@@ -16,6 +16,7 @@ from slotwright.functions.http import (
     ENDPOINT_ROLE,
     endpoint,
     path_segment,
+    routes_to,
     query_param,
     strict_date,
     strict_int,
@@ -49,7 +50,7 @@ def calls(api: DataFrame, name: str) -> DataFrame:
     Routing is a filter on method and path, so it runs before the
     de-duplication shuffle and only that endpoint's rows are exchanged.
     """
-    return once(api.filter(endpoint("method", "path") == F.lit(name)))
+    return once(api.filter(routes_to(name)))
 
 
 def with_roles(df: DataFrame, users: DataFrame) -> DataFrame:
