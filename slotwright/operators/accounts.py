@@ -223,3 +223,36 @@ def write_schedule_writes(w: ScheduleWrites, schedules_path: str, slots_path: st
     a = write_snapshot(w.schedules, schedules_path)
     b = write_snapshot(w.slots.withColumn("slot_date", utc_date("start_time")), slots_path, ["slot_date"])
     return a, b
+
+
+# Reference SQL (DuckDB) for the seeding and purge jobs with default parameters.
+
+SEED_DEFAULT_USERS_SQL = """
+WITH d(id, email, role) AS (VALUES ('00000000-0000-0000-0000-000000000001', 'admin@example.com', 'admin'),
+                                   ('00000000-0000-0000-0000-000000000002', 'user@example.com', 'user'))
+SELECT d.id, d.email, d.role,
+       CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.id = d.id) THEN 'exists'
+            WHEN EXISTS (SELECT 1 FROM users u WHERE u.email = d.email) THEN 'email_conflict'
+            ELSE 'inserted' END AS action
+FROM d
+"""
+
+PURGE_USERS_SQL = """
+SELECT u.id, CASE WHEN EXISTS (SELECT 1 FROM bookings b WHERE b.user_id = u.id) THEN 'refused' ELSE 'deleted' END
+         AS action
+FROM users u WHERE u.id NOT IN (SELECT id FROM users WHERE role = 'admin')
+"""
+
+PURGE_ROOMS_SQL = """
+WITH g AS (SELECT id FROM rooms WHERE capacity = 0),
+gs AS (SELECT id FROM slots WHERE room_id IN (SELECT id FROM g)),
+c AS (
+  SELECT 'rooms' AS table_name, (SELECT count(*) FROM rooms) AS rows_before,
+         (SELECT count(*) FROM rooms WHERE id IN (SELECT id FROM g)) AS rows_deleted
+  UNION ALL SELECT 'schedules', (SELECT count(*) FROM schedules),
+         (SELECT count(*) FROM schedules WHERE room_id IN (SELECT id FROM g))
+  UNION ALL SELECT 'slots', (SELECT count(*) FROM slots), (SELECT count(*) FROM gs)
+  UNION ALL SELECT 'bookings', (SELECT count(*) FROM bookings),
+         (SELECT count(*) FROM bookings WHERE slot_id IN (SELECT id FROM gs)))
+SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM c
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwright.functions.times import MICROS_PER_MINUTE
+from slotwright.functions.times import MICROS_PER_MINUTE, rfc3339
 from slotwright.sources.schemas import NULLABLE
 
 FINDING_SCHEMA = "table_name string, rule string, column_name string, row_key string, n bigint"
@@ -45,7 +45,7 @@ def audit_constraints(users: DataFrame, rooms: DataFrame, schedules: DataFrame,
         parts.append(_repeated(df, ["id"], name, "duplicate_key", "id", F.col("id")))
     parts.append(_repeated(users, ["email"], "users", "unique", "email", F.col("email")))
     parts.append(_repeated(schedules, ["room_id"], "schedules", "unique", "room_id", F.col("room_id")))
-    slot_key = F.concat_ws("|", F.col("room_id"), F.date_format("start_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    slot_key = F.concat_ws("|", F.col("room_id"), rfc3339("start_time"))
     parts.append(_repeated(slots, ["room_id", "start_time"], "slots", "unique", "room_id,start_time", slot_key))
     active = bookings.filter(F.col("status") == "active")
     parts.append(_repeated(active, ["slot_id"], "bookings", "double_active", "slot_id", F.col("slot_id")))
@@ -100,3 +100,15 @@ def audit_user_overlaps(bookings: DataFrame, slots: DataFrame, bucket_minutes: i
     p = p.filter(F.col("_b") == F.floor(F.unix_micros(ostart) / F.lit(w)))
     return p.select("user_id", "booking_a", "booking_b", ostart.alias("overlap_start"),
                     F.least("ea", "eb").alias("overlap_end"))
+
+
+# Reference SQL (DuckDB) for the overlap audit.
+
+AUDIT_USER_OVERLAPS_SQL = """
+WITH a AS (SELECT b.id, b.user_id, s.start_time, s.end_time
+           FROM bookings b JOIN slots s ON s.id = b.slot_id WHERE b.status = 'active')
+SELECT x.user_id, x.id AS booking_a, y.id AS booking_b, greatest(x.start_time, y.start_time) AS overlap_start,
+       least(x.end_time, y.end_time) AS overlap_end
+FROM a x JOIN a y ON x.user_id = y.user_id AND x.id < y.id AND x.start_time < y.end_time
+                 AND y.start_time < x.end_time
+"""

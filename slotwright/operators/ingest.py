@@ -37,3 +37,22 @@ def write_ingested(labelled: DataFrame, out_dir: str) -> dict[str, str]:
                           f"{out_dir}/requests", ["request_day"])
     bad = write_snapshot(labelled.filter(F.col("problem").isNotNull()), f"{out_dir}/quarantine")
     return {"requests": good, "quarantine": bad}
+
+
+# Reference SQL (DuckDB) for the labelling.
+
+_UUID_RE = "'[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'"
+_NIL = "'00000000-0000-0000-0000-000000000000'"
+
+INGEST_BOOKING_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM booking_requests)
+SELECT *, CAST(timezone('UTC', ts) AS DATE) AS request_day, CASE
+  WHEN op IS NULL OR op NOT IN ('create', 'cancel') THEN 'op'
+  WHEN actor_id IS NULL THEN 'actor'
+  WHEN op = 'create' AND (slot_id IS NULL OR NOT regexp_full_match(slot_id, {_UUID_RE})
+                          OR lower(slot_id) = {_NIL}) THEN 'slot_id'
+  WHEN booking_id IS NULL OR NOT regexp_full_match(booking_id, {_UUID_RE}) OR lower(booking_id) = {_NIL}
+    THEN 'booking_id'
+  END AS problem
+FROM r
+"""

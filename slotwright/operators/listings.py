@@ -166,3 +166,16 @@ SELECT b.id, b.user_id, b.slot_id, b.status, s.start_time, s.end_time,
 FROM bookings b JOIN slots s ON s.id = b.slot_id
 WHERE s.start_time >= TIMESTAMPTZ '2025-03-17 00:00:00+00'
 """
+
+ANSWER_MY_BOOKINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'GET' AND path = '/bookings/my'),
+x AS (SELECT r.request_id, r.ts, r.actor_id,
+             CASE WHEN u.role IS NULL THEN 'UNAUTHORIZED' WHEN u.role <> 'user' THEN 'FORBIDDEN' ELSE 'OK' END
+               AS outcome
+      FROM r LEFT JOIN users u ON u.id = r.actor_id)
+SELECT x.request_id, x.outcome,
+       CASE WHEN x.outcome = 'OK' THEN coalesce(
+         (SELECT list(b.id ORDER BY s.start_time, b.id) FROM bookings b JOIN slots s ON s.id = b.slot_id
+          WHERE b.user_id = x.actor_id AND s.start_time >= x.ts), []::VARCHAR[]) END AS booking_ids
+FROM x
+"""

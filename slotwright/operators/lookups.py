@@ -28,3 +28,22 @@ def lookup_request_targets(booking_requests: DataFrame, users: DataFrame, slots:
     return r.select("request_id", "op", "actor_role", F.col("_sid").alias("slot_id"), "room_id", "slot_start",
                     F.when(F.col("_sid").isNotNull(), F.coalesce("_has", F.lit(False))).alias("has_schedule"),
                     "booking_owner", "booking_status")
+
+
+# Reference SQL (DuckDB) for the lookup job.
+
+LOOKUP_REQUEST_TARGETS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM booking_requests),
+b AS (SELECT lower(id) AS bkey, user_id, status, slot_id FROM bookings),
+x AS (
+  SELECT r.request_id, r.op, u.role AS actor_role,
+         CASE WHEN r.op = 'create' THEN lower(r.slot_id) WHEN r.op = 'cancel' THEN lower(b.slot_id) END AS skey,
+         b.user_id AS booking_owner, b.status AS booking_status
+  FROM r LEFT JOIN users u ON u.id = r.actor_id
+         LEFT JOIN b ON r.op = 'cancel' AND b.bkey = lower(r.booking_id))
+SELECT x.request_id, x.op, x.actor_role, s.id AS slot_id, s.room_id, s.start_time AS slot_start,
+       CASE WHEN s.id IS NOT NULL THEN EXISTS (SELECT 1 FROM schedules sc WHERE sc.room_id = s.room_id) END
+         AS has_schedule,
+       x.booking_owner, x.booking_status
+FROM x LEFT JOIN slots s ON lower(s.id) = x.skey
+"""

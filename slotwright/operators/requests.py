@@ -255,3 +255,24 @@ v AS (SELECT request_id, seg,
 SELECT request_id, CASE WHEN ok THEN lower(seg) END AS booking_id, CASE WHEN NOT ok THEN 'booking_id' END AS problem
 FROM v
 """
+
+_ROUTED_SQL = AUTHORIZE_REQUESTS_SQL.split("SELECT request_id, endpoint, role,")[0]
+
+REQUEST_VOLUME_SQL = _ROUTED_SQL.replace("SELECT r.request_id, u.role,", "SELECT r.request_id, r.ts, r.actor_id, u.role,") + """,
+d AS (
+  SELECT endpoint, timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour, actor_id,
+    CASE
+      WHEN endpoint IS NULL THEN 'NOT_FOUND'
+      WHEN endpoint = 'register' THEN 'allowed'
+      WHEN role IS NULL THEN 'UNAUTHORIZED'
+      WHEN endpoint IN ('create_room', 'create_schedule', 'list_bookings') AND role <> 'admin' THEN 'FORBIDDEN'
+      WHEN endpoint IN ('create_booking', 'cancel_booking', 'my_bookings') AND role <> 'user' THEN 'FORBIDDEN'
+      WHEN endpoint IN ('list_rooms', 'list_slots') AND role NOT IN ('admin', 'user') THEN 'FORBIDDEN'
+      ELSE 'allowed'
+    END AS decision
+  FROM e)
+SELECT endpoint, hour, count(*) AS requests, count(*) FILTER (WHERE decision = 'allowed') AS allowed,
+       count(*) FILTER (WHERE decision = 'UNAUTHORIZED') AS unauthorized,
+       count(*) FILTER (WHERE decision = 'FORBIDDEN') AS forbidden, count(DISTINCT actor_id) AS distinct_actors
+FROM d GROUP BY endpoint, hour
+"""

@@ -182,3 +182,19 @@ UNION ALL SELECT slot_id, 5, 'cancelled', 3333, bucket FROM s WHERE near AND buc
 UNION ALL SELECT slot_id, 6, 'active', 0, bucket FROM s WHERE far AND bucket < 15
 UNION ALL SELECT slot_id, 7, 'cancelled', 1111, bucket FROM s WHERE far AND bucket BETWEEN 15 AND 17
 """
+
+SEED_DEMO_BOOKINGS_SQL = """
+WITH r AS (SELECT id AS slot_id, start_time,
+                  row_number() OVER (PARTITION BY room_id ORDER BY start_time, id) AS rn FROM slots)
+SELECT slot_id, '00000000-0000-0000-0000-000000000002' AS user_id, 'active' AS status FROM r
+WHERE (rn - 1) % 2 = 0 AND start_time <= TIMESTAMPTZ '2025-03-17 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.slot_id = r.slot_id AND b.status = 'active')
+"""
+
+SEED_LOAD_TEST_BOOKINGS_SQL = """
+WITH m AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS idx FROM users WHERE role = 'user'),
+n AS (SELECT count(*) AS c FROM m),
+st AS (""" + SAMPLE_BY_STRATA_SQL + """)
+SELECT st.slot_id, st.stratum, m.id AS user_id, st.status
+FROM st, n JOIN m ON m.idx = (CAST('0x' || substr(md5(st.slot_id), 1, 8) AS UBIGINT) + st.salt) % n.c
+"""

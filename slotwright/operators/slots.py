@@ -269,3 +269,58 @@ def store_backfilled(slots: DataFrame, generated: DataFrame, as_of=None) -> Data
     created = ts_lit(as_of) if as_of is not None else F.col("first_ts")
     cand = generated.select(slot_id().alias("id"), "room_id", "start_time", "end_time", created.alias("created_at"))
     return insert_if_absent(slots.select("id", "room_id", "start_time", "end_time", "created_at"), cand, flag=None)
+
+_USABLE_WINDOW_SQL = "SELECT * FROM (" + _USABLE_SCHEDULES_SQL + ") WHERE start_min < end_min"
+
+_UUID_OF_MD5 = ("substr(md5({k}), 1, 8) || '-' || substr(md5({k}), 9, 4) || '-' || substr(md5({k}), 13, 4) || '-' "
+                "|| substr(md5({k}), 17, 4) || '-' || substr(md5({k}), 21, 12)")
+
+MISSING_SLOT_DAYS_SQL = """
+WITH u AS (""" + _USABLE_WINDOW_SQL + """),
+d AS (SELECT CAST(g AS DATE) AS slot_date FROM generate_series(DATE '2025-03-01', DATE '2025-07-01', INTERVAL 1 DAY) t(g)),
+h AS (SELECT slot_date FROM d
+      WHERE trunc((epoch_us(CAST(slot_date AS TIMESTAMP) AT TIME ZONE 'UTC')
+                   - epoch_us(TIMESTAMPTZ '2025-03-17 12:00:00+00')) / 86400000000.0) BETWEEN -1 AND 90),
+e AS (SELECT u.room_id, h.slot_date, (u.end_min - u.start_min) // 30 AS n FROM u, h
+      WHERE list_contains(u.days_of_week, isodow(h.slot_date)))
+SELECT room_id, slot_date, CAST(n AS INT) AS expected_slots FROM e
+WHERE n > 0 AND NOT EXISTS (SELECT 1 FROM slots s WHERE s.room_id = e.room_id
+                            AND CAST(timezone('UTC', s.start_time) AS DATE) = e.slot_date)
+"""
+
+AUDIT_SLOT_GRID_SQL = """
+WITH u AS (""" + _USABLE_WINDOW_SQL + """),
+s AS (SELECT s.id, s.room_id, s.start_time, s.end_time, u.days_of_week, u.start_min, u.end_min,
+             (epoch_us(s.start_time) // 60000000) % 1440 AS mod
+      FROM slots s LEFT JOIN u ON u.room_id = s.room_id),
+r AS (SELECT id AS slot_id, room_id, start_time, CASE
+        WHEN start_min IS NULL THEN 'no_schedule'
+        WHEN epoch_us(end_time) - epoch_us(start_time) <> 1800000000 THEN 'bad_length'
+        WHEN NOT list_contains(days_of_week, isodow(timezone('UTC', start_time))) THEN 'off_day'
+        WHEN mod < start_min OR (mod - start_min) % 30 <> 0 OR mod + 30 > end_min
+             OR epoch_us(start_time) % 60000000 <> 0 THEN 'off_grid' END AS reason
+      FROM s)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+ASSIGN_DEFAULT_SCHEDULES_SQL = """
+SELECT id, room_id, days_of_week, start_time, end_time, created_at, false AS is_new FROM schedules
+UNION ALL
+SELECT """ + _UUID_OF_MD5.format(k="'schedule:' || r.id") + """, r.id, [1, 2, 3, 4, 5, 6, 7], '08:00', '18:00',
+       TIMESTAMPTZ '2025-03-17 00:00:00+00', true
+FROM rooms r WHERE NOT EXISTS (SELECT 1 FROM schedules s WHERE s.room_id = r.id)
+"""
+
+MATERIALIZE_SLOTS_SQL = """
+WITH u AS (""" + _USABLE_WINDOW_SQL + """),
+d AS (SELECT CAST(g AS DATE) AS slot_date FROM generate_series(DATE '2025-03-17', DATE '2025-06-01', INTERVAL 1 DAY) t(g)),
+k AS (SELECT u.room_id, d.slot_date, u.start_min, u.end_min FROM u, d WHERE list_contains(u.days_of_week, isodow(d.slot_date))),
+x AS (SELECT room_id, CAST(slot_date AS TIMESTAMP) AT TIME ZONE 'UTC' + to_minutes(CAST(start_min + 30 * i AS BIGINT))
+             AS start_time FROM (SELECT k.*, unnest(range(0, (end_min - start_min) // 30)) AS i FROM k)),
+n AS (SELECT DISTINCT room_id, start_time FROM x
+      WHERE NOT EXISTS (SELECT 1 FROM slots s WHERE s.room_id = x.room_id AND s.start_time = x.start_time))
+SELECT id, room_id, start_time, end_time, created_at, false AS is_new FROM slots
+UNION ALL
+SELECT """ + _UUID_OF_MD5.format(k="'slot:' || room_id || ':' || CAST(epoch_us(start_time) AS VARCHAR)") + """,
+       room_id, start_time, start_time + INTERVAL 30 MINUTE, TIMESTAMPTZ '2025-03-17 00:00:00+00', true FROM n
+"""

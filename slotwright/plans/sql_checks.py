@@ -4,7 +4,7 @@ The SQL is DuckDB over the tables registered as views under their names and
 states what the job returns with its default parameters.
 """
 
-from slotwright.operators import availability, listings, requests, sampling, slots, stats
+from slotwright.operators import accounts, audits, availability, ingest, listings, lookups, requests, sampling, slots, stats
 
 SQL = {
     "available_slots": availability.AVAILABLE_SLOTS_SQL,
@@ -26,4 +26,18 @@ SQL = {
     "sample_by_strata": sampling.SAMPLE_BY_STRATA_SQL,
     "authorize_requests": requests.AUTHORIZE_REQUESTS_SQL,
     "validate_cancel_paths": requests.VALIDATE_CANCEL_PATHS_SQL,
+    "request_volume": requests.REQUEST_VOLUME_SQL,
+    "missing_slot_days": slots.MISSING_SLOT_DAYS_SQL,
+    "audit_slot_grid": slots.AUDIT_SLOT_GRID_SQL,
+    "assign_default_schedules": slots.ASSIGN_DEFAULT_SCHEDULES_SQL,
+    "materialize_slots": slots.MATERIALIZE_SLOTS_SQL,
+    "lookup_request_targets": lookups.LOOKUP_REQUEST_TARGETS_SQL,
+    "ingest_booking_requests": ingest.INGEST_BOOKING_REQUESTS_SQL,
+    "seed_default_users": accounts.SEED_DEFAULT_USERS_SQL,
+    "purge_users": accounts.PURGE_USERS_SQL,
+    "purge_rooms": accounts.PURGE_ROOMS_SQL,
+    "seed_demo_bookings": sampling.SEED_DEMO_BOOKINGS_SQL,
+    "seed_load_test_bookings": sampling.SEED_LOAD_TEST_BOOKINGS_SQL,
+    "audit_user_overlaps": audits.AUDIT_USER_OVERLAPS_SQL,
+    "answer_my_bookings": listings.ANSWER_MY_BOOKINGS_SQL,
 }

@@ -320,3 +320,38 @@ def test_directory_catalog_and_load_test_store(spark):
     assert s.bookings == store.bookings.count() > 0
     active = store.bookings.filter("status = 'active'").groupBy("slot_id").count()
     assert active.filter("count > 1").count() == 0
+
+
+def test_audit_constraints_reports_breaches(spark):
+    from slotwright.operators import audits
+    # Made-up store rows with one breach of each kind.
+    u = spark.createDataFrame([("u1", "a@x", "user", None, T0), ("u1", "a@x", "user", None, T0),
+                               ("u2", "b" * 256, "x" * 51, None, T0)], USER_SCHEMA)
+    r = spark.createDataFrame([("r1", "Hall", None, None, T0), ("r2", None, None, 3, T0)],
+                              "id string, name string, description string, capacity int, created_at timestamp")
+    sc = spark.createDataFrame([("s1", "r1", [1], "09:00", "18:00", T0), ("s2", "r1", [2], "009:00", "18:00", T0),
+                                ("s3", "r9", [2], "09:00", "18:00", T0)],
+                               "id string, room_id string, days_of_week array<int>, start_time string, "
+                               "end_time string, created_at timestamp")
+    t9 = dt.datetime(2025, 3, 18, 9)
+    st = spark.createDataFrame([("x1", "r1", t9, t9 + dt.timedelta(minutes=30), T0),
+                                ("x2", "r1", t9, t9 + dt.timedelta(minutes=30), T0)],
+                               "id string, room_id string, start_time timestamp, end_time timestamp, "
+                               "created_at timestamp")
+    bk = spark.createDataFrame([("k1", "x1", "u1", "active", None, T0), ("k2", "x1", "u9", "active", None, T0),
+                                ("k3", "zz", "u1", "cancelled", None, T0)],
+                               "id string, slot_id string, user_id string, status string, conference_link string, "
+                               "created_at timestamp")
+    got = {(f.table_name, f.rule, f.column_name, f.row_key, f.n)
+           for f in audits.audit_constraints(u, r, sc, st, bk).collect()}
+    assert ("users", "duplicate_key", "id", "u1", 2) in got
+    assert ("users", "unique", "email", "a@x", 2) in got
+    assert ("schedules", "unique", "room_id", "r1", 2) in got
+    assert ("slots", "unique", "room_id,start_time", "r1|2025-03-18T09:00:00Z", 2) in got
+    assert ("bookings", "double_active", "slot_id", "x1", 2) in got
+    assert ("schedules", "orphan", "room_id", "s3", 1) in got
+    assert ("bookings", "orphan", "slot_id", "k3", 1) in got
+    assert ("bookings", "orphan", "user_id", "k2", 1) in got
+    assert ("rooms", "null", "name", None, 1) in got
+    assert ("users", "too_long", "email", "u2", 1) in got and ("users", "too_long", "role", "u2", 1) in got
+    assert ("schedules", "too_long", "start_time", "s2", 1) in got
