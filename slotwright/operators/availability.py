@@ -221,3 +221,27 @@ SELECT slot_date, count(*) AS slots, count(*) FILTER (WHERE is_free) AS free,
        count(DISTINCT room_id) AS rooms, count(DISTINCT room_id) FILTER (WHERE is_free) AS rooms_with_free
 FROM s GROUP BY slot_date
 """
+
+
+def room_hour_utilization(slots: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per room, ISO weekday and UTC hour of day: slots, actively booked slots, share.
+
+    A peak-hours view for room planning: which hours of the week each room
+    is in demand.  One partial aggregation over slots flagged as booked.
+    """
+    from slotwright.functions.times import hour_of_day, iso_weekday
+    s = with_booked_flag(slots.select("id", "room_id", "start_time"), bookings)
+    g = s.groupBy("room_id", iso_weekday("start_time").alias("weekday"), hour_of_day("start_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("slots"), F.count_if("booked").alias("booked"))
+    return g.withColumn("utilization", (F.col("booked") / F.col("slots")).cast("double"))
+
+
+ROOM_HOUR_UTILIZATION_SQL = """
+WITH a AS (SELECT DISTINCT slot_id FROM bookings WHERE status = 'active'),
+s AS (SELECT s.room_id, isodow(timezone('UTC', s.start_time)) AS weekday, hour(timezone('UTC', s.start_time)) AS hour,
+             a.slot_id IS NOT NULL AS booked
+      FROM slots s LEFT JOIN a ON a.slot_id = s.id)
+SELECT room_id, CAST(weekday AS INT) AS weekday, CAST(hour AS INT) AS hour, count(*) AS slots,
+       count(*) FILTER (WHERE booked) AS booked, (count(*) FILTER (WHERE booked))::DOUBLE / count(*) AS utilization
+FROM s GROUP BY 1, 2, 3
+"""

@@ -374,3 +374,15 @@ def api_booking_requests(api: DataFrame) -> DataFrame:
         F.col("booking_id").alias("booking_key"), F.lit(None).cast("string").alias("new_booking_id"),
         F.col("problem").isNotNull().alias("cancel_invalid"), F.lit(False).alias("want_link"))
     return creates.unionByName(cancels)
+
+
+def release_delays(rp: Replay) -> DataFrame:
+    """Bookings admitted by the log and released by a later cancel in it.
+
+    For each, the minutes the booking held its slot and the cancel that
+    released it; a view of how long people keep a slot before giving it up.
+    """
+    a = rp.admitted.filter(F.col("release").isNotNull())
+    held = F.floor((F.unix_micros(F.col("release.t")) - F.unix_micros(F.col("pos.t"))) / F.lit(60_000_000))
+    return a.select("request_id", "slot_id", F.col("new_booking_id").alias("booking_id"),
+                    F.col("release.r").alias("released_by_request_id"), held.cast("bigint").alias("held_minutes"))

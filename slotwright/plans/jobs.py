@@ -428,3 +428,13 @@ def stream_ingest_requests(spark, sf_dir):
     main.awaitTermination()
     bad.awaitTermination()
     return spark.read.parquet(f"{base}/labelled")
+
+
+# --- reports beyond the service's own endpoints ------------------------------------------------
+
+def room_hour_utilization(spark, sf_dir):
+    return availability.room_hour_utilization(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"))
+
+
+def release_delays(spark, sf_dir):
+    return ledger.release_delays(_replay(spark, sf_dir))

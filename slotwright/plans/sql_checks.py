@@ -40,4 +40,5 @@ SQL = {
     "seed_load_test_bookings": sampling.SEED_LOAD_TEST_BOOKINGS_SQL,
     "audit_user_overlaps": audits.AUDIT_USER_OVERLAPS_SQL,
     "answer_my_bookings": listings.ANSWER_MY_BOOKINGS_SQL,
+    "room_hour_utilization": availability.ROOM_HOUR_UTILIZATION_SQL,
 }

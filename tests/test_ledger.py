@@ -91,3 +91,16 @@ def test_single_op_logs_match_sequential_model(spark, sf, op):
     got = {r.request_id: r.outcome for r in rp.outcomes.select("request_id", "outcome").collect()}
     want = replay_model(_rows(log), _rows(t["users"]), _rows(t["slots"]), _rows(t["bookings"]))
     assert got == want
+
+
+def test_release_delays_match_model_timeline(spark):
+    t = _tables(spark, "sf0.01")
+    rp = ledger.replay(ledger.booking_log_requests(t["booking_requests"]), t["users"], t["slots"], t["bookings"])
+    delays = ledger.release_delays(rp).collect()
+    outcomes = {r.request_id: r.outcome for r in rp.outcomes.collect()}
+    assert delays and all(outcomes[d.request_id] == "CREATED" for d in delays)
+    assert all(outcomes[d.released_by_request_id] == "CANCELLED" for d in delays)
+    assert all(d.held_minutes >= 0 for d in delays)
+    ts = {r.request_id: r.ts for r in t["booking_requests"].select("request_id", "ts").collect()}
+    assert all(d.held_minutes == int((ts[d.released_by_request_id] - ts[d.request_id]).total_seconds() // 60)
+               for d in delays)
