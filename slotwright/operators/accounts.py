@@ -256,3 +256,26 @@ c AS (
          (SELECT count(*) FROM bookings WHERE slot_id IN (SELECT id FROM gs)))
 SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM c
 """
+
+
+def append_rows(table: DataFrame, rows: DataFrame, as_of, key_columns: list[str] | None = None,
+                namespace: str = "row") -> DataFrame:
+    """Append rows to a table, filling the store's defaults.
+
+    Missing columns are added as null; a null `id` becomes a stable id from
+    `key_columns` (the row's natural key) under `namespace`, a null
+    `created_at` becomes `as_of`, and a null booking `status` becomes
+    'active'.  The result is the table followed by the new rows.
+    """
+    cols = table.columns
+    r = rows
+    for c in cols:
+        if c not in r.columns:
+            r = r.withColumn(c, F.lit(None).cast(table.schema[c].dataType))
+    if "id" in cols and key_columns:
+        r = r.withColumn("id", F.coalesce(F.col("id"), stable_id(namespace, *[F.col(k) for k in key_columns])))
+    if "created_at" in cols:
+        r = r.withColumn("created_at", F.coalesce(F.col("created_at"), ts_lit(as_of)))
+    if "status" in cols:
+        r = r.withColumn("status", F.coalesce(F.col("status"), F.lit("active")))
+    return table.unionByName(r.select(*cols))

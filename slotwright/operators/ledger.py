@@ -39,21 +39,6 @@ from slotwright.runtime import first_after, materialize
 
 CONFERENCE_BASE = "https://meet.example.com/"
 
-# Outcome of every booking operation, with its public error code and HTTP
-# status (a null code means success).
-OUTCOME_STATUS = [
-    ("CREATED", None, 201),
-    ("CANCELLED", None, 200),
-    ("ALREADY_CANCELLED", None, 200),
-    ("SLOT_NOT_FOUND", "SLOT_NOT_FOUND", 404),
-    ("BOOKING_NOT_FOUND", "BOOKING_NOT_FOUND", 404),
-    ("SLOT_ALREADY_BOOKED", "SLOT_ALREADY_BOOKED", 409),
-    ("FORBIDDEN", "FORBIDDEN", 403),
-    ("UNAUTHORIZED", "UNAUTHORIZED", 401),
-    ("INVALID_REQUEST", "INVALID_REQUEST", 400),
-    ("PAST_SLOT", "INVALID_REQUEST", 400),
-]
-
 REQUEST_COLUMNS = [
     "request_id", "op", "ts", "order_ts", "actor_id", "slot_ref", "slot_invalid",
     "booking_key", "new_booking_id", "cancel_invalid", "want_link",
@@ -316,16 +301,10 @@ def merged_bookings(rp: Replay, bookings: DataFrame) -> DataFrame:
     return old.unionByName(admitted_bookings(rp))
 
 
-def outcome_codes(df: DataFrame, outcome: str = "outcome") -> DataFrame:
-    """Add the public error `code` and `http_status` of each outcome."""
-    spark = df.sparkSession
-    table = spark.createDataFrame(OUTCOME_STATUS, "outcome string, code string, http_status int")
-    return df.join(F.broadcast(table.withColumnRenamed("outcome", outcome)), outcome, "left")
-
-
 def outcome_summary(rp: Replay) -> DataFrame:
+    from slotwright.operators.outcomes import label_outcomes
     counts = rp.outcomes.groupBy("op", "outcome").agg(F.count(F.lit(1)).alias("requests"))
-    return outcome_codes(counts).select("op", "outcome", "code", "http_status", "requests")
+    return label_outcomes(counts).select("op", "outcome", "code", "http_status", "requests")
 
 
 def rebooked_slots(rp: Replay) -> DataFrame:

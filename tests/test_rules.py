@@ -355,3 +355,24 @@ def test_audit_constraints_reports_breaches(spark):
     assert ("rooms", "null", "name", None, 1) in got
     assert ("users", "too_long", "email", "u2", 1) in got and ("users", "too_long", "role", "u2", 1) in got
     assert ("schedules", "too_long", "start_time", "s2", 1) in got
+
+
+def test_label_outcomes(spark):
+    from slotwright.operators.outcomes import label_outcomes
+    df = spark.createDataFrame([("PAST_SLOT",), ("EMAIL_TAKEN",), ("CREATED",), ("USER_NOT_FOUND",)], "outcome string")
+    got = {r.outcome: (r.code, r.http_status, r.message) for r in label_outcomes(df).collect()}
+    assert got == {"PAST_SLOT": ("INVALID_REQUEST", 400, "slot is in the past"),
+                   "EMAIL_TAKEN": ("EMAIL_TAKEN", 400, "email already taken"), "CREATED": (None, 201, None),
+                   "USER_NOT_FOUND": ("INTERNAL_ERROR", 500, "internal server error")}
+
+
+def test_append_rows_fills_defaults(spark):
+    b = spark.createDataFrame([("k1", "x1", "u1", "active", None, T0)],
+                              "id string, slot_id string, user_id string, status string, conference_link string, "
+                              "created_at timestamp")
+    new = spark.createDataFrame([("x2", "u2")], "slot_id string, user_id string")
+    out = accounts.append_rows(b, new, "2025-03-17T00:00:00Z", ["slot_id", "user_id"], "booking").collect()
+    added = [r for r in out if r.slot_id == "x2"][0]
+    assert added.status == "active" and added.created_at == dt.datetime(2025, 3, 17) and len(added.id) == 36
+    again = accounts.append_rows(b, new, "2025-03-17T00:00:00Z", ["slot_id", "user_id"], "booking").collect()
+    assert [r.id for r in again if r.slot_id == "x2"] == [added.id]
