@@ -225,7 +225,7 @@ def write_schedule_writes(w: ScheduleWrites, schedules_path: str, slots_path: st
     return a, b
 
 
-# Reference SQL (DuckDB) for the seeding and purge jobs with default parameters.
+# Check SQL (DuckDB) for the seeding and purge jobs with default parameters.
 
 SEED_DEFAULT_USERS_SQL = """
 WITH d(id, email, role) AS (VALUES ('00000000-0000-0000-0000-000000000001', 'admin@example.com', 'admin'),

@@ -102,7 +102,7 @@ def audit_user_overlaps(bookings: DataFrame, slots: DataFrame, bucket_minutes: i
                     F.least("ea", "eb").alias("overlap_end"))
 
 
-# Reference SQL (DuckDB) for the overlap audit.
+# Check SQL (DuckDB) for the overlap audit.
 
 AUDIT_USER_OVERLAPS_SQL = """
 WITH a AS (SELECT b.id, b.user_id, s.start_time, s.end_time

@@ -178,7 +178,7 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     return answers, new.drop("first_ts")
 
 
-# Reference SQL (DuckDB, tables as views) for the jobs above with their
+# Check SQL (DuckDB, tables as views) for the jobs above with their
 # default parameters; the tests compare the jobs with it.
 
 AVAILABLE_SLOTS_SQL = """

@@ -39,7 +39,7 @@ def write_ingested(labelled: DataFrame, out_dir: str) -> dict[str, str]:
     return {"requests": good, "quarantine": bad}
 
 
-# Reference SQL (DuckDB) for the labelling.
+# Check SQL (DuckDB) for the labelling.
 
 _UUID_RE = "'[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'"
 _NIL = "'00000000-0000-0000-0000-000000000000'"

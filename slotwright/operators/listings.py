@@ -146,7 +146,7 @@ def answer_my_bookings(api: DataFrame, users: DataFrame, bookings: DataFrame, sl
                       .alias("booking_ids"))
 
 
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Check SQL (DuckDB) for the jobs above with their default parameters.
 
 LIST_ROOMS_SQL = """
 SELECT id, name, description, capacity, created_at, row_number() OVER (ORDER BY created_at, id) AS position

@@ -30,7 +30,7 @@ def lookup_request_targets(booking_requests: DataFrame, users: DataFrame, slots:
                     "booking_owner", "booking_status")
 
 
-# Reference SQL (DuckDB) for the lookup job.
+# Check SQL (DuckDB) for the lookup job.
 
 LOOKUP_REQUEST_TARGETS_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM booking_requests),

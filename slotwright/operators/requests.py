@@ -215,7 +215,7 @@ def validate_cancel_paths(api: DataFrame) -> DataFrame:
     return cancel_paths(api).select("request_id", "booking_id", "problem")
 
 
-# Reference SQL (DuckDB) for the routing and path checks above.
+# Check SQL (DuckDB) for the routing and path checks above.
 
 AUTHORIZE_REQUESTS_SQL = """
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests),

@@ -144,7 +144,7 @@ def expand_room_catalog(room_templates: DataFrame, buildings: int = 5, floors: i
                     stable_id("catalog-room", F.col("building"), F.col("floor"), F.col("template_no")).alias("id"))
 
 
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Check SQL (DuckDB) for the jobs above with their default parameters.
 
 INDEX_MEMBERS_SQL = """
 SELECT id, row_number() OVER (ORDER BY id) - 1 AS idx FROM users WHERE role = 'user'

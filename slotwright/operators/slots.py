@@ -220,7 +220,7 @@ def audit_slot_grid(slots: DataFrame, schedules: DataFrame) -> DataFrame:
              .filter(F.col("reason").isNotNull()))
 
 
-# Reference SQL (DuckDB) for the jobs above with their default parameters.
+# Check SQL (DuckDB) for the jobs above with their default parameters.
 
 _USABLE_SCHEDULES_SQL = """
   SELECT *, TRY_CAST(split_part(start_time, ':', 1) AS INT) * 60 + TRY_CAST(split_part(start_time, ':', 2) AS INT)

@@ -1,4 +1,4 @@
-"""Registry of the reference SQL kept beside each job, keyed by job name.
+"""Registry of the check SQL kept beside each job, keyed by job name.
 
 The SQL is DuckDB over the tables registered as views under their names and
 states what the job returns with its default parameters.

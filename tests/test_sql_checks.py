@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows the SQL returns."""
+"""Each job with check SQL returns exactly the rows the SQL returns."""
 
 import pytest
 from conftest import data_dir
