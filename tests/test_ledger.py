@@ -104,3 +104,31 @@ def test_release_delays_match_model_timeline(spark):
     ts = {r.request_id: r.ts for r in t["booking_requests"].select("request_id", "ts").collect()}
     assert all(d.held_minutes == int((ts[d.released_by_request_id] - ts[d.request_id]).total_seconds() // 60)
                for d in delays)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_api_booking_replay_matches_sequential_model(spark, sf):
+    import re
+
+    from slotwright.functions.json_bodies import BOOKING_BODY, decode_body
+    d = data_dir(sf)
+    t = {n: read_table(spark, d, n) for n in ["users", "slots", "bookings", "api_requests"]}
+    uuid_re = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\Z")
+    log = []
+    for r in _rows(t["api_requests"]):
+        if r["method"] == "POST" and r["path"] == "/bookings/create":
+            body = decode_body(r["body"], BOOKING_BODY)
+            slot = body["slot_id"] if body else None
+            # A booking made from the API log gets an id no request can name.
+            log.append({"request_id": r["request_id"], "ts": r["ts"], "actor_id": r["actor_id"], "op": "create",
+                        "slot_id": slot, "booking_id": f"made-{r['request_id']}"})
+        m = re.fullmatch(r"/bookings/([^/]+)/cancel", r["path"] or "")
+        if r["method"] == "POST" and m:
+            seg = m.group(1)
+            log.append({"request_id": r["request_id"], "ts": r["ts"], "actor_id": r["actor_id"], "op": "cancel",
+                        "slot_id": None, "booking_id": seg.lower() if uuid_re.match(seg) else None})
+    want = replay_model(log, _rows(t["users"]), _rows(t["slots"]), _rows(t["bookings"]))
+    rp = ledger.replay(ledger.api_booking_requests(t["api_requests"]), t["users"], t["slots"], t["bookings"],
+                       creates_can_be_cancelled=False)
+    got = {r.request_id: r.outcome for r in rp.outcomes.collect()}
+    assert got == want
