@@ -245,3 +245,63 @@ SELECT room_id, CAST(weekday AS INT) AS weekday, CAST(hour AS INT) AS hour, coun
        count(*) FILTER (WHERE booked) AS booked, (count(*) FILTER (WHERE booked))::DOUBLE / count(*) AS utilization
 FROM s GROUP BY 1, 2, 3
 """
+
+
+def _list_request_sql() -> dict[str, str]:
+    from slotwright.operators.requests import VALIDATE_SLOT_QUERIES_SQL
+    from slotwright.operators.slots import _USABLE_WINDOW_SQL
+    checked = """
+v AS (""" + VALIDATE_SLOT_QUERIES_SQL + """),
+r AS (SELECT DISTINCT ON (request_id) request_id, ts, actor_id FROM api_requests
+      WHERE method = 'GET' AND regexp_full_match(path, '/rooms/[^/]+/slots/list')),
+x AS (SELECT v.request_id, r.ts, r.actor_id, rm.id AS room_id, v.slot_date,
+             CASE WHEN r.actor_id IS NULL OR NOT EXISTS (SELECT 1 FROM users u WHERE u.id = r.actor_id)
+                    THEN 'UNAUTHORIZED'
+                  WHEN v.problem IS NOT NULL THEN 'INVALID_REQUEST'
+                  WHEN rm.id IS NULL THEN 'ROOM_NOT_FOUND' ELSE 'OK' END AS outcome
+      FROM v JOIN r USING (request_id) LEFT JOIN rooms rm ON lower(rm.id) = v.room_id),
+u AS (""" + _USABLE_WINDOW_SQL + """),
+q AS (SELECT x.* FROM x WHERE x.outcome = 'OK' AND x.room_id IN (SELECT room_id FROM u)
+      AND trunc((epoch_us(CAST(x.slot_date AS TIMESTAMP) AT TIME ZONE 'UTC') - epoch_us(x.ts)) / 86400000000.0)
+          BETWEEN -1 AND 90
+      AND NOT EXISTS (SELECT 1 FROM slots s WHERE s.room_id = x.room_id
+                      AND CAST(timezone('UTC', s.start_time) AS DATE) = x.slot_date)),
+f AS (SELECT room_id, slot_date, first(request_id ORDER BY ts, request_id) AS first_request_id,
+             min(ts) AS first_ts FROM q GROUP BY 1, 2),
+k AS (SELECT f.*, u.start_min, u.end_min FROM f JOIN u USING (room_id)
+      WHERE list_contains(u.days_of_week, isodow(f.slot_date))),
+bf AS (SELECT room_id, slot_date, first_request_id, first_ts,
+              CAST(slot_date AS TIMESTAMP) AT TIME ZONE 'UTC' + to_minutes(CAST(start_min + 30 * i AS BIGINT))
+                AS start_time
+       FROM (SELECT k.*, unnest(range(0, (end_min - start_min) // 30)) AS i FROM k))"""
+    backfill = "WITH " + checked + """
+SELECT room_id, slot_date, start_time, start_time + INTERVAL 30 MINUTE AS end_time, first_request_id FROM bf
+"""
+    demand = "WITH " + checked + """
+SELECT room_id, slot_date, count(*) AS requests, count(DISTINCT actor_id) AS distinct_actors,
+       CAST(min(slot_date - CAST(timezone('UTC', ts) AS DATE)) AS INT) AS min_days_ahead,
+       CAST(max(slot_date - CAST(timezone('UTC', ts) AS DATE)) AS INT) AS max_days_ahead, min(ts) AS first_asked_at
+FROM x WHERE outcome = 'OK' GROUP BY 1, 2
+"""
+    answers = "WITH " + checked + """,
+fr AS (SELECT s.room_id, CAST(timezone('UTC', s.start_time) AS DATE) AS slot_date, s.start_time FROM slots s
+       WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.slot_id = s.id AND b.status = 'active'))
+SELECT x.request_id, x.outcome,
+       CASE WHEN x.outcome <> 'OK' THEN NULL
+            WHEN x.room_id NOT IN (SELECT room_id FROM u) THEN []::TIMESTAMPTZ[]
+            ELSE list_sort(
+              coalesce((SELECT list(fr.start_time) FROM fr WHERE fr.room_id = x.room_id
+                        AND fr.slot_date = x.slot_date), []::TIMESTAMPTZ[])
+              || coalesce((SELECT list(bf.start_time) FROM bf WHERE bf.room_id = x.room_id
+                           AND bf.slot_date = x.slot_date
+                           AND (bf.first_ts < x.ts OR (bf.first_ts = x.ts AND bf.first_request_id <= x.request_id))),
+                          []::TIMESTAMPTZ[])) END AS free_starts
+FROM x
+"""
+    return {"backfill": backfill, "demand": demand, "answers": answers}
+
+
+_LIST_SQL = _list_request_sql()
+BACKFILL_SLOTS_SQL = _LIST_SQL["backfill"]
+SLOT_QUERY_DEMAND_SQL = _LIST_SQL["demand"]
+ANSWER_AVAILABILITY_SQL = _LIST_SQL["answers"]

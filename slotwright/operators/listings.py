@@ -179,3 +179,26 @@ SELECT x.request_id, x.outcome,
           WHERE b.user_id = x.actor_id AND s.start_time >= x.ts), []::VARCHAR[]) END AS booking_ids
 FROM x
 """
+
+
+def _answer_page_requests_sql() -> str:
+    from slotwright.operators.requests import VALIDATE_PAGE_REQUESTS_SQL
+    return """
+WITH v AS (""" + VALIDATE_PAGE_REQUESTS_SQL + """),
+r AS (SELECT DISTINCT ON (request_id) request_id, actor_id FROM api_requests
+      WHERE method = 'GET' AND path = '/bookings/list'),
+o AS (SELECT id, row_number() OVER (ORDER BY created_at DESC, id) AS position FROM bookings),
+x AS (SELECT v.*, CASE WHEN u.role IS NULL THEN 'UNAUTHORIZED' WHEN u.role <> 'admin' THEN 'FORBIDDEN'
+                       WHEN v.problem IS NOT NULL THEN 'INVALID_REQUEST' ELSE 'OK' END AS outcome
+      FROM v JOIN r USING (request_id) LEFT JOIN users u ON u.id = r.actor_id)
+SELECT x.request_id, x.outcome,
+       CASE WHEN x.outcome = 'OK' THEN coalesce(
+         (SELECT list(o.id ORDER BY o.position) FROM o
+          WHERE o.position > (CAST(x.page AS BIGINT) - 1) * x.page_size
+            AND o.position <= CAST(x.page AS BIGINT) * x.page_size), []::VARCHAR[]) END AS booking_ids,
+       CASE WHEN x.outcome = 'OK' THEN (SELECT count(*) FROM bookings) END AS total
+FROM x
+"""
+
+
+ANSWER_PAGE_REQUESTS_SQL = _answer_page_requests_sql()

@@ -276,3 +276,41 @@ SELECT endpoint, hour, count(*) AS requests, count(*) FILTER (WHERE decision = '
        count(*) FILTER (WHERE decision = 'FORBIDDEN') AS forbidden, count(DISTINCT actor_id) AS distinct_actors
 FROM d GROUP BY endpoint, hour
 """
+
+_UUID_FULL = "'[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'"
+
+
+def _first_value_sql(key: str) -> str:
+    """DuckDB text of the first value of `key` in `query` (null when absent)."""
+    kv = f"list_filter(string_split(coalesce(query, ''), '&'), lambda kv: split_part(kv, '=', 1) = '{key}')[1]"
+    return f"CASE WHEN {kv} IS NULL THEN NULL WHEN instr({kv}, '=') > 0 THEN substr({kv}, instr({kv}, '=') + 1) ELSE '' END"
+
+
+VALIDATE_SLOT_QUERIES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests
+           WHERE method = 'GET' AND regexp_full_match(path, '/rooms/[^/]+/slots/list')),
+q AS (SELECT request_id, split_part(path, '/', 3) AS seg, {_first_value_sql('date')} AS v FROM r),
+c AS (SELECT request_id, seg, v, regexp_full_match(seg, {_UUID_FULL}) AS ok_room,
+             CASE WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(v AS DATE) END AS d
+      FROM q)
+SELECT request_id, CASE WHEN ok_room THEN lower(seg) END AS room_id, d AS slot_date,
+       CASE WHEN NOT ok_room THEN 'room_id' WHEN v IS NULL OR v = '' THEN 'date_missing'
+            WHEN d IS NULL THEN 'date_format' END AS problem
+FROM c
+"""
+
+VALIDATE_PAGE_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests WHERE method = 'GET' AND path = '/bookings/list'),
+v AS (SELECT request_id, {_first_value_sql('page')} AS pv, {_first_value_sql('pageSize')} AS sv FROM r),
+n AS (SELECT request_id,
+             CASE WHEN pv IS NULL OR pv = '' THEN 1 WHEN regexp_full_match(pv, '[+-]?[0-9]+') THEN TRY_CAST(pv AS INT) END
+               AS page,
+             CASE WHEN sv IS NULL OR sv = '' THEN 20 WHEN regexp_full_match(sv, '[+-]?[0-9]+') THEN TRY_CAST(sv AS INT) END
+               AS size
+      FROM v)
+SELECT request_id, CASE WHEN page >= 1 THEN page END AS page,
+       CASE WHEN size BETWEEN 1 AND 100 THEN size END AS page_size,
+       CASE WHEN page IS NULL OR page < 1 THEN 'page' WHEN size IS NULL OR size NOT BETWEEN 1 AND 100 THEN 'page_size'
+       END AS problem
+FROM n
+"""

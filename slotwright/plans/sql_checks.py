@@ -41,4 +41,10 @@ SQL = {
     "audit_user_overlaps": audits.AUDIT_USER_OVERLAPS_SQL,
     "answer_my_bookings": listings.ANSWER_MY_BOOKINGS_SQL,
     "room_hour_utilization": availability.ROOM_HOUR_UTILIZATION_SQL,
+    "validate_slot_queries": requests.VALIDATE_SLOT_QUERIES_SQL,
+    "validate_page_requests": requests.VALIDATE_PAGE_REQUESTS_SQL,
+    "answer_page_requests": listings.ANSWER_PAGE_REQUESTS_SQL,
+    "backfill_slots": availability.BACKFILL_SLOTS_SQL,
+    "slot_query_demand": availability.SLOT_QUERY_DEMAND_SQL,
+    "answer_availability": availability.ANSWER_AVAILABILITY_SQL,
 }
