@@ -85,3 +85,67 @@ def replay_model(requests, users, slots, bookings, order_key=("ts", "request_id"
             holder.get(b["slot_id"], set()).discard(bid.lower())
             out[r["request_id"]] = "CANCELLED"
     return out
+
+
+def replay_timeline(requests, users, slots, bookings, order_key=("ts", "request_id")):
+    """Like `replay_model`, also returning each answer's context and the final bookings.
+
+    Returns (timeline, final) where timeline is a list, in apply order, of
+    dicts (request_id, op, outcome, ts, actor_id, slot_id, booking_id) and
+    final maps booking id to its row after the whole log.
+    """
+    roles = {u["id"]: u["role"] for u in users}
+    slot_by_key = {s["id"].lower(): s for s in slots}
+    book = {b["id"].lower(): dict(b) for b in bookings}
+    holder = {}
+    for b in bookings:
+        if b["status"] == "active":
+            holder.setdefault(b["slot_id"], set()).add(b["id"].lower())
+    seen = {}
+    for r in requests:
+        seen.setdefault(r["request_id"], r)
+    rows = sorted(seen.values(), key=lambda r: tuple(r[k] for k in order_key))
+    timeline = []
+    for r in rows:
+        ev = {"request_id": r["request_id"], "op": r["op"], "ts": r["ts"], "actor_id": r["actor_id"],
+              "slot_id": None, "booking_id": None}
+        role = roles.get(r["actor_id"]) if r["actor_id"] is not None else None
+        if role is None:
+            ev["outcome"] = "UNAUTHORIZED"
+        elif role != "user":
+            ev["outcome"] = "FORBIDDEN"
+        elif r["op"] == "create":
+            sid = r["slot_id"]
+            s = slot_by_key.get(sid.lower()) if is_uuid(sid) and sid.lower() != NIL else None
+            if sid is None or not is_uuid(sid) or sid.lower() == NIL:
+                ev["outcome"] = "INVALID_REQUEST"
+            elif s is None:
+                ev["outcome"] = "SLOT_NOT_FOUND"
+            elif s["start_time"] < r["ts"]:
+                ev["outcome"], ev["slot_id"] = "PAST_SLOT", s["id"]
+            elif holder.get(s["id"]):
+                ev["outcome"], ev["slot_id"] = "SLOT_ALREADY_BOOKED", s["id"]
+            else:
+                key = r["booking_id"].lower()
+                link = ("https://meet.example.com/" + r["booking_id"]) if r.get("create_conference_link") else None
+                book[key] = {"id": r["booking_id"], "slot_id": s["id"], "user_id": r["actor_id"], "status": "active",
+                             "conference_link": link, "created_at": r["ts"]}
+                holder.setdefault(s["id"], set()).add(key)
+                ev["outcome"], ev["slot_id"], ev["booking_id"] = "CREATED", s["id"], r["booking_id"]
+        else:
+            bid = r["booking_id"]
+            b = book.get(bid.lower()) if is_uuid(bid) else None
+            if bid is None or not is_uuid(bid):
+                ev["outcome"] = "INVALID_REQUEST"
+            elif b is None:
+                ev["outcome"] = "BOOKING_NOT_FOUND"
+            elif b["user_id"] != r["actor_id"]:
+                ev["outcome"] = "FORBIDDEN"
+            elif b["status"] == "cancelled":
+                ev["outcome"] = "ALREADY_CANCELLED"
+            else:
+                b["status"] = "cancelled"
+                holder.get(b["slot_id"], set()).discard(bid.lower())
+                ev["outcome"], ev["slot_id"], ev["booking_id"] = "CANCELLED", b["slot_id"], b["id"]
+        timeline.append(ev)
+    return timeline, {b["id"]: b for b in book.values()}
