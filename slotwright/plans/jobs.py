@@ -387,8 +387,6 @@ def _stream_base(spark, name):
     import uuid
     from slotwright.runtime import checkpoint_dir
     root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("stream jobs need spark.checkpoint.dir (a shared folder) to keep their state")
     return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 

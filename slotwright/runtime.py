@@ -11,6 +11,7 @@ them.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,12 +36,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if any."""
-    d = spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder.
+
+    Taken from the SparkContext or `spark.checkpoint.dir`.  A `local[...]`
+    session runs every task in one process on one machine, so when it names
+    no folder a fresh temporary one is made for it; a cluster session must
+    name a shared folder.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if d:
         return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "this job needs a reliable checkpoint folder: set spark.checkpoint.dir "
+                "(or SparkContext.setCheckpointDir) to a folder shared by all executors")
+        d = tempfile.mkdtemp(prefix="slotwright-checkpoints-")
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -51,14 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The folder is the shared one named by `spark.checkpoint.dir`, so a lost
     executor costs a re-read, not a recomputation.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d:
-            raise RuntimeError(
-                "this job needs a reliable checkpoint folder: set spark.checkpoint.dir "
-                "(or SparkContext.setCheckpointDir) to a shared path")
-        spark.sparkContext.setCheckpointDir(d)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
