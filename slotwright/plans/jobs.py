@@ -34,6 +34,13 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(configure(spark), root, name)
 
 
+def _reader(spark: SparkSession, root: str):
+    """A function that reads one named table of `root`."""
+    def read(name: str) -> DataFrame:
+        return _t(spark, root, name)
+    return read
+
+
 # --- slots and availability -------------------------------------------------
 
 def expand_slots(spark, sf_dir, first_date="2025-03-17", last_date="2025-03-23"):
@@ -79,13 +86,13 @@ def audit_slot_grid(spark, sf_dir):
 
 
 def backfill_slots(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return availability.backfill_slots(t("api_requests"), t("users"), t("rooms"), t("schedules"),
                                        t("slots")).drop("first_ts")
 
 
 def answer_availability(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     answers, _ = availability.answer_availability(t("api_requests"), t("users"), t("rooms"), t("schedules"),
                                                   t("slots"), t("bookings"))
     return answers
@@ -122,7 +129,7 @@ def export_schedules(spark, sf_dir):
 # --- the booking ledger -------------------------------------------------------------
 
 def _replay(spark, sf_dir, order_by="ts", ops=None):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     log = t("booking_requests")
     if ops is not None:
         log = log.filter(log["op"].isin(*ops))
@@ -188,7 +195,7 @@ def late_row_impact(spark, sf_dir):
 
 
 def replay_api_bookings(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     rp = ledger.replay(ledger.api_booking_requests(t("api_requests")), t("users"), t("slots"), t("bookings"),
                        creates_can_be_cancelled=False)
     return ledger.replay_outcomes(rp)
@@ -214,18 +221,18 @@ def upcoming_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
 
 
 def answer_my_bookings(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return listings.answer_my_bookings(t("api_requests"), t("users"), t("bookings"), t("slots"))
 
 
 def lookup_request_targets(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return lookups.lookup_request_targets(t("booking_requests"), t("users"), t("slots"), t("schedules"),
                                           t("bookings"))
 
 
 def dataset_summary(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return stats.dataset_summary(t("users"), t("rooms"), t("schedules"), t("slots"), t("bookings"), as_of)
 
 
@@ -234,7 +241,7 @@ def user_booking_activity(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
 
 
 def room_usage_stats(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return stats.room_usage_stats(t("rooms"), t("slots"), t("bookings"))
 
 
@@ -243,7 +250,7 @@ def request_volume(spark, sf_dir):
 
 
 def slot_query_demand(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return stats.slot_query_demand(t("api_requests"), t("users"), t("rooms"))
 
 
@@ -320,7 +327,7 @@ def create_rooms(spark, sf_dir):
 
 
 def create_schedules(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return accounts.create_schedules(t("api_requests"), t("users"), t("rooms"), t("schedules"), t("slots")).outcomes
 
 
@@ -330,7 +337,7 @@ def seed_default_users(spark, sf_dir, as_of=SNAPSHOT_AS_OF):
 
 
 def purge_rooms(spark, sf_dir, room_ids=None):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return accounts.purge_rooms(t("rooms"), t("schedules"), t("slots"), t("bookings"), room_ids).summary
 
 
@@ -370,7 +377,7 @@ def seed_demo_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF, demo_user="00000000-
 # --- audits ------------------------------------------------------------------------------------
 
 def audit_constraints(spark, sf_dir):
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     return audits.audit_constraints(t("users"), t("rooms"), t("schedules"), t("slots"), t("bookings"))
 
 
@@ -392,7 +399,7 @@ def _stream_base(spark, name):
 
 def _run_ledger_stream(spark, sf_dir):
     from slotwright.streaming import ledger as stream_ledger
-    t = lambda n: _t(spark, sf_dir, n)
+    t = _reader(spark, sf_dir)
     base = _stream_base(spark, "ledger")
     q = stream_ledger.start_ledger_stream(spark, sf_dir, t("users"), t("slots"), t("bookings"), base,
                                           glob="booking_requests.parquet")

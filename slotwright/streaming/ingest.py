@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwright.functions.http import endpoint
-from slotwright.functions.json_bodies import BOOKING_BODY, REGISTER_BODY, ROOM_BODY, SCHEDULE_BODY, body_decoder
+from slotwright.functions.json_bodies import (
+    BOOKING_BODY,
+    REGISTER_BODY,
+    ROOM_BODY,
+    SCHEDULE_BODY,
+    decodable_by_endpoint,
+)
 from slotwright.operators.requests import role_decision
 from slotwright.sources.schemas import API_REQUESTS
 
@@ -31,11 +37,7 @@ def label_requests(api: DataFrame, users: DataFrame) -> DataFrame:
     """Endpoint, decision and body_ok for each request (batch or stream)."""
     r = api.withColumn("endpoint", endpoint("method", "path"))
     r = r.join(users.select(F.col("id").alias("actor_id"), "role"), "actor_id", "left")
-    body_ok = None
-    for name, spec in BODY_SPECS.items():
-        ok = body_decoder(spec)(F.col("body"))["decoded"]
-        body_ok = F.when(F.col("endpoint") == name, ok) if body_ok is None else body_ok.when(
-            F.col("endpoint") == name, ok)
+    body_ok = decodable_by_endpoint(BODY_SPECS)(F.col("endpoint"), F.col("body"))
     return r.select("request_id", "ts", "endpoint", role_decision().alias("decision"),
                     body_ok.alias("body_ok"), "actor_id", "method", "path", "query", "body")
 

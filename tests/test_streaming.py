@@ -83,3 +83,16 @@ def test_ingest_stream_keeps_each_request_once(spark):
     quarantined = spark.read.parquet(f"{base}/bad")
     assert quarantined.filter("body_ok").count() == 0
     assert quarantined.count() == sum(1 for v in batch.values() if v[2] is False)
+
+
+def test_body_ok_agrees_with_the_decoders(spark):
+    from slotwright.operators import requests
+    d = data_dir("odd")
+    api = read_table(spark, d, "api_requests")
+    labelled = {r.request_id: r.body_ok for r in label_requests(api.dropDuplicates(["request_id"]),
+                                                                read_table(spark, d, "users")).collect()}
+    decoded = {}
+    for job in (requests.decode_register_requests, requests.decode_room_requests,
+                requests.decode_schedule_requests, requests.decode_booking_bodies):
+        decoded.update({r.request_id: r.decoded for r in job(api).collect()})
+    assert {k: v for k, v in labelled.items() if v is not None} == decoded
