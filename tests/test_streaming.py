@@ -39,14 +39,15 @@ def test_ledger_stream_equals_arrival_order_replay_across_restart(spark):
     log.write(0, 1)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
     q = stream_ledger.start_ledger_stream(spark, log_dir, t["users"], t["slots"], t["bookings"], base,
-                                          max_files_per_trigger=1)
+                                          max_files_per_trigger=1, compact_every=2)
     q.awaitTermination()
     first = stream_ledger.stream_booking_ledger(spark, stream_ledger.LedgerPaths(base), t["bookings"]).count()
     log.write(2, 3)
     q = stream_ledger.start_ledger_stream(spark, log_dir, t["users"], t["slots"], t["bookings"], base,
-                                          max_files_per_trigger=1)
+                                          max_files_per_trigger=1, compact_every=2)
     q.awaitTermination()
     paths = stream_ledger.LedgerPaths(base)
+    assert stream_ledger.LedgerState(spark, paths, t["bookings"]).latest_compaction() is not None
     got_rows = stream_ledger.stream_booking_ledger(spark, paths, t["bookings"]).collect()
     got = {r.request_id: r.outcome for r in got_rows}
     assert len(got_rows) == len(got), "a request was answered twice"
