@@ -71,6 +71,7 @@ def page_bookings(bookings: DataFrame, page: int = 1, page_size: int = 20) -> Da
     total = bookings.agg(F.count(F.lit(1)).alias("total"))
     if offset + page_size <= TOP_K_DEPTH:
         top = bookings.select(*cols).orderBy(*booking_order()).offset(offset).limit(page_size)
+        # Numbering the page itself: at most 100 rows, so one task is enough.
         rows = top.withColumn("position", (F.row_number().over(Window.orderBy(*booking_order())) + offset)
                               .cast("bigint"))
     else:
