@@ -324,3 +324,46 @@ UNION ALL
 SELECT """ + _UUID_OF_MD5.format(k="'slot:' || room_id || ':' || CAST(epoch_us(start_time) AS VARCHAR)") + """,
        room_id, start_time, start_time + INTERVAL 30 MINUTE, TIMESTAMPTZ '2025-03-17 00:00:00+00', true FROM n
 """
+
+
+def slot_coverage(schedules: DataFrame, slots: DataFrame, first_date, last_date) -> DataFrame:
+    """Per room over a date range: expected slots, present, missing and extra ones.
+
+    Expected slots are those the room's usable schedule defines; extra ones
+    are stored slots in the range that the schedule does not define (left by
+    an earlier schedule, or never on its grid).  A full outer join on
+    (room_id, start_time) is keyed, so it shuffles by room and start; the
+    counts are one partial aggregation per room.
+    """
+    first = dt.datetime.combine(as_date(first_date), dt.time())
+    end = dt.datetime.combine(as_date(last_date) + dt.timedelta(days=1), dt.time())
+    exp = expand_slots(schedules, first_date, last_date).select(
+        "room_id", "start_time").distinct().withColumn("_e", F.lit(True))
+    have = (slots.filter((F.col("start_time") >= ts_lit(first)) & (F.col("start_time") < ts_lit(end)))
+            .select("room_id", "start_time").withColumn("_h", F.lit(True)))
+    both = exp.join(have, ["room_id", "start_time"], "full")
+    e = F.coalesce(F.col("_e"), F.lit(False))
+    h = F.coalesce(F.col("_h"), F.lit(False))
+    g = both.groupBy("room_id").agg(
+        F.count_if(e).alias("expected"), F.count_if(e & h).alias("present"),
+        F.count_if(e & ~h).alias("missing"), F.count_if(h & ~e).alias("extra"))
+    return g.withColumn("coverage", F.when(F.col("expected") > 0, (F.col("present") / F.col("expected"))
+                                          .cast("double")))
+
+
+SLOT_COVERAGE_SQL = """
+WITH u AS (""" + _USABLE_WINDOW_SQL + """),
+d AS (SELECT CAST(g AS DATE) AS slot_date FROM generate_series(DATE '2025-03-17', DATE '2025-04-13', INTERVAL 1 DAY) t(g)),
+k AS (SELECT u.room_id, d.slot_date, u.start_min, u.end_min FROM u, d WHERE list_contains(u.days_of_week, isodow(d.slot_date))),
+e AS (SELECT DISTINCT room_id, CAST(slot_date AS TIMESTAMP) AT TIME ZONE 'UTC' + to_minutes(CAST(start_min + 30 * i AS BIGINT))
+             AS start_time FROM (SELECT k.*, unnest(range(0, (end_min - start_min) // 30)) AS i FROM k)),
+h AS (SELECT room_id, start_time FROM slots WHERE start_time >= TIMESTAMPTZ '2025-03-17 00:00:00+00'
+        AND start_time < TIMESTAMPTZ '2025-04-14 00:00:00+00'),
+f AS (SELECT coalesce(e.room_id, h.room_id) AS room_id, e.room_id IS NOT NULL AS is_e, h.room_id IS NOT NULL AS is_h
+      FROM e FULL OUTER JOIN h ON e.room_id = h.room_id AND e.start_time = h.start_time)
+SELECT room_id, count(*) FILTER (WHERE is_e) AS expected, count(*) FILTER (WHERE is_e AND is_h) AS present,
+       count(*) FILTER (WHERE is_e AND NOT is_h) AS missing, count(*) FILTER (WHERE is_h AND NOT is_e) AS extra,
+       CASE WHEN count(*) FILTER (WHERE is_e) > 0
+            THEN (count(*) FILTER (WHERE is_e AND is_h))::DOUBLE / count(*) FILTER (WHERE is_e) END AS coverage
+FROM f GROUP BY room_id
+"""

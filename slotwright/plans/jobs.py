@@ -516,3 +516,8 @@ def room_hour_utilization(spark, sf_dir):
 def release_delays(spark, sf_dir):
     """Bookings the log admitted and later released, with how long each held its slot."""
     return ledger.release_delays(_replay(spark, sf_dir))
+
+
+def slot_coverage(spark, sf_dir, first_date="2025-03-17", last_date="2025-04-13"):
+    """Per room over a date range: expected, present, missing and extra slots, and the coverage share."""
+    return slots.slot_coverage(_t(spark, sf_dir, "schedules"), _t(spark, sf_dir, "slots"), first_date, last_date)

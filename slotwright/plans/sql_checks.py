@@ -47,4 +47,5 @@ SQL = {
     "backfill_slots": availability.BACKFILL_SLOTS_SQL,
     "slot_query_demand": availability.SLOT_QUERY_DEMAND_SQL,
     "answer_availability": availability.ANSWER_AVAILABILITY_SQL,
+    "slot_coverage": slots.SLOT_COVERAGE_SQL,
 }
