@@ -114,11 +114,16 @@ def asked_room_days(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataF
 
 def _backfill(asked: DataFrame, schedules: DataFrame, slots: DataFrame) -> DataFrame:
     from slotwright.functions.times import in_booking_horizon
-    from slotwright.operators.slots import slot_day_keys, slots_for_dates, usable_schedules
+    from slotwright.operators.slots import slots_for_dates, usable_schedules
     asked = asked.filter(in_booking_horizon("slot_date", F.col("ts")))
     sched = usable_schedules(schedules).select("room_id", "days_of_week", "start_min", "end_min")
     asked = asked.join(sched.select("room_id"), "room_id", "left_semi")
-    empty_days = asked.join(slot_day_keys(slots), ["room_id", "slot_date"], "left_anti")
+    # Only the asked room-days are looked up in the slots table, so the big
+    # table is filtered by a small key set instead of being reduced whole.
+    keys = asked.select("room_id", "slot_date").distinct()
+    present = (slots.select("room_id", utc_date("start_time").alias("slot_date"))
+               .join(keys, ["room_id", "slot_date"], "left_semi").distinct())
+    empty_days = asked.join(present, ["room_id", "slot_date"], "left_anti")
     first = empty_days.groupBy("room_id", "slot_date").agg(
         F.min(F.struct("ts", "request_id")).alias("_first"))
     gen = slots_for_dates(first.join(sched, "room_id"))
