@@ -126,7 +126,7 @@ def replay_timeline(requests, users, slots, bookings, order_key=("ts", "request_
             elif holder.get(s["id"]):
                 ev["outcome"], ev["slot_id"] = "SLOT_ALREADY_BOOKED", s["id"]
             else:
-                key = r["booking_id"].lower()
+                key = r["booking_id"].lower() if r["booking_id"] is not None else ("no-id", r["request_id"])
                 link = ("https://meet.example.com/" + r["booking_id"]) if r.get("create_conference_link") else None
                 book[key] = {"id": r["booking_id"], "slot_id": s["id"], "user_id": r["actor_id"], "status": "active",
                              "conference_link": link, "created_at": r["ts"]}
@@ -148,4 +148,4 @@ def replay_timeline(requests, users, slots, bookings, order_key=("ts", "request_
                 holder.get(b["slot_id"], set()).discard(bid.lower())
                 ev["outcome"], ev["slot_id"], ev["booking_id"] = "CANCELLED", b["slot_id"], b["id"]
         timeline.append(ev)
-    return timeline, {b["id"]: b for b in book.values()}
+    return timeline, {b["id"]: b for b in book.values() if b["id"] is not None}

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import data_dir
 
 from slotwright.operators import ledger
@@ -29,8 +30,9 @@ class SplitLog:
             os.utime(f, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
 
 
-def test_ledger_stream_equals_arrival_order_replay_across_restart(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_ledger_stream_equals_arrival_order_replay_across_restart(spark, sf):
+    d = data_dir(sf)
     t = {n: read_table(spark, d, n) for n in ["users", "slots", "bookings", "booking_requests"]}
     log = SplitLog(f"{d}/booking_requests.parquet", "booking_requests", "logged_at", 4)
     log_dir = log.dir
