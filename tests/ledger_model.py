@@ -127,7 +127,8 @@ def replay_timeline(requests, users, slots, bookings, order_key=("ts", "request_
                 ev["outcome"], ev["slot_id"] = "SLOT_ALREADY_BOOKED", s["id"]
             else:
                 key = r["booking_id"].lower() if r["booking_id"] is not None else ("no-id", r["request_id"])
-                link = ("https://meet.example.com/" + r["booking_id"]) if r.get("create_conference_link") else None
+                link = (("https://meet.example.com/" + r["booking_id"])
+                        if r.get("create_conference_link") and r["booking_id"] is not None else None)
                 book[key] = {"id": r["booking_id"], "slot_id": s["id"], "user_id": r["actor_id"], "status": "active",
                              "conference_link": link, "created_at": r["ts"]}
                 holder.setdefault(s["id"], set()).add(key)

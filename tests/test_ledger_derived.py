@@ -10,27 +10,30 @@ from slotwright.operators import ledger
 from slotwright.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def case(spark):
-    d = data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def case(spark, request):
+    d = data_dir(request.param)
     t = {n: read_table(spark, d, n) for n in ["users", "slots", "bookings", "booking_requests"]}
     rows = {n: [r.asDict() for r in df.collect()] for n, df in t.items()}
     rp = ledger.replay(ledger.booking_log_requests(t["booking_requests"]), t["users"], t["slots"], t["bookings"])
     timeline, final = replay_timeline(rows["booking_requests"], rows["users"], rows["slots"], rows["bookings"])
-    return t, rows, rp, timeline, final
+    return request.param, t, rows, rp, timeline, final
 
 
 def test_merged_snapshot(case):
-    t, rows, rp, timeline, final = case
-    got = {r.id: (r.slot_id, r.user_id, r.status, r.conference_link, r.created_at)
-           for r in ledger.merged_bookings(rp, t["bookings"]).collect()}
+    _, t, rows, rp, timeline, final = case
+    merged = ledger.merged_bookings(rp, t["bookings"]).collect()
+    got = {r.id: (r.slot_id, r.user_id, r.status, r.conference_link, r.created_at) for r in merged if r.id}
     want = {k: (b["slot_id"], b["user_id"], b["status"], b["conference_link"], b["created_at"])
             for k, b in final.items()}
     assert got == want
+    # A create that carried no booking id still makes a booking row.
+    made_without_id = sum(1 for ev in timeline if ev["outcome"] == "CREATED" and ev["booking_id"] is None)
+    assert sum(1 for r in merged if r.id is None) == made_without_id
 
 
 def test_rebooked_slots(case):
-    _, _, rp, timeline, _ = case
+    _, _, _, rp, timeline, _ = case
     last_cancel = {}
     want = {}
     for ev in timeline:
@@ -45,7 +48,7 @@ def test_rebooked_slots(case):
 
 
 def test_slot_contention(case):
-    t, _, rp, timeline, _ = case
+    _, t, _, rp, timeline, _ = case
     per = collections.defaultdict(lambda: {"a": 0, "actors": set(), "CREATED": 0, "SLOT_ALREADY_BOOKED": 0,
                                            "PAST_SLOT": 0})
     for ev in timeline:
@@ -62,7 +65,7 @@ def test_slot_contention(case):
 
 
 def test_outcome_summary(case):
-    _, _, rp, timeline, _ = case
+    _, _, _, rp, timeline, _ = case
     want = collections.Counter((ev["op"], ev["outcome"]) for ev in timeline)
     got = {(r.op, r.outcome): r.requests for r in ledger.outcome_summary(rp).collect()}
     assert got == dict(want)
@@ -70,13 +73,13 @@ def test_outcome_summary(case):
 
 def test_late_row_impact(spark, case):
     from slotwright.plans import jobs
-    t, rows, _, timeline, _ = case
+    sf, t, rows, _, timeline, _ = case
     arrival, _ = replay_timeline(rows["booking_requests"], rows["users"], rows["slots"], rows["bookings"],
                                  order_key=("logged_at", "request_id"))
     by_ts = {e["request_id"]: e["outcome"] for e in timeline}
     by_arr = {e["request_id"]: e["outcome"] for e in arrival}
     want = {k for k in by_ts if by_ts[k] != by_arr[k]}
     got = {r.request_id: (r.replay_outcome, r.arrival_outcome)
-           for r in jobs.late_row_impact(spark, data_dir("sf0.01")).collect()}
+           for r in jobs.late_row_impact(spark, data_dir(sf)).collect()}
     assert set(got) == want
     assert all(got[k] == (by_ts[k], by_arr[k]) for k in want)
