@@ -22,13 +22,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwright.llm.shingles import distinct
+
 K1, B = 1.2, 0.75
 PASSAGE_WORDS = 128
 STEP_WORDS = 64
 LEAST_SCORE = 0.6  # of the item's own score
 LEAST_OVERLAP = 0.5  # of the word runs of the question, and of the answer
 RUN_WORDS = 5
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 4
 INDEX_ITEMS = 4096  # items of one index; a larger benchmark is searched in several rounds
 
 _WORD = re.compile(r"\w+")
@@ -93,7 +95,7 @@ def search(ws: list[str], index: Index) -> dict[int, float]:
     # a word lies in the passage that starts in its step and in the one before
     step = at // STEP_WORDS
     size = len(index.vocabulary)
-    pairs = np.unique(np.concatenate([step * size + ids[at], np.maximum(step - 1, 0) * size + ids[at]]))
+    pairs = distinct(np.concatenate([step * size + ids[at], np.maximum(step - 1, 0) * size + ids[at]]))
     passage, word = pairs // size, pairs % size
     first = np.flatnonzero(np.diff(passage, prepend=-1))
     bound = np.add.reduceat(index.highest[word], first, axis=0)

@@ -44,8 +44,13 @@ def prefix_length(threshold: float, trees: int = TREES, target: float = TARGET_R
 
 def tree_prefixes(shingles: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
     """One 64-bit value per tree, equal for texts whose first `length` minima agree."""
-    seeds = mix(np.arange(1, trees * length + 1, dtype=np.uint64))
-    low = np.array([(shingles * (s | np.uint64(1)) ^ s).min() for s in seeds]).reshape(trees, length)
+    # each odd factor orders the 32-bit values anew
+    factors = mix(np.arange(1, trees * length + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    low = np.full(trees * length, np.iinfo(np.uint32).max, np.uint32)
+    for part in range(0, len(values), 2048):
+        np.minimum(low, (values[part:part + 2048] * factors).min(axis=1), out=low)
+    low = low.astype(np.uint64).reshape(trees, length)
     out = np.arange(trees, dtype=np.uint64)
     for column in low.T:
         out = mix(out ^ column)
@@ -65,8 +70,8 @@ def _sketch(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
                             "prefixes": [tree_prefixes(s, length) if len(s) else None for s in sets]})
 
 
-def _overlaps(sets: list[np.ndarray], split: int) -> np.ndarray:
-    """Sizes of the intersections of sets[:split] with sets[split:], by products of incidence slices."""
+def _overlaps(sets: list[np.ndarray], end: int, start: int) -> np.ndarray:
+    """Sizes of the intersections of sets[:end] with sets[start:], by products of incidence slices."""
     shingles, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     shared = np.bincount(column) > 1
@@ -74,66 +79,75 @@ def _overlaps(sets: list[np.ndarray], split: int) -> np.ndarray:
     column, row = (np.cumsum(shared) - 1)[column[keep]], row[keep]
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
-    out = np.zeros((split, len(sets) - split), np.float32)
-    width = 4096
+    out = np.zeros((end, len(sets) - start), np.float32)
+    width = max(64, min(4096, (1 << 22) // len(sets)))
     for low in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, [low, low + width])
         m = np.zeros((len(sets), width), np.float32)
         m[row[a:b], column[a:b] - low] = 1
-        out += m[:split] @ m[split:].T
+        out += m[:end] @ m[start:].T
     return out
 
 
-def _verify(f: pd.DataFrame, threshold: float, length: int) -> pd.DataFrame:
-    """Exact links between the two blocks of one node: per text, linked documents and a linked neighbour."""
-    f = f.drop_duplicates(["set_key", "side"])
-    sets = {}
-    for key, text in zip(f.set_key, f.text):
-        if key not in sets and set_key(s := shingle_hashes(text)) == key:
-            sets[key] = s
-    f = f[f.set_key.isin(sets.keys())].sort_values(["side", "set_key"], ignore_index=True)
-    same = f.i.iloc[0] == f.j.iloc[0] if len(f) else True
-    left = f[f.side == 0]
-    right = left if same else f[f.side == 1]
-    if not len(left) or not len(right):
-        return pd.DataFrame({"set_key": [], "links": [], "neighbour": []})
-    a, b = ([sets[k] for k in side.set_key] for side in (left, right))
-    common = _overlaps(a + b, len(a))
-    sizes_a, sizes_b = np.array([len(s) for s in a]), np.array([len(s) for s in b])
-    linked = common >= threshold * (sizes_a[:, None] + sizes_b[None, :] - common) - 1e-6
-    if same:
+def _links(left: list[tuple], right: list[tuple] | None, tree: int, threshold: float, length: int) -> pd.DataFrame:
+    """Exact links within one block of a node, or between two: per text, linked documents and a linked neighbour.
+
+    Texts are (set_key, copies, shingles).
+    """
+    both = left if right is None else left + right
+    keys, copies, sets = zip(*both)
+    sizes, n = np.array([len(s) for s in sets]), len(left)
+    split = 0 if right is None else n
+    common = _overlaps(list(sets), n, split)
+    linked = common >= threshold * (sizes[:n, None] + sizes[None, split:] - common) - 1e-6
+    if right is None:
         np.fill_diagonal(linked, False)
-    rows, cols = np.nonzero(linked)
+    a, b = np.nonzero(linked)
+    b = b + split
     # a pair can meet below one node in several trees: only the first of those counts it
-    tree = f.tree.iloc[0]
-    if tree and len(rows):
-        pa, pb = (np.array([tree_prefixes(s, length)[:tree] for s in x]) for x in (a, b))
-        first = np.ones(len(rows), bool)
-        for t in range(tree):
-            first &= pa[rows, t] != pb[cols, t]
-        rows, cols = rows[first], cols[first]
-    ka, kb = left.set_key.to_numpy(), right.set_key.to_numpy()
-    links_a = np.bincount(rows, right.copies.to_numpy()[cols], len(a))
-    out = [pd.DataFrame({"set_key": ka, "links": links_a})]
-    if not same:
-        out.append(pd.DataFrame({"set_key": kb, "links": np.bincount(cols, left.copies.to_numpy()[rows], len(b))}))
-    found = pd.concat(out, ignore_index=True)
-    found["neighbour"] = _roots(len(a), len(b), rows, cols, same, np.concatenate([ka, kb]))[:len(found)]
-    return found[found.links > 0].astype({"links": "int64"})
-
-
-def _roots(n: int, m: int, rows: np.ndarray, cols: np.ndarray, same: bool, keys: np.ndarray) -> np.ndarray:
-    """For every text, the key of the first text in its component of this task's links."""
-    label = np.arange(n + m)
-    a, b = rows, cols if same else cols + n
-    while True:
+    if tree and len(a):
+        prefixes = np.array([tree_prefixes(s, length)[:tree] for s in sets]).T
+        first = np.ones(len(a), bool)
+        for p in prefixes:
+            first &= p[a] != p[b]
+        a, b = a[first], b[first]
+    copies = np.array(copies)
+    links = np.bincount(a, copies[b], len(both))
+    if right is not None:
+        links += np.bincount(b, copies[a], len(both))
+    label = np.arange(len(both))
+    while len(a):
         before = label.copy()
         low = np.minimum(label[a], label[b])
         np.minimum.at(label, a, low)
         np.minimum.at(label, b, low)
         label = label[label]
         if (label == before).all():
-            return keys[label]
+            break
+    found = np.flatnonzero(links)
+    return pd.DataFrame({"set_key": [keys[k] for k in found], "links": links[found].astype(np.int64),
+                         "neighbour": [keys[k] for k in label[found]]})
+
+
+def _verify(frames: Iterator[pd.DataFrame], threshold: float, length: int) -> Iterator[pd.DataFrame]:
+    """Verify the nodes of a partition sorted by node and block pair, one after the other."""
+    node, sides = None, ({}, {})
+
+    def close() -> Iterator[pd.DataFrame]:
+        left, right = (sorted((k, *v) for k, v in side.items()) for side in sides)
+        one_block = node and node[2] == node[3]
+        if len(left) > 1 and one_block or left and right:
+            yield _links(left, None if one_block else right, node[0], threshold, length)
+
+    for f in frames:
+        for *key, set_id, copies, side, text in zip(f.tree, f.prefix, f.i, f.j, f.set_key, f.copies, f.side, f.text):
+            if key != node:
+                yield from close()
+                node, sides = key, ({}, {})
+            # an id that several rows share brings their texts along: only the one of this set counts
+            if set_id not in sides[side] and set_key(s := shingle_hashes(text)) == set_id:
+                sides[side][set_id] = (copies, s)
+    yield from close()
 
 
 def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,7 +178,8 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                .select("tree", "prefix", "set_key", "first_id", "copies", F.least("own", "other").alias("i"),
                        F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")))
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string"))
-    found = materialize(members.join(texts, "first_id").groupBy("tree", "prefix", "i", "j").applyInPandas(
+    pair = ["tree", "prefix", "i", "j"]
+    found = materialize(members.join(texts, "first_id").repartition(*pair).sortWithinPartitions(*pair).mapInPandas(
         partial(_verify, threshold=threshold, length=length), "set_key binary, links long, neighbour binary"))
     groups = connected_components(found.select(F.col("set_key").alias("a"), F.col("neighbour").alias("b")))
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
 SAMPLE_PER_LANGUAGE = 4000  # labelled documents, about, that a language is learned from
-MIXTURE_STEPS = 12
+MIXTURE_STEPS = 20  # at most
+LEAST_SHARE = 0.05
 UNKNOWN = "und"
 
 
@@ -64,7 +65,9 @@ def _mixture(p: np.ndarray) -> tuple[np.ndarray, float]:
     share = np.full(len(p), 1 / len(p), np.float32)
     if len(p) > 1:
         for _ in range(MIXTURE_STEPS):
-            share = share * (p @ (1 / (share @ p))) / p.shape[1]
+            before, share = share, share * (p @ (1 / (share @ p))) / p.shape[1]
+            if abs(share - before).max() < 0.002:
+                break
     return share, float(np.log(share @ p).sum())
 
 
@@ -72,13 +75,15 @@ def language_shares(text: str | None, table: np.ndarray) -> dict[int, float]:
     """The share of each language (a row of `table`) found in a text; none without a letter."""
     if not text or not len(table) or not any(c.isalpha() for c in text):
         return {}
-    p = table[:, windows(text)]
+    p = np.take(table, windows(text), axis=1)
     rows = np.arange(len(table))
     # neighbouring windows share bytes, so three of them count as one observation
     cost = 0.5 * np.log(max(2, p.shape[1] / 3))
     share, fit = _mixture(p)
     while len(rows) > 1:
-        keep = np.arange(len(rows)) != share.argmin()
+        keep = share >= LEAST_SHARE  # the negligible ones go together, then one at a time
+        if keep.all():
+            keep = share > share.min() if share.min() < share.max() else rows > rows[0]
         fewer, fit_of_fewer = _mixture(p[keep])
         if (fit - fit_of_fewer) / 3 > cost:
             break

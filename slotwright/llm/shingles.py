@@ -33,6 +33,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values of an array (much faster than numpy's own on short arrays)."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_hashes(text: str | None, words: int = WORDS_PER_SHINGLE) -> np.ndarray:
     """The sorted distinct hashes of a text's word shingles."""
     flat = " ".join((text or "").lower().split()).encode("utf-8", "surrogatepass")
@@ -47,4 +53,4 @@ def shingle_hashes(text: str | None, words: int = WORDS_PER_SHINGLE) -> np.ndarr
     # a prefix sum of byte * base**position gives any span's polynomial hash
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers_of(_BASE, len(data)), out=sums[1:])
-    return np.unique(mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts]))
+    return distinct(mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts]))
