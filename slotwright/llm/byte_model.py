@@ -24,6 +24,7 @@ from slotwright.runtime import materialize
 
 DEPTH = 3  # bytes of the longest context
 SLOT_BITS = 16
+ROWS_AT_ONCE = 1024  # contexts, which keeps the temporary arrays of learning small
 DOCS_PER_BLOCK = 3000
 END_OF_TEXT = 0  # as a word's hash
 
@@ -62,6 +63,12 @@ def _decisions(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([n[:, 1::2] for n in levels[1:]], axis=1))
 
 
+def _estimates(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the counts at each decision, and the estimated probability of a 1 there."""
+    zeros, ones = _decisions(symbols)
+    return _log_kt(zeros, ones), (ones + 0.5) / (zeros + ones + 1)
+
+
 def weighted_tables(context: np.ndarray, byte: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Learn from counts of (context of three bytes, byte); context's latest byte is its highest.
 
@@ -87,30 +94,28 @@ def weighted_tables(context: np.ndarray, byte: np.ndarray, count: np.ndarray) ->
     # from the leaves up: the weighted probability, and the weight of stopping at each node
     stop, estimate, below = [], [], None
     for k, counts in enumerate(levels):
-        zeros, ones = _decisions(counts)
-        kt = _log_kt(zeros, ones)
+        kt, ones = np.empty((len(counts), 255)), np.empty((len(counts), 255), np.float32)
+        for low in range(0, len(counts), ROWS_AT_ONCE):
+            part = slice(low, low + ROWS_AT_ONCE)
+            kt[part], ones[part] = _estimates(counts[part])
+        estimate.append(ones)
         if below is None:
-            weighted, own = kt, np.ones_like(kt, dtype=np.float32)
+            stop.append(np.ones_like(ones))
         else:
             children = np.zeros_like(kt)
             np.add.at(children, parents[k - 1], below)
             weighted = np.logaddexp(kt, children) - np.log(2)
-            own = np.exp(kt - np.log(2) - weighted).astype(np.float32)
-        stop.append(own)
-        estimate.append(((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
-        below = weighted
+            stop.append(np.exp(kt - np.log(2) - weighted).astype(np.float32))
+            kt = weighted
+        below = kt
     # from the root down: what each context predicts; one never seen predicts what the one above it does
-    totals = levels[-1].sum(axis=0, keepdims=True)
-    root = _mixed_down(stop, estimate, parents)
-    root = np.concatenate([root, _decisions_of(totals)])
+    mixed = np.concatenate([_mixed_down(stop, estimate, parents), estimate[-1]])
     rows = np.full(1 << SLOT_BITS, len(used), np.int32)
     rows[used] = np.arange(len(used))
-    return _bytes_from_decisions(root), rows
-
-
-def _decisions_of(totals: np.ndarray) -> np.ndarray:
-    zeros, ones = _decisions(totals)
-    return ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+    table = np.empty((len(mixed), 256), np.float32)
+    for low in range(0, len(mixed), ROWS_AT_ONCE):
+        table[low:low + ROWS_AT_ONCE] = _bytes_from_decisions(mixed[low:low + ROWS_AT_ONCE])
+    return table, rows
 
 
 def _mixed_down(stop: list[np.ndarray], estimate: list[np.ndarray], parents: list[np.ndarray]) -> np.ndarray:
@@ -233,6 +238,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     scored = materialize(blocked.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
                "bits_per_byte double, tokens long, distinct long"))
+    model.destroy()
     total = scored.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"),
                        F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
     return scored.where("tokens is null").select(
