@@ -29,9 +29,9 @@ that against a plain Python model.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from slotwright.functions.ids import is_nil_uuid, is_uuid, stable_id
@@ -242,12 +242,17 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
         F.when(F.col("pre").isNull() | F.col("pre").isin("PAST_SLOT"), F.col("slot_id")).alias("slot_id"),
         "want_link")
 
-    # Cancels against stored bookings first, then against admitted creates.
+    # Cancels against stored bookings first, then against admitted creates: of
+    # several creates that gave the same id, the latest before the cancel.
     made = admitted.filter(F.col("booking_key").isNotNull()).select(
         "booking_key", F.col("new_booking_id").alias("made_id"), F.col("slot_id").alias("made_slot"),
         F.col("actor_id").alias("made_owner"), F.col("pos").alias("made_pos"),
-        F.col("release").alias("made_release"))
-    kk = k.join(stored, "booking_key", "left").join(made, "booking_key", "left")
+        F.col("release").alias("made_release"),
+        F.lead("pos").over(Window.partitionBy("booking_key").orderBy("pos")).alias("next_pos"))
+    made = made.withColumnRenamed("booking_key", "made_key")
+    latest = (F.col("booking_key") == F.col("made_key")) & (F.col("pos") > F.col("made_pos")) & (
+        F.col("next_pos").isNull() | (F.col("pos") < F.col("next_pos")))
+    kk = k.join(stored, "booking_key", "left").join(made, latest, "left")
     is_stored = F.col("stored_id").isNotNull()
     is_made = ~is_stored & F.col("made_id").isNotNull() & (F.col("pos") > F.col("made_pos"))
     cancel_outcome = F.coalesce(
@@ -292,13 +297,20 @@ def admitted_bookings(rp: Replay) -> DataFrame:
 
 
 def merged_bookings(rp: Replay, bookings: DataFrame) -> DataFrame:
-    """Stored bookings with released ones cancelled, plus every admitted create."""
+    """Stored bookings with released ones cancelled, plus every admitted create.
+
+    An id stands once: an admitted create that reuses one replaces the booking
+    that had it.  Bookings without an id are all kept.
+    """
     rel = rp.stored_released.select(F.col("stored_id").alias("id"), F.lit(True).alias("_rel"))
     old = bookings.join(rel, "id", "left").select(
         "id", "slot_id", "user_id",
         F.when(F.col("_rel"), F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
         "conference_link", "created_at")
-    return old.unionByName(admitted_bookings(rp))
+    same_id = Window.partitionBy(F.coalesce("new_booking_id", F.col("request_id").cast("string")))
+    last = rp.admitted.withColumn("_last", F.max("pos").over(same_id)).filter("pos = _last")
+    new = admitted_bookings(replace(rp, admitted=last))
+    return old.join(new.select("id"), "id", "left_anti").unionByName(new)
 
 
 def outcome_summary(rp: Replay) -> DataFrame:

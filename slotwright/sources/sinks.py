@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from slotwright.sources.tables import table_path
+
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write `df` as Parquet to a new path, optionally partitioned."""
@@ -22,6 +24,11 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return path
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, str]:
+    """Write table snapshots to a new place, each as `<folder>/<name>.parquet`, and return their paths."""
+    return {name: write_snapshot(df, table_path(folder, name)) for name, df in tables.items()}
+
+
 def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write rows as JSON lines (one object per row) to a new path."""
     w = df.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -132,3 +132,30 @@ def test_api_booking_replay_matches_sequential_model(spark, sf):
                        creates_can_be_cancelled=False)
     got = {r.request_id: r.outcome for r in rp.outcomes.collect()}
     assert got == want
+
+
+def test_a_reused_booking_id_gives_one_outcome_and_one_row(spark):
+    # Made-up users, slots and requests for the test.
+    import datetime as dt
+    day = dt.datetime(2025, 4, 2)
+    u = spark.createDataFrame([("u-1", "one@x", "user", None, day)],
+                              "id string, email string, role string, password_hash string, created_at timestamp")
+    ids = [f"{k}2222222-2222-2222-2222-222222222222" for k in range(3)]
+    s = spark.createDataFrame([(i, "r", day + dt.timedelta(hours=9 + k), day + dt.timedelta(hours=10 + k), day)
+                               for k, i in enumerate(ids)],
+                              "id string, room_id string, start_time timestamp, end_time timestamp, created_at timestamp")
+    reused, stored = "f0000000-0000-0000-0000-00000000000f", "e0000000-0000-0000-0000-00000000000e"
+    b = spark.createDataFrame([(stored, ids[2], "u-1", "cancelled", None, day)],
+                              "id string, slot_id string, user_id string, status string, "
+                              "conference_link string, created_at timestamp")
+    log = spark.createDataFrame(
+        [(n, day + dt.timedelta(minutes=n), day, "u-1", op, slot, booking, None) for n, op, slot, booking in [
+            (1, "create", ids[0], reused), (2, "create", ids[1], reused), (3, "cancel", None, reused),
+            (4, "create", ids[2], stored)]],
+        "request_id bigint, ts timestamp, logged_at timestamp, actor_id string, op string, slot_id string, "
+        "booking_id string, create_conference_link boolean")
+    rp = ledger.replay(ledger.booking_log_requests(log), u, s, b)
+    assert sorted((r.request_id, r.outcome) for r in rp.outcomes.collect()) == [
+        (1, "CREATED"), (2, "CREATED"), (3, "CANCELLED"), (4, "CREATED")]
+    assert sorted((r.id, r.slot_id, r.status) for r in ledger.merged_bookings(rp, b).collect()) == [
+        (stored, ids[2], "active"), (reused, ids[1], "cancelled")]

@@ -29,9 +29,13 @@ def users(spark):
 
 
 @pytest.mark.parametrize("text,minutes", [
-    ("09:00", 540), ("00:00", 0), ("23:59", 1439), ("12:30", 750), ("9:00", 540), ("8:5", 485), ("+9:00", 540),
-    ("24:00", None), ("23:60", None), ("-1:00", None), ("abc", None), ("09:xx", None), ("", None), ("09", None),
-    ("009:00", None), ("9am", None), (" 9:00", None), ("9:00\n", None), ("9::00", None),
+    # two digits or one, with an optional plus sign
+    ("07:45", 465), ("7:45", 465), ("7:5", 425), ("+7:05", 425), ("0:0", 0), ("21:07", 1267), ("23:58", 1438),
+    # outside the clock
+    ("25:10", None), ("17:61", None), ("-3:20", None),
+    # not two numbers around one colon, or over five characters
+    ("+07:05", None), ("noon", None), ("7h45", None), ("7:4x", None), ("7", None), (":", None), ("007:45", None), ("7:045", 465),
+    ("7:45:00", None), ("7:45 ", None), ("\t7:45", None), ("7pm", None),
 ])
 def test_time_strings(spark, text, minutes):
     got = spark.createDataFrame([(text,)], "s string").select(time_of_day_minutes("s").alias("m")).first().m
@@ -45,15 +49,16 @@ def _schedule(spark, days, start, end):
 
 
 @pytest.mark.parametrize("days,start,end,date,n", [
-    ([1, 2, 3, 4, 5], "09:00", "10:00", "2026-03-23", 2),
-    ([1, 2, 3, 4, 5], "09:00", "10:00", "2026-03-22", 0),
-    ([7], "10:00", "11:00", "2026-03-22", 2),
-    ([1], "09:00", "09:20", "2026-03-23", 0),
-    ([1], "08:00", "18:00", "2026-03-23", 20),
-    ([1, 1], "00:00", "23:59", "2026-03-23", 47),
-    ([1, None], "08:00", "18:00", "2026-03-23", 0),
-    ([], "08:00", "18:00", "2026-03-23", 0),
-    ([1], "18:00", "09:00", "2026-03-23", 0),
+    # 2025-05-14 is a Wednesday, 2025-05-17 a Saturday
+    ([3, 6], "13:10", "15:45", "2025-05-14", 5),
+    ([3, 6], "13:10", "15:45", "2025-05-17", 5),
+    ([2, 4], "13:10", "15:45", "2025-05-14", 0),
+    ([6, 6, 6], "6:30", "7:00", "2025-05-17", 1),
+    ([3], "6:30", "6:59", "2025-05-14", 0),
+    ([3], "16:00", "16:00", "2025-05-14", 0),
+    ([3], "16:00", "11:30", "2025-05-14", 0),
+    ([None, 2], "6:30", "7:00", "2025-05-14", 0),
+    ([], "6:30", "7:00", "2025-05-14", 0),
 ])
 def test_slot_expansion_counts(spark, days, start, end, date, n):
     assert slots.expand_slots(_schedule(spark, days, start, end), date, date).count() == n
@@ -128,9 +133,9 @@ def test_validate_users_rules(spark):
     bodies = {
         1: '{"email":"","password":"secret1","role":"user"}',
         2: '{"email":"a@b","password":"","role":"user"}',
-        3: '{"email":"notanemail","password":"secret1","role":"user"}',
+        3: '{"email":"reception desk","password":"secret1","role":"user"}',
         4: '{"email":"a@b","password":"abc","role":"user"}',
-        5: '{"email":"a@b","password":"secret1","role":"superuser"}',
+        5: '{"email":"a@b","password":"secret1","role":"janitor"}',
         6: '{"email":"a@b@c","password":"secret1","role":"user"}',
         7: '{"email":" a@b","password":"secret1","role":"admin"}',
         8: '{"email":"a@b","password":"secret1","role":"Admin"}',

@@ -99,3 +99,28 @@ def test_body_ok_agrees_with_the_decoders(spark):
                 requests.decode_schedule_requests, requests.decode_booking_bodies):
         decoded.update({r.request_id: r.decoded for r in job(api).collect()})
     assert {k: v for k, v in labelled.items() if v is not None} == decoded
+
+
+def test_ledger_stream_stops_when_its_commit_log_is_damaged(spark):
+    d = data_dir("sf0.001")
+    t = {n: read_table(spark, d, n) for n in ["users", "slots", "bookings"]}
+    log = SplitLog(f"{d}/booking_requests.parquet", "booking_requests", "logged_at", 2)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+
+    def run():
+        stream_ledger.start_ledger_stream(spark, log.dir, t["users"], t["slots"], t["bookings"], base).awaitTermination()
+
+    log.write(0)
+    run()
+    assert len(stream_ledger.LedgerState(spark, stream_ledger.LedgerPaths(base), t["bookings"]).commits()) == 1
+    for folder, _, names in os.walk(f"{base}/commits"):
+        for name in names:
+            if name.endswith(".parquet"):
+                # deliberately corrupted for the test
+                with open(os.path.join(folder, name), "wb") as f:
+                    f.write(b"not a parquet file")
+                if os.path.exists(crc := os.path.join(folder, f".{name}.crc")):
+                    os.remove(crc)
+    log.write(1)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        run()
