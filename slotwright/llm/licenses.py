@@ -97,7 +97,7 @@ RULES = [
 # A sentence ends at its mark before white space, or at a blank line; a line break alone may be a wrapped sentence.
 _END = re.compile(r"(?<=[.!?:;])\s+|,\s*\n|\n\s*\n")
 _MARKS = re.compile(r"[^\w.]+|\.(?!\w)")
-_COPYRIGHT = re.compile(r"(?:copyright|\(c\)|©)", re.IGNORECASE)
+_COPYRIGHT = re.compile(r"^\W*(?:copyright\s+(?:\(c\)|©|\d{4})|\(c\)\s|©).*$", re.IGNORECASE | re.MULTILINE)
 
 
 def normalize(sentence: str) -> str:
@@ -118,10 +118,10 @@ def sentence_ids(text: str) -> list[str | None]:
     A line is also tried by itself, as notices often stand on a line between other text.
     """
     out: list[str | None] = []
-    for sentence in _END.split(text):
+    for sentence in _END.split(_COPYRIGHT.sub("", text)):
         name = _KNOWN.get(normalize(sentence))
         for part in [sentence] if name or "\n" not in sentence else sentence.split("\n"):
-            if not _COPYRIGHT.match(part.strip()) and (words := normalize(part)):
+            if words := normalize(part):
                 out.append(name or _KNOWN.get(words))
     return out
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwright.llm.tokens import at_spaces, piece_ids
+from slotwright.llm.tokens import encoder
 from slotwright.runtime import materialize
 
 CAPACITY = 2048
@@ -98,12 +98,12 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> pd.Da
 
 
 def _cut(frames: Iterator[pd.DataFrame], path: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
-    encoder, end = piece_ids(path, at_spaces), end_id.to_bytes(4, "little")
+    encode, end = encoder(path, spaces=False).encode, end_id.to_bytes(4, "little")
     seen = np.zeros(capacity + 1, np.int64)
     for f in frames:
         out = []
         for doc_id, text in zip(f.doc_id, f.text):
-            ids = encoder.encode(text) + end
+            ids = encode(text) + end
             for k, low in enumerate(range(0, len(ids), 4 * capacity)):
                 part = ids[low:low + 4 * capacity]
                 length = len(part) // 4

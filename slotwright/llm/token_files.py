@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwright.llm.tokens import before_spaces, piece_ids
+from slotwright.llm.tokens import encoder
 from slotwright.runtime import checkpoint_dir
 
 END_ID = 2
@@ -35,12 +35,12 @@ LAYOUT = {
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end, part, start = piece_ids(path, before_spaces), end_id.to_bytes(4, "little"), None, 0
+    encode, end, part, start = encoder(path, spaces=True).encode, end_id.to_bytes(4, "little"), None, 0
     for whole in batches:
         for low in range(0, whole.num_rows, 500):
             batch = whole.slice(low, 500)
             part = TaskContext.get().partitionId() if part is None else part
-            ids = [encoder.encode(t) + end for t in batch["text"].to_pylist()]
+            ids = [encode(t) + end for t in batch["text"].to_pylist()]
             ends = np.cumsum([0] + [len(b) // 4 for b in ids])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.full(len(ids), part, np.int32)), pa.array(start + ends[:-1]),
