@@ -196,7 +196,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     Returns page_id, payload_bytes and payload_digest (of the full payload, also
     for revisits), record_type and refers_to.
     """
-    return archives.repartition(F.col("file")).mapInPandas(
+    # a set number of partitions: the names are so short that Spark would read all archives in one task
+    return archives.repartition(archives.count() or 1, "file").mapInPandas(
         partial(_read, folder=folder),
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
