@@ -19,6 +19,7 @@ from slotwright.functions.ids import is_uuid, stable_id
 from slotwright.functions.times import ts_lit, utc_date
 from slotwright.operators.requests import validate_rooms, validate_schedules, validate_users, with_roles
 from slotwright.operators.slots import slot_id, slots_for_dates
+from slotwright.runtime import materialize
 
 DEFAULT_USERS = [
     ("00000000-0000-0000-0000-000000000001", "admin@example.com", "admin"),
@@ -92,7 +93,7 @@ def create_schedules(api: DataFrame, users: DataFrame, rooms: DataFrame, schedul
             .when(F.col("problem").isNotNull(), F.lit("INVALID_REQUEST"))
             .when(F.col("stored_room").isNull(), F.lit("ROOM_NOT_FOUND"))
             .when(F.col("_has"), F.lit("SCHEDULE_EXISTS")))
-    v = v.withColumn("pre", pre)
+    v = materialize(v.withColumn("pre", pre))  # so that each body is decoded once
     winners = _first_per_key(v.filter(F.col("pre").isNull()), "stored_room").select(
         F.col("_winner").alias("request_id"), F.lit(True).alias("_won"))
     v = v.join(winners, "request_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwright.functions.times import MICROS_PER_MINUTE, ts_lit, utc_date
+from slotwright.runtime import materialize
 
 
 def active_slot_ids(bookings: DataFrame) -> DataFrame:
@@ -158,7 +159,8 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     is listed once.
     """
     from slotwright.operators.slots import usable_schedules
-    v = _checked_list_requests(api, users, rooms)
+    # Read four times below: the log is scanned and checked once.
+    v = materialize(_checked_list_requests(api, users, rooms))
     ok = v.filter(F.col("outcome") == "OK").drop("outcome")
     usable = usable_schedules(schedules).select("room_id").distinct().withColumn("_usable", F.lit(True))
     wanted = ok.select("room_id", "slot_date").distinct()
@@ -171,15 +173,14 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     new_lists = new.groupBy("room_id", "slot_date").agg(
         F.first("first_ts").alias("_fts"), F.first("first_request_id").alias("_frid"),
         F.collect_list("start_time").alias("_new"))
-    a = (ok.join(usable, "room_id", "left").join(stored_lists, ["room_id", "slot_date"], "left")
+    a = (v.join(usable, "room_id", "left").join(stored_lists, ["room_id", "slot_date"], "left")
            .join(new_lists, ["room_id", "slot_date"], "left"))
     seen_new = F.struct(F.col("_fts"), F.col("_frid")) <= F.struct(F.col("ts"), F.col("request_id"))
     no_times = F.array().cast("array<timestamp>")
     starts = F.when(F.col("_usable").isNull(), no_times).otherwise(F.sort_array(F.concat(
         F.coalesce("_stored", no_times),
         F.when(F.col("_new").isNotNull() & seen_new, F.col("_new")).otherwise(no_times))))
-    answers = v.join(a.select("request_id", starts.alias("free_starts")), "request_id", "left").select(
-        "request_id", "outcome", "free_starts")
+    answers = a.select("request_id", "outcome", F.when(F.col("outcome") == "OK", starts).alias("free_starts"))
     return answers, new.drop("first_ts")
 
 

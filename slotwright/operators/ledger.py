@@ -142,7 +142,8 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
     """
     spark = requests.sparkSession
     roles = users.select(F.col("id").alias("actor_id"), "role")
-    r = requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos())
+    # Creates and cancels branch off here several times: the log is read and de-duplicated once.
+    r = materialize(requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos()))
     auth = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
              .when(F.col("role") != F.lit("user"), F.lit("FORBIDDEN")))
 
@@ -250,6 +251,8 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
         F.col("release").alias("made_release"),
         F.lead("pos").over(Window.partitionBy("booking_key").orderBy("pos")).alias("next_pos"))
     made = made.withColumnRenamed("booking_key", "made_key")
+    if not has_creates:
+        made = spark.createDataFrame([], made.schema)
     latest = (F.col("booking_key") == F.col("made_key")) & (F.col("pos") > F.col("made_pos")) & (
         F.col("next_pos").isNull() | (F.col("pos") < F.col("next_pos")))
     kk = k.join(stored, "booking_key", "left").join(made, latest, "left")
@@ -275,7 +278,10 @@ def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: Da
                F.when(is_stored, F.col("stored_slot")).when(is_made, F.col("made_slot"))).alias("slot_id"),
         F.lit(None).cast("boolean").alias("want_link"))
 
-    outcomes = create_out.unionByName(cancel_out)
+    if has_creates and has_cancels:
+        outcomes = create_out.unionByName(cancel_out)
+    else:
+        outcomes = create_out if has_creates else cancel_out
     stored_released = stored.filter(F.col("release").isNotNull() & (F.col("stored_status") != "cancelled")).select(
         "stored_id", "release")
     return Replay(outcomes=outcomes, admitted=admitted, stored_released=stored_released)

@@ -78,8 +78,8 @@ def booking_positions(bookings: DataFrame) -> DataFrame:
 def answer_page_requests(api: DataFrame, users: DataFrame, bookings: DataFrame) -> DataFrame:
     """Answer each list-bookings request with its page of booking ids.
 
-    A page holds at most 100 rows, so each request is expanded into at most
-    100 wanted positions and equi-joined with the numbered bookings.
+    Each distinct page is built once, from the at most 100 positions it holds,
+    and then joined to its requests, however many ask for it.
     """
     v = with_roles(validate_page_requests(api), users)
     outcome = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
@@ -88,18 +88,20 @@ def answer_page_requests(api: DataFrame, users: DataFrame, bookings: DataFrame)
                 .otherwise(F.lit("OK")))
     v = v.withColumn("outcome", outcome)
     total = bookings.agg(F.count(F.lit(1)).alias("total"))
-    ok = v.filter(F.col("outcome") == "OK").crossJoin(total)
+    asked = v.filter(F.col("outcome") == "OK").select("page", "page_size").distinct().crossJoin(total)
     first = (F.col("page").cast("bigint") - 1) * F.col("page_size")
     last = F.least(first + F.col("page_size"), F.col("total"))
-    wanted = ok.select("request_id", "total", F.explode_outer(
+    wanted = asked.select("page", "page_size", "total", F.explode_outer(
         F.when(last > first, F.sequence(first + 1, last)).otherwise(F.array().cast("array<bigint>"))
     ).alias("position"))
     hits = wanted.join(booking_positions(bookings), "position", "left")
-    pages = hits.groupBy("request_id", "total").agg(
+    pages = hits.groupBy("page", "page_size", "total").agg(
         F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("position", "id")))).alias("_p"))
-    pages = pages.select("request_id", F.transform("_p", lambda e: e["id"]).alias("booking_ids"), "total")
-    return v.join(pages, "request_id", "left").select(
-        "request_id", "outcome", "booking_ids", F.col("total").cast("bigint").alias("total"))
+    pages = pages.select("page", "page_size", F.transform("_p", lambda e: e["id"]).alias("booking_ids"), "total")
+    ok = F.col("outcome") == "OK"
+    return v.join(pages, ["page", "page_size"], "left").select(
+        "request_id", "outcome", F.when(ok, F.col("booking_ids")).alias("booking_ids"),
+        F.when(ok, F.col("total")).cast("bigint").alias("total"))
 
 
 def _booked_slots(bookings: DataFrame, slots: DataFrame) -> DataFrame:
@@ -117,7 +119,11 @@ def upcoming_bookings(bookings: DataFrame, slots: DataFrame, as_of) -> DataFrame
 
 
 def answer_my_bookings(api: DataFrame, users: DataFrame, bookings: DataFrame, slots: DataFrame) -> DataFrame:
-    """Answer each my-bookings request with the actor's upcoming booking ids."""
+    """Answer each my-bookings request with the actor's upcoming booking ids.
+
+    Each asking user's bookings are listed once, from their first request on,
+    and every request takes the part of the list that was still ahead of it.
+    """
     q = with_roles(calls(api, "my_bookings").select("request_id", "ts", "actor_id"), users)
     outcome = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
                 .when(F.col("role") != "user", F.lit("FORBIDDEN"))
@@ -125,15 +131,13 @@ def answer_my_bookings(api: DataFrame, users: DataFrame, bookings: DataFrame, sl
     q = q.withColumn("outcome", outcome)
     mine = _booked_slots(bookings.select("id", "user_id", "slot_id"), slots).select(
         F.col("user_id").alias("actor_id"), "id", "start_time")
-    ok = q.filter(F.col("outcome") == "OK").select("request_id", "ts", "actor_id")
-    hits = ok.join(mine, "actor_id").filter(F.col("start_time") >= F.col("ts"))
-    lists = hits.groupBy("request_id").agg(
+    askers = q.filter(F.col("outcome") == "OK").groupBy("actor_id").agg(F.min("ts").alias("_since"))
+    lists = mine.join(askers, "actor_id").filter(F.col("start_time") >= F.col("_since")).groupBy("actor_id").agg(
         F.sort_array(F.collect_list(F.struct("start_time", "id"))).alias("_l"))
-    lists = lists.select("request_id", F.transform("_l", lambda e: e["id"]).alias("_ids"))
-    out = q.join(lists, "request_id", "left")
-    return out.select("request_id", "outcome",
-                      F.when(F.col("outcome") == "OK", F.coalesce("_ids", F.array().cast("array<string>")))
-                      .alias("booking_ids"))
+    ahead = F.transform(F.filter("_l", lambda e: e["start_time"] >= F.col("ts")), lambda e: e["id"])
+    return q.join(lists, "actor_id", "left").select(
+        "request_id", "outcome",
+        F.when(F.col("outcome") == "OK", F.coalesce(ahead, F.array().cast("array<string>"))).alias("booking_ids"))
 
 
 # Check SQL (DuckDB) for the jobs above with their default parameters.

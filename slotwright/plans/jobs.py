@@ -211,14 +211,13 @@ def late_row_impact(spark, sf_dir):
     """Requests whose outcome differs between request-time and arrival order, with their lag."""
     from pyspark.sql import functions as F
     by_ts = ledger.replay_outcomes(_replay(spark, sf_dir, "ts")).withColumnRenamed("outcome", "replay_outcome")
-    by_arrival = ledger.replay_outcomes(_replay(spark, sf_dir, "logged_at")).select(
-        "request_id", F.col("outcome").alias("arrival_outcome"))
-    lag = _t(spark, sf_dir, "booking_requests").dropDuplicates(["request_id"]).select(
-        "request_id",
-        F.floor((F.unix_micros("logged_at") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("bigint")
+    # Replayed in arrival order, a request's place in the order is its arrival time.
+    by_arrival = _replay(spark, sf_dir, "logged_at").outcomes.select(
+        "request_id", F.col("outcome").alias("arrival_outcome"),
+        F.floor((F.unix_micros("order_ts") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("bigint")
         .alias("lag_seconds"))
     d = by_ts.join(by_arrival, "request_id").filter(F.col("replay_outcome") != F.col("arrival_outcome"))
-    return d.join(lag, "request_id").select("request_id", "op", "replay_outcome", "arrival_outcome", "lag_seconds")
+    return d.select("request_id", "op", "replay_outcome", "arrival_outcome", "lag_seconds")
 
 
 def replay_api_bookings(spark, sf_dir):
