@@ -1,44 +1,79 @@
 """Score texts with a byte model by context-tree weighting, beside a word count model.
 
-Every byte is coded as eight binary decisions.  A decision has a
-Krichevsky-Trofimov estimate after each context of 0 to 3 preceding bytes, and
-context-tree weighting mixes the estimates of all depths by how well each has
-coded the training texts.  Once learned, the mixture is one table of
-log-probabilities by context and byte, so scoring is a lookup.
-
-The longest contexts are hashed to 65,536 rows, which bounds the table at
-64 MB whatever the corpus.
+Both models see a text as its words in lower case, each ended by a space, and
+then an end mark.  The byte model codes every byte as eight binary decisions.  A
+decision has a Krichevsky-Trofimov estimate after each context of 0 to 5 bytes
+that precede it in its word, and context-tree weighting mixes the estimates of
+all depths by how well each has coded the training texts.
+
+As contexts do not reach beyond a word, a word has one probability wherever it
+stands.  So the tree is learned from the distinct words and their counts, and
+every text looks its words up.  Words, contexts and counts all grow with the
+training texts; they stay in Spark tables, and only the estimates after at most
+one byte (65,536 decisions) pass through the Spark driver.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from slotwright.runtime import materialize
 
-DEPTH = 3  # bytes of the longest context
-SLOT_BITS = 16
-ROWS_AT_ONCE = 1024  # contexts, which keeps the temporary arrays of learning small
+DEPTH = 5  # bytes of the longest context
 DOCS_PER_BLOCK = 3000
-END_OF_TEXT = 0  # as a word's hash
+BYTES_PER_BLOCK = 2_000_000  # of distinct words
+WORDS_AT_ONCE = 500_000  # distinct words a task counts before it hands them on
+END_OF_TEXT = b"\n"  # no word contains it
 
+# Per row: probability settled by the depths so far, weight left for deeper ones, and the deepest estimate so far.
+Mixture = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def slots(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of `data` after the first three: the row of its context, and context and byte as one number."""
-    wide = data.astype(np.uint32)
-    context = wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16)
-    return context * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOT_BITS), context | wide[3:] << np.uint32(24)
+
+def words(text: str | None) -> list[bytes]:
+    """Words between ASCII white space, A to Z in lower case."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def framed(text: str | None) -> np.ndarray:
-    """The bytes of a text after an empty context and before the byte that ends it."""
-    return np.frombuffer(bytes(DEPTH) + (text or "").encode("utf-8", "surrogatepass") + b"\0", np.uint8)
+def word_keys(distinct: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    if not distinct:
+        return np.empty(0, np.int64)
+    spellings = np.empty(len(distinct), object)
+    spellings[:] = distinct
+    return pd.util.hash_array(spellings, categorize=False).view(np.int64)
+
+
+def coded_bytes(spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte to code after its context, as one number each, and how many there are per word.
+
+    The byte is the highest of six; below it are the five before it, the latest lowest.
+    """
+    before = bytes(DEPTH - 1) + b" "
+    coded = [w if w == END_OF_TEXT else w + b" " for w in spellings]
+    data = np.frombuffer(b"".join(before + w for w in coded), np.uint8).astype(np.int64)
+    sizes = np.array([len(w) for w in coded], np.int64)
+    # where each byte lies: after the frames of all words up to its own
+    at = np.arange(sizes.sum()) + DEPTH * np.repeat(np.arange(1, len(coded) + 1), sizes)
+    out = data[at] << 8 * DEPTH
+    for k in range(DEPTH):
+        out |= data[at - k - 1] << 8 * k
+    return out, sizes
+
+
+def decisions(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight decisions of every coded byte (rows): context and bits before, as one number, and the bit itself.
+
+    The lowest byte of the number is a one followed by the bits before.
+    """
+    byte, context = coded[:, None] >> 8 * DEPTH, coded[:, None] & (1 << 8 * DEPTH) - 1
+    k = np.arange(8)
+    return context << 8 | 1 << k | byte >> 8 - k, byte >> 7 - k & 1
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -53,136 +88,143 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
 
 
-def _decisions(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 at the 255 binary decisions of a byte, from counts of bytes (rows of 256).
+def weigh(nodes: pd.DataFrame, depths: range) -> tuple[pd.DataFrame, list[tuple]]:
+    """Climb from the deepest contexts to shorter ones.
 
-    Decision 2**k - 1 + p follows the first k bits p.
+    `nodes` has key (as of `decisions`), zeros, ones and log_below, the summed
+    log-probability of what lies below it (missing at the leaves).  Returns the
+    same for the last depth, and per depth the place of the rows below, the
+    weight of stopping there, the estimated probability of a 1 and whether
+    training has reached it.
     """
-    levels = [symbols.reshape(len(symbols), 1 << k, -1).sum(axis=2) for k in range(9)]
-    return (np.concatenate([n[:, 0::2] for n in levels[1:]], axis=1),
-            np.concatenate([n[:, 1::2] for n in levels[1:]], axis=1))
-
-
-def _estimates(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the counts at each decision, and the estimated probability of a 1 there."""
-    zeros, ones = _decisions(symbols)
-    return _log_kt(zeros, ones), (ones + 0.5) / (zeros + ones + 1)
-
-
-def weighted_tables(context: np.ndarray, byte: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Learn from counts of (context of three bytes, byte); context's latest byte is its highest.
-
-    Returns the table of log10 probabilities and the table's row for each of
-    the 65,536 slots; slots without training data share the rows' last one.
-    """
-    slot = context.astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOT_BITS)
-    # depth 3, 2, 1, 0; a hashed row belongs to the two-byte context most of its data follows
-    used, row = np.unique(slot, return_inverse=True)
-    symbols = np.zeros((len(used), 256))
-    np.add.at(symbols, (row, byte), count)
-    order = np.argsort(count, kind="stable")
-    parent_context = np.zeros(len(used), np.int64)
-    parent_context[row[order]] = context[order].astype(np.int64) >> 8
-    levels, parents = [symbols], []
-    for depth in (2, 1, 0):
-        keys, parent = np.unique(parent_context, return_inverse=True)
-        above = np.zeros((len(keys), 256))
-        np.add.at(above, parent, levels[-1])
-        parents.append(parent)
-        levels.append(above)
-        parent_context = keys >> 8 if depth > 1 else np.zeros(len(keys), np.int64)
-    # from the leaves up: the weighted probability, and the weight of stopping at each node
-    stop, estimate, below = [], [], None
-    for k, counts in enumerate(levels):
-        kt, ones = np.empty((len(counts), 255)), np.empty((len(counts), 255), np.float32)
-        for low in range(0, len(counts), ROWS_AT_ONCE):
-            part = slice(low, low + ROWS_AT_ONCE)
-            kt[part], ones[part] = _estimates(counts[part])
-        estimate.append(ones)
-        if below is None:
-            stop.append(np.ones_like(ones))
+    key, zeros, ones = (nodes[c].to_numpy() for c in ("key", "zeros", "ones"))
+    log_below = nodes.log_below.to_numpy() if "log_below" in nodes else None
+    levels = []
+    for depth in depths:
+        key, at = np.unique(key & (256 << 8 * depth) - 1, return_inverse=True)
+        zeros, ones = np.bincount(at, zeros, len(key)), np.bincount(at, ones, len(key))
+        own = _log_kt(zeros, ones)
+        if log_below is None:
+            log_below, stop = own, np.ones(len(key))
         else:
-            children = np.zeros_like(kt)
-            np.add.at(children, parents[k - 1], below)
-            weighted = np.logaddexp(kt, children) - np.log(2)
-            stop.append(np.exp(kt - np.log(2) - weighted).astype(np.float32))
-            kt = weighted
-        below = kt
-    # from the root down: what each context predicts; one never seen predicts what the one above it does
-    mixed = np.concatenate([_mixed_down(stop, estimate, parents), estimate[-1]])
-    rows = np.full(1 << SLOT_BITS, len(used), np.int32)
-    rows[used] = np.arange(len(used))
-    table = np.empty((len(mixed), 256), np.float32)
-    for low in range(0, len(mixed), ROWS_AT_ONCE):
-        table[low:low + ROWS_AT_ONCE] = _bytes_from_decisions(mixed[low:low + ROWS_AT_ONCE])
-    return table, rows
-
-
-def _mixed_down(stop: list[np.ndarray], estimate: list[np.ndarray], parents: list[np.ndarray]) -> np.ndarray:
-    """Probability of a 1 at each decision for the longest contexts, mixed over their path from the root."""
-    reach, mixed = np.ones_like(stop[-1]), np.zeros_like(stop[-1])
-    for k in range(len(stop) - 1, -1, -1):
-        mixed = mixed + reach * stop[k] * estimate[k]
-        reach = reach * (1 - stop[k])
-        if k:
-            mixed, reach = mixed[parents[k - 1]], reach[parents[k - 1]]
-    return mixed
-
-
-def _bytes_from_decisions(one: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from the probabilities of its eight decisions."""
-    one = np.clip(one, 1e-9, 1 - 1e-7)
-    out = np.zeros((len(one), 1), np.float32)
-    for k in range(8):
-        p = one[:, (1 << k) - 1:(2 << k) - 1]
-        out = np.stack([out + np.log10(1 - p), out + np.log10(p)], axis=2).reshape(len(one), -1)
+            mixed = np.logaddexp(own, np.bincount(at, log_below, len(key))) - np.log(2)
+            log_below, stop = mixed, np.exp(own - np.log(2) - mixed)
+        levels.append((at, stop, (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0))
+    return pd.DataFrame({"key": key, "zeros": zeros, "ones": ones, "log_below": log_below}), levels
+
+
+def descend(levels: list[tuple], above: Mixture) -> Mixture:
+    """Mix the estimates on the way down again; contexts that training has not reached add nothing."""
+    settled, left, latest = above
+    for at, stop, estimate, seen in reversed(levels):
+        settled = np.where(seen, settled + left * stop * estimate, settled)
+        left = np.where(seen, left * (1 - stop), left)
+        latest = np.where(seen, estimate, latest)
+        settled, left, latest = settled[at], left[at], latest[at]
+    return settled, left, latest
+
+
+def _counted(coded: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    key, bit = decisions(coded)
+    n = np.repeat(n, 8)
+    return pd.DataFrame({"key": key.ravel(), "zeros": np.where(bit.ravel(), 0, n), "ones": np.where(bit.ravel(), n, 0)})
+
+
+def _short_contexts(f: pd.DataFrame) -> pd.DataFrame:
+    """What the bytes below one context of two bytes add to the context of one byte above it."""
+    top, _ = weigh(_counted(f.coded.to_numpy(), f.n.to_numpy()), range(DEPTH, 1, -1))
+    return top.assign(key=top.key & 0xFFFF)
+
+
+def root_mixture(top: pd.DataFrame) -> np.ndarray:
+    """The mixture over the contexts of no and of one byte: three rows, a column for each of 65,536 decisions."""
+    out = np.zeros((3, 1 << 16))
+    if len(top):
+        _, levels = weigh(top, range(1, -1, -1))
+        nowhere = np.zeros(len(levels[-1][1]))
+        out[:, top.key] = descend(levels, (nowhere, nowhere + 1, nowhere + 0.5))
     return out
 
 
-def _count_bytes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    keys, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
-    for f in frames:
-        for low in range(0, len(f), 1000):
-            texts = [slots(framed(t))[1] for t in f.text.iloc[low:low + 1000]]
-            new, n = np.unique(np.concatenate(texts), return_counts=True)
-            keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, n])).astype(np.int64)
-    yield pd.DataFrame({"gram": keys.astype(np.int64), "n": counts})
-
-
-def learn_bytes(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The byte model of `training` (text): its log10 table and the row of each context slot."""
-    grams = (training.select("text").mapInPandas(_count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-             # within a slot, only the commonest context matters, so the counts stay within slots x bytes
-             .withColumn("slot", F.shiftright(F.expr("(gram & 16777215) * 2654435769 & 4294967295"), 32 - SLOT_BITS))
-             .groupBy("slot", F.shiftright("gram", 24).alias("byte"))
-             .agg(F.max_by(F.expr("gram & 16777215"), "n").alias("context"), F.sum("n").alias("n"))).toPandas()
-    if not len(grams):
-        grams = pd.DataFrame({"context": [0], "byte": [0], "n": [0]})
-    return weighted_tables(grams.context.to_numpy(np.uint32), grams.byte.to_numpy(np.int64), grams.n.to_numpy(float))
-
-
-def words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A to Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+def _log_probabilities(f: pd.DataFrame, root: np.ndarray) -> pd.DataFrame:
+    """log10 probability of every coded byte below one context of two bytes."""
+    coded = f.coded.to_numpy()
+    nodes = _counted(coded, f.n.to_numpy())
+    top, levels = weigh(nodes, range(DEPTH, 1, -1))
+    settled, left, latest = descend(levels, tuple(root[:, top.key & 0xFFFF]))
+    one = np.clip(settled + left * latest, 1e-12, 1 - 1e-12).reshape(-1, 8)
+    return pd.DataFrame({"coded": coded, "log_p": np.log10(np.where(decisions(coded)[1], one, 1 - one)).sum(axis=1)})
 
 
-def _coded(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each distinct word, the index of each word into them, and the words per text."""
-    split = [words(t) for t in texts]
+def _vocabulary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Distinct words and end marks with their count in training texts, 0 for words of other texts only."""
+    counts: Counter[bytes] = Counter()
+    for f in frames:
+        for text, held_out in zip(f.text, f.held_out):
+            found = [*words(text), END_OF_TEXT]
+            counts.update(dict.fromkeys(found, 0) if held_out else found)
+            if len(counts) > WORDS_AT_ONCE:
+                yield pd.DataFrame({"spelling": list(counts), "n": list(counts.values())})
+                counts.clear()
+    yield pd.DataFrame({"spelling": list(counts), "n": list(counts.values())})
+
+
+def _coded_in(f: pd.DataFrame) -> pd.DataFrame:
+    """The distinct coded bytes of a block of words, with their counts."""
+    coded, sizes = coded_bytes(f.spelling.tolist())
+    coded, at = np.unique(coded, return_inverse=True)
+    return pd.DataFrame({"part": f.part.iloc[0], "coded": coded,
+                         "n": np.bincount(at, np.repeat(f.n.to_numpy(), sizes)).astype(np.int64)})
+
+
+def _spell(f: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """log10 probability of every word of a block from those of its bytes."""
+    known = known.sort_values("coded")
+    spellings = f.spelling.tolist()
+    coded, sizes = coded_bytes(spellings)
+    log_p = known.log_p.to_numpy()[np.searchsorted(known.coded.to_numpy(), coded)]
+    return pd.DataFrame({"word": word_keys(spellings), "n": f.n,
+                         "log_p": np.bincount(np.repeat(np.arange(len(f)), sizes), log_p, len(f))})
+
+
+def word_probabilities(vocabulary: DataFrame) -> DataFrame:
+    """Learn the byte model from `vocabulary` (spelling, n) and apply it to the same words.
+
+    Returns word (a 64-bit hash), n and log_p, the log10 probability of the
+    word's bytes and the space after it.  Words with n = 0 teach nothing.
+    """
+    size = vocabulary.agg(F.sum(F.length("spelling") + 1)).first()[0] or 0
+    parts = vocabulary.withColumn("part", F.pmod(F.xxhash64("spelling"), F.lit(size // BYTES_PER_BLOCK + 1)).cast("int"))
+    asked = parts.groupBy("part").applyInPandas(_coded_in, "part int, coded long, n long")
+    tree = materialize(asked.groupBy("coded").agg(F.sum("n").alias("n")))
+    below = tree.groupBy(F.col("coded").bitwiseAND(0xFFFF))
+    top = (below.applyInPandas(_short_contexts, "key long, zeros double, ones double, log_below double")
+           .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log_below"))).toPandas())
+    root = root_mixture(top)
+    log_p = below.applyInPandas(lambda f: _log_probabilities(f, root), "coded long, log_p double")
+    known = asked.select("part", "coded").join(log_p, "coded")
+    return parts.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(_spell, "word long, n long, log_p double")
+
+
+def _distinct_words(f: pd.DataFrame) -> pd.DataFrame:
+    found = {END_OF_TEXT}.union(*map(words, f.text))
+    return pd.DataFrame({"block": f.block.iloc[0], "word": word_keys(list(found))})
+
+
+def _score(f: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Sums over the words of each text of a block, from the block's distinct words."""
+    known = known.sort_values("word")
+    split = [[*words(t), END_OF_TEXT] for t in f.text]
     index: dict[bytes, int] = {}
     codes = np.fromiter((index.setdefault(w, len(index)) for ws in split for w in ws), np.int64)
-    distinct = np.empty(len(index), object)
-    distinct[:] = list(index)
-    hashes = pd.util.hash_array(distinct, categorize=False).view(np.int64) if len(index) else np.empty(0, np.int64)
-    return np.where(hashes == END_OF_TEXT, 1, hashes), codes, np.array([len(ws) for ws in split], np.int64)
-
-
-def _count_words(f: pd.DataFrame) -> pd.DataFrame:
-    hashes, codes, sizes = _coded(f.text)
-    train = ~f.held_out.to_numpy(bool)
-    n = np.bincount(codes[np.repeat(train, sizes)], minlength=len(hashes))
-    return pd.DataFrame({"block": f.block.iloc[0], "word": np.append(hashes, END_OF_TEXT), "n": np.append(n, train.sum())})
+    at = np.searchsorted(known.word.to_numpy(), word_keys(list(index)))
+    n, log_p = known.n.to_numpy()[at], known.log_p.to_numpy()[at]
+    size = np.array([len(w) + (w != END_OF_TEXT) for w in index])
+    sizes = np.array([len(ws) for ws in split], np.int64)
+    doc = np.repeat(np.arange(len(f)), sizes)
+    logs, seen, score, n_bytes = (np.bincount(doc, x[codes], len(f)) for x in (np.log10(n + 1.0), n > 0, log_p, size))
+    return pd.DataFrame({"doc_id": f.doc_id, "held_out": f.held_out, "n_tokens": sizes, "n_known": seen.astype(np.int64),
+                         "logs": logs, "score": score, "bits_per_byte": -score / np.log10(2) / n_bytes}).astype({"doc_id": "Int64"})
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -195,53 +237,25 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns one row per input row: doc_id, held_out, n_tokens (words and the
     end), n_known (those seen in training), train_tokens, base_score (log10
-    probability under add-one smoothed word counts), score (under the byte
-    model, including the end of the text) and bits_per_byte.  A null text is
-    empty.  Words are counted by 64-bit hash.
+    probability under add-one smoothed word counts), score (log10 probability
+    under the byte model) and bits_per_byte, its code length.  A null text is
+    empty; repeated rows count as often as they come; other columns are ignored.
 
-    Documents are dealt into blocks of about 3,000.  A block asks for the
-    counts of its own words only, so no task or broadcast holds the vocabulary.
+    Documents are dealt into blocks of about 3,000.  A block asks for its own
+    distinct words only, so no task or broadcast holds the vocabulary.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        is_held_out(F.col("doc_id")).alias("held_out"))
-    table, rows = learn_bytes(docs.where("not held_out"))
-    model = docs.sparkSession.sparkContext.broadcast((table, rows))
+    vocabulary = materialize(docs.select("text", "held_out").mapInPandas(_vocabulary, "spelling binary, n long")
+                             .groupBy("spelling").agg(F.sum("n").alias("n")))
+    total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
     blocks = -(-docs.count() // DOCS_PER_BLOCK) or 1
-    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int")).repartition("block")
-    of_word = Window.partitionBy("word")
-    counted = (blocked.groupBy("block").applyInPandas(_count_words, "block int, word long, n long")
-               .select("block", "word", "n", F.sum("n").over(of_word).alias("c"),
-                       F.min(F.when(F.col("n") > 0, F.col("block"))).over(of_word).alias("first")))
-
-    def score(f: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        table, rows = model.value
-        known = known.sort_values("word")
-        hashes, codes, sizes = _coded(f.text)
-        c = known.c.to_numpy()[np.searchsorted(known.word.to_numpy(), np.append(hashes, END_OF_TEXT))]
-        doc = np.repeat(np.arange(len(f)), sizes)
-        logs = np.bincount(doc, np.log10(c + 1.0)[codes], len(f)) + np.log10(c[-1] + 1.0)
-        seen = np.bincount(doc, (c > 0)[codes], len(f)) + (c[-1] > 0)
-        scores, size = [], []
-        for text in f.text:
-            data = framed(text)
-            scores.append(float(table[rows[slots(data)[0]], data[DEPTH:]].sum(dtype=np.float64)))
-            size.append(len(data) - DEPTH)
-        out = pd.DataFrame({"doc_id": f.doc_id, "held_out": f.held_out, "n_tokens": sizes + 1, "n_known": seen,
-                            "logs": logs, "score": scores, "bits_per_byte": -np.array(scores) / np.log10(2) / np.array(size),
-                            "tokens": None, "distinct": None})
-        # one more row for what the block adds to the totals
-        totals = {"tokens": known.n.sum(), "distinct": (known["first"] == f.block.iloc[0]).sum()}
-        return pd.concat([out, pd.DataFrame([totals])]).astype(
-            {"doc_id": "Int64", "held_out": "boolean", "n_tokens": "Int64", "n_known": "Int64", "tokens": "Int64",
-             "distinct": "Int64"})
-
-    scored = materialize(blocked.groupBy("block").cogroup(counted.groupBy("block")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
-               "bits_per_byte double, tokens long, distinct long"))
-    model.destroy()
-    total = scored.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("n"),
-                       F.coalesce(F.sum("distinct"), F.lit(0)).alias("v")).first()
-    return scored.where("tokens is null").select(
+    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
+    known = blocked.groupBy("block").applyInPandas(_distinct_words, "block int, word long").join(
+        word_probabilities(vocabulary), "word")
+    scored = blocked.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+        _score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bits_per_byte double")
+    return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
         "score", "bits_per_byte")

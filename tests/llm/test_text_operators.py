@@ -7,6 +7,7 @@ import random
 import struct
 import tempfile
 import zlib
+from math import exp, lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -164,12 +165,49 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert languages.identify_languages(docs.limit(0)).count() == 0
 
 
-def test_byte_model_is_a_distribution_and_words_are_counted(texts):
+def _tree_probability(word, counts):
+    """log10 probability of a word by context-tree weighting, written as the recursion that defines it."""
+    def coded(w):
+        full = b" " * (w != b"\n") + w + b" " * (w != b"\n")
+        start = len(full) - len(w) - (w != b"\n")
+        return [(bytes(9) + b" " * (w == b"\n") + full[:k], full[k]) for k in range(start, len(full))]
+
+    def estimate(context, depth, prefix, bits, seen):
+        """(log probability of the counts, chance of a 1) below the last `depth` bytes of a context."""
+        here = [(c, b >> 7 - bits & 1, n) for c, b, n in seen if b >> 8 - bits == prefix and c.endswith(context[len(context) - depth:])]
+        zeros, ones = (sum(n for _, bit, n in here if bit == x) for x in (0, 1))
+        own = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - log(pi) - lgamma(zeros + ones + 1)
+        chance = (ones + 0.5) / (zeros + ones + 1)
+        if depth == byte_model.DEPTH or not here:
+            return own, chance, bool(here)
+        children = {c[len(c) - depth - 1:] for c, _, _ in here}
+        below = sum(estimate(c, depth + 1, prefix, bits, seen)[0] for c in children)
+        mixed = np.logaddexp(own, below) - log(2)
+        stop = exp(own - log(2) - mixed)
+        _, deeper, known = estimate(context, depth + 1, prefix, bits, seen)
+        return mixed, stop * chance + (1 - stop) * (deeper if known else chance), True
+
+    seen = [(c, b, n) for w, n in counts.items() for c, b in coded(w) if n]
+    total = 0.0
+    for context, byte in coded(word):
+        for bits in range(8):
+            one = estimate(context, 0, byte >> 8 - bits, bits, seen)[1]
+            total += np.log10(one if byte >> 7 - bits & 1 else 1 - one)
+    return total
+
+
+def test_byte_model_equals_its_recursion(spark):
+    counts = {b"abra": 5, b"abrupt": 2, b"cab": 9, b"\n": 4, "é".encode(): 1, b"abrade": 0, b"zzz": 0}
+    vocabulary = spark.createDataFrame(list(counts.items()), "spelling binary, n long")
+    got = {r.word: r.log_p for r in byte_model.word_probabilities(vocabulary).collect()}
+    for word, key in zip(counts, byte_model.word_keys(list(counts)).tolist()):
+        assert abs(got[key] - _tree_probability(word, counts)) < 1e-6
+
+
+def test_words_are_counted_and_texts_scored(texts):
     rows = [(k, prose(50, k)) for k in range(40)] + ODD
-    docs = texts(rows)
-    table, _ = byte_model.learn_bytes(docs)
-    assert np.allclose((10.0 ** table.astype(float)).sum(axis=1), 1, atol=1e-4)
-    got = byte_model.score_texts(docs).collect()
+    got = byte_model.score_texts(texts(rows)).collect()
+    assert len(got) == len(rows)
     train = [byte_model.words(t) + [None] for i, t in rows if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
     flat = [w for ws in train for w in ws]
     count = {w: flat.count(w) for w in set(flat)}
@@ -178,9 +216,9 @@ def test_byte_model_is_a_distribution_and_words_are_counted(texts):
         ws = byte_model.words(by_id[r.doc_id]) + [None]
         want = sum(np.log10((count.get(w, 0) + 1) / (len(flat) + len(count) + 1)) for w in ws)
         assert abs(r.base_score - want) < 1e-6 * abs(want) and r.train_tokens == len(flat)
-        assert (r.n_tokens, r.n_known) == (len(ws), sum(w in count for w in ws))
+        assert (r.n_tokens, r.n_known) == (len(ws), sum(w in count for w in ws)) and r.score < 0
     learned = [r for r in got if r.doc_id is not None and r.doc_id < 40 and r.held_out]
-    assert learned and all(r.bits_per_byte < 5 for r in learned)
+    assert learned and all(r.bits_per_byte < 3 for r in learned)
 
 
 def test_licences_follow_ordered_rules(texts):
