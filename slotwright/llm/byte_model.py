@@ -3,14 +3,12 @@
 Both models see a text as its words in lower case, each ended by a space, and
 then an end mark.  The byte model codes every byte as eight binary decisions.  A
 decision has a Krichevsky-Trofimov estimate after each context of 0 to 5 bytes
-that precede it in its word, and context-tree weighting mixes the estimates of
-all depths by how well each has coded the training texts.
-
-As contexts do not reach beyond a word, a word has one probability wherever it
-stands.  So the tree is learned from the distinct words and their counts, and
-every text looks its words up.  Words, contexts and counts all grow with the
-training texts; they stay in Spark tables, and only the estimates after at most
-one byte (65,536 decisions) pass through the Spark driver.
+that precede it in the running text, across words, and context-tree weighting
+mixes the estimates of all depths by how well each has coded the training texts.
+
+Words and contexts both grow with the training texts.  They are counted within
+each task first and stay in Spark tables; only the estimates after at most one
+byte (65,536 decisions) pass through the Spark driver.
 """
 
 from __future__ import annotations
@@ -26,9 +24,10 @@ from pyspark.sql import functions as F
 from slotwright.runtime import materialize
 
 DEPTH = 5  # bytes of the longest context
-DOCS_PER_BLOCK = 3000
-BYTES_PER_BLOCK = 2_000_000  # of distinct words
-WORDS_AT_ONCE = 500_000  # distinct words a task counts before it hands them on
+BEFORE_TEXT = bytes(DEPTH - 1) + b" "
+DOCS_PER_BLOCK = 5000
+DOCS_AT_ONCE = 1000  # whose bytes are laid out together
+KEYS_AT_ONCE = 2_000_000  # distinct words or coded bytes a task counts before it hands them on
 END_OF_TEXT = b"\n"  # no word contains it
 
 # Per row: probability settled by the depths so far, weight left for deeper ones, and the deepest estimate so far.
@@ -41,29 +40,30 @@ def words(text: str | None) -> list[bytes]:
 
 
 def word_keys(distinct: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
+    """A 63-bit hash of each word, below zero to tell it from coded bytes."""
     if not distinct:
         return np.empty(0, np.int64)
     spellings = np.empty(len(distinct), object)
     spellings[:] = distinct
-    return pd.util.hash_array(spellings, categorize=False).view(np.int64)
+    return pd.util.hash_array(spellings, categorize=False).view(np.int64) | np.iinfo(np.int64).min
 
 
-def coded_bytes(spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte to code after its context, as one number each, and how many there are per word.
+def coded_bytes(split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of some texts (lists of words) after its context, as one number each, and how many there are per text.
 
-    The byte is the highest of six; below it are the five before it, the latest lowest.
+    The byte is the lowest of six; above it are the five before it, the latest lowest.
     """
-    before = bytes(DEPTH - 1) + b" "
-    coded = [w if w == END_OF_TEXT else w + b" " for w in spellings]
-    data = np.frombuffer(b"".join(before + w for w in coded), np.uint8).astype(np.int64)
-    sizes = np.array([len(w) for w in coded], np.int64)
-    # where each byte lies: after the frames of all words up to its own
-    at = np.arange(sizes.sum()) + DEPTH * np.repeat(np.arange(1, len(coded) + 1), sizes)
-    out = data[at] << 8 * DEPTH
-    for k in range(DEPTH):
-        out |= data[at - k - 1] << 8 * k
-    return out, sizes
+    if not split:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    texts = [b" ".join([BEFORE_TEXT[:-1], *ws, END_OF_TEXT]) for ws in split]
+    sizes = np.array([len(t) for t in texts], np.int64) - DEPTH
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    two = data[:-1].astype(np.uint16) << 8 | data[1:]
+    four = two[:-2].astype(np.uint32) << 16 | two[2:]
+    six = four[:-2].astype(np.int64) << 16 | two[4:]
+    # what spans the end of a text codes the start of the next, which is given
+    ends = np.cumsum(sizes + DEPTH)[:-1] - DEPTH
+    return np.delete(six, (ends[:, None] + np.arange(DEPTH)).ravel()), sizes
 
 
 def decisions(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +71,7 @@ def decisions(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     The lowest byte of the number is a one followed by the bits before.
     """
-    byte, context = coded[:, None] >> 8 * DEPTH, coded[:, None] & (1 << 8 * DEPTH) - 1
+    byte, context = coded[:, None] & 255, coded[:, None] >> 8
     k = np.arange(8)
     return context << 8 | 1 << k | byte >> 8 - k, byte >> 7 - k & 1
 
@@ -156,75 +156,83 @@ def _log_probabilities(f: pd.DataFrame, root: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"coded": coded, "log_p": np.log10(np.where(decisions(coded)[1], one, 1 - one)).sum(axis=1)})
 
 
-def _vocabulary(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct words and end marks with their count in training texts, 0 for words of other texts only."""
-    counts: Counter[bytes] = Counter()
-    for f in frames:
-        for text, held_out in zip(f.text, f.held_out):
-            found = [*words(text), END_OF_TEXT]
-            counts.update(dict.fromkeys(found, 0) if held_out else found)
-            if len(counts) > WORDS_AT_ONCE:
-                yield pd.DataFrame({"spelling": list(counts), "n": list(counts.values())})
-                counts.clear()
-    yield pd.DataFrame({"spelling": list(counts), "n": list(counts.values())})
+def _add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, n, len(keys)).astype(np.int64)
 
 
-def _coded_in(f: pd.DataFrame) -> pd.DataFrame:
-    """The distinct coded bytes of a block of words, with their counts."""
-    coded, sizes = coded_bytes(f.spelling.tolist())
-    coded, at = np.unique(coded, return_inverse=True)
-    return pd.DataFrame({"part": f.part.iloc[0], "coded": coded,
-                         "n": np.bincount(at, np.repeat(f.n.to_numpy(), sizes)).astype(np.int64)})
+def _sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
+    return values[first], np.diff(first, append=len(values))
 
 
-def _spell(f: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """log10 probability of every word of a block from those of its bytes."""
-    known = known.sort_values("coded")
-    spellings = f.spelling.tolist()
-    coded, sizes = coded_bytes(spellings)
-    log_p = known.log_p.to_numpy()[np.searchsorted(known.coded.to_numpy(), coded)]
-    return pd.DataFrame({"word": word_keys(spellings), "n": f.n,
-                         "log_p": np.bincount(np.repeat(np.arange(len(f)), sizes), log_p, len(f))})
+def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Distinct words and coded bytes with their count in training texts, 0 for those of other texts only."""
+    counts: Counter[bytes] = Counter()
+    coded, n = np.empty(0, np.int64), np.empty(0, np.int64)
+    for f in frames:
+        for low in range(0, len(f), DOCS_AT_ONCE):
+            part = f.iloc[low:low + DOCS_AT_ONCE]
+            for held_out, texts in part.groupby("held_out").text:
+                split = [words(t) for t in texts]
+                for ws in split:
+                    counts.update(dict.fromkeys(ws, 0) if held_out else ws)
+                counts[END_OF_TEXT] += 0 if held_out else len(split)
+                found, times = _sorted_counts(coded_bytes(split)[0])
+                coded, n = _add_up(np.concatenate([coded, found]), np.concatenate([n, times * (not held_out)]))
+            if len(counts) > KEYS_AT_ONCE:
+                yield pd.DataFrame({"key": word_keys(list(counts)), "n": list(counts.values())})
+                counts.clear()
+            if len(coded) > KEYS_AT_ONCE:
+                yield pd.DataFrame({"key": coded, "n": n})
+                coded, n = coded[:0], n[:0]
+    yield pd.DataFrame({"key": word_keys(list(counts)), "n": list(counts.values())}).astype("int64")
+    yield pd.DataFrame({"key": coded, "n": n})
 
 
-def word_probabilities(vocabulary: DataFrame) -> DataFrame:
-    """Learn the byte model from `vocabulary` (spelling, n) and apply it to the same words.
+def byte_probabilities(tree: DataFrame) -> DataFrame:
+    """Learn the byte model from `tree` (coded, n), the distinct coded bytes, and apply it to the same.
 
-    Returns word (a 64-bit hash), n and log_p, the log10 probability of the
-    word's bytes and the space after it.  Words with n = 0 teach nothing.
+    Returns coded and log_p, its log10 probability.  Rows with n = 0 teach nothing.
     """
-    size = vocabulary.agg(F.sum(F.length("spelling") + 1)).first()[0] or 0
-    parts = vocabulary.withColumn("part", F.pmod(F.xxhash64("spelling"), F.lit(size // BYTES_PER_BLOCK + 1)).cast("int"))
-    asked = parts.groupBy("part").applyInPandas(_coded_in, "part int, coded long, n long")
-    tree = materialize(asked.groupBy("coded").agg(F.sum("n").alias("n")))
-    below = tree.groupBy(F.col("coded").bitwiseAND(0xFFFF))
+    below = tree.groupBy(F.col("coded").bitwiseAND(0xFFFF00))
     top = (below.applyInPandas(_short_contexts, "key long, zeros double, ones double, log_below double")
            .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log_below"))).toPandas())
     root = root_mixture(top)
-    log_p = below.applyInPandas(lambda f: _log_probabilities(f, root), "coded long, log_p double")
-    known = asked.select("part", "coded").join(log_p, "coded")
-    return parts.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(_spell, "word long, n long, log_p double")
+    return below.applyInPandas(lambda f: _log_probabilities(f, root), "coded long, log_p double")
 
 
-def _distinct_words(f: pd.DataFrame) -> pd.DataFrame:
-    found = {END_OF_TEXT}.union(*map(words, f.text))
-    return pd.DataFrame({"block": f.block.iloc[0], "word": word_keys(list(found))})
+def _asked(f: pd.DataFrame) -> pd.DataFrame:
+    """The distinct words and coded bytes of a block of texts."""
+    found, coded = {END_OF_TEXT}, []
+    for low in range(0, len(f), DOCS_AT_ONCE):
+        split = [words(t) for t in f.text.iloc[low:low + DOCS_AT_ONCE]]
+        found.update(*split)
+        coded.append(_sorted_counts(coded_bytes(split)[0])[0])
+    return pd.DataFrame({"block": f.block.iloc[0],
+                         "key": np.concatenate([word_keys(list(found)), _sorted_counts(np.concatenate(coded))[0]])})
 
 
 def _score(f: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """Sums over the words of each text of a block, from the block's distinct words."""
-    known = known.sort_values("word")
-    split = [[*words(t), END_OF_TEXT] for t in f.text]
-    index: dict[bytes, int] = {}
-    codes = np.fromiter((index.setdefault(w, len(index)) for ws in split for w in ws), np.int64)
-    at = np.searchsorted(known.word.to_numpy(), word_keys(list(index)))
-    n, log_p = known.n.to_numpy()[at], known.log_p.to_numpy()[at]
-    size = np.array([len(w) + (w != END_OF_TEXT) for w in index])
-    sizes = np.array([len(ws) for ws in split], np.int64)
-    doc = np.repeat(np.arange(len(f)), sizes)
-    logs, seen, score, n_bytes = (np.bincount(doc, x[codes], len(f)) for x in (np.log10(n + 1.0), n > 0, log_p, size))
-    return pd.DataFrame({"doc_id": f.doc_id, "held_out": f.held_out, "n_tokens": sizes, "n_known": seen.astype(np.int64),
-                         "logs": logs, "score": score, "bits_per_byte": -score / np.log10(2) / n_bytes}).astype({"doc_id": "Int64"})
+    """Sums over the words and bytes of each text of a block, from what is known of the block's distinct ones."""
+    place, value = pd.Index(known.key), known.value.to_numpy()
+    out = []
+    for low in range(0, len(f), DOCS_AT_ONCE):
+        part = f.iloc[low:low + DOCS_AT_ONCE]
+        split = [words(t) for t in part.text]
+        coded, n_bytes = coded_bytes(split)
+        score = np.add.reduceat(value[place.get_indexer(coded)], np.cumsum(n_bytes) - n_bytes)
+        index: dict[bytes, int] = {END_OF_TEXT: 0}
+        codes = np.fromiter((index.setdefault(w, len(index)) for ws in split for w in (*ws, END_OF_TEXT)), np.int64)
+        n = value[place.get_indexer(word_keys(list(index)))]
+        sizes = np.array([len(ws) + 1 for ws in split], np.int64)
+        doc = np.repeat(np.arange(len(part)), sizes)
+        logs, seen = (np.bincount(doc, x[codes], len(part)) for x in (np.log10(n + 1), n > 0))
+        out.append(pd.DataFrame({
+            "doc_id": part.doc_id, "held_out": part.held_out, "n_tokens": sizes, "n_known": seen.astype(np.int64),
+            "logs": logs, "score": score, "bits_per_byte": -score / np.log10(2) / n_bytes}).astype({"doc_id": "Int64"}))
+    return pd.concat(out)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -241,18 +249,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     under the byte model) and bits_per_byte, its code length.  A null text is
     empty; repeated rows count as often as they come; other columns are ignored.
 
-    Documents are dealt into blocks of about 3,000.  A block asks for its own
-    distinct words only, so no task or broadcast holds the vocabulary.
+    Documents are dealt into blocks of about 5,000.  A block asks for its own
+    distinct words and contexts only, so no task or broadcast holds them all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        is_held_out(F.col("doc_id")).alias("held_out"))
-    vocabulary = materialize(docs.select("text", "held_out").mapInPandas(_vocabulary, "spelling binary, n long")
-                             .groupBy("spelling").agg(F.sum("n").alias("n")))
-    total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+    counts = materialize(docs.select("text", "held_out").mapInPandas(_count, "key long, n long")
+                         .groupBy("key").agg(F.sum("n").alias("n")))
+    of_words = counts.where("key < 0")
+    total = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
+    log_p = byte_probabilities(counts.where("key >= 0").withColumnRenamed("key", "coded"))
+    values = of_words.select("key", F.col("n").cast("double").alias("value")).union(log_p)
     blocks = -(-docs.count() // DOCS_PER_BLOCK) or 1
     blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
-    known = blocked.groupBy("block").applyInPandas(_distinct_words, "block int, word long").join(
-        word_probabilities(vocabulary), "word")
+    known = blocked.groupBy("block").applyInPandas(_asked, "block int, key long").join(values, "key")
     scored = blocked.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         _score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bits_per_byte double")
     return scored.select(

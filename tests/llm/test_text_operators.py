@@ -165,12 +165,11 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert languages.identify_languages(docs.limit(0)).count() == 0
 
 
-def _tree_probability(word, counts):
-    """log10 probability of a word by context-tree weighting, written as the recursion that defines it."""
-    def coded(w):
-        full = b" " * (w != b"\n") + w + b" " * (w != b"\n")
-        start = len(full) - len(w) - (w != b"\n")
-        return [(bytes(9) + b" " * (w == b"\n") + full[:k], full[k]) for k in range(start, len(full))]
+def _tree_probability(text, training):
+    """log10 probability of a text by context-tree weighting, written as the recursion that defines it."""
+    def coded(t):
+        full = bytes(9) + b" " + b"".join(w + b" " for w in byte_model.words(t)) + b"\n"
+        return [(full[:k], full[k]) for k in range(10, len(full))]
 
     def estimate(context, depth, prefix, bits, seen):
         """(log probability of the counts, chance of a 1) below the last `depth` bytes of a context."""
@@ -187,21 +186,28 @@ def _tree_probability(word, counts):
         _, deeper, known = estimate(context, depth + 1, prefix, bits, seen)
         return mixed, stop * chance + (1 - stop) * (deeper if known else chance), True
 
-    seen = [(c, b, n) for w, n in counts.items() for c, b in coded(w) if n]
+    seen = [(c, b, 1) for t in training for c, b in coded(t)]
     total = 0.0
-    for context, byte in coded(word):
+    for context, byte in coded(text):
         for bits in range(8):
             one = estimate(context, 0, byte >> 8 - bits, bits, seen)[1]
             total += np.log10(one if byte >> 7 - bits & 1 else 1 - one)
     return total
 
 
-def test_byte_model_equals_its_recursion(spark):
-    counts = {b"abra": 5, b"abrupt": 2, b"cab": 9, b"\n": 4, "é".encode(): 1, b"abrade": 0, b"zzz": 0}
-    vocabulary = spark.createDataFrame(list(counts.items()), "spelling binary, n long")
-    got = {r.word: r.log_p for r in byte_model.word_probabilities(vocabulary).collect()}
-    for word, key in zip(counts, byte_model.word_keys(list(counts)).tolist()):
-        assert abs(got[key] - _tree_probability(word, counts)) < 1e-6
+def test_byte_model_equals_its_recursion(texts):
+    rows = list(enumerate(["abra cab abrupt", "Cab  abra cab", "é a cab", "", "a b a b a b", "b a cab abra", "cab zzz abrade", None, "abrupt cab"]))
+    held_out = {k for k, _ in rows if zlib.crc32(str(k).encode()) % 7 == 2}
+    assert 0 < len(held_out) < len(rows)
+    training = [t for k, t in rows if k not in held_out]
+    for r in byte_model.score_texts(texts(rows)).collect():
+        assert abs(r.score - _tree_probability(rows[r.doc_id][1], training)) < 1e-6
+
+
+def test_byte_model_knows_the_order_of_words(texts):
+    rows = [(k, "on an ox up " * 20) for k in range(30)] + [(100, "up ox an on " * 20)]
+    score = {r.doc_id: r.score for r in byte_model.score_texts(texts(rows)).collect()}
+    assert score[0] > score[100] + 5
 
 
 def test_words_are_counted_and_texts_scored(texts):
