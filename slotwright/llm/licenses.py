@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -94,8 +95,10 @@ RULES = [
     ("Unlicense", ("unlicense",)),
 ]
 
-# A sentence ends at its mark before white space, or at a blank line; a line break alone may be a wrapped sentence.
-_END = re.compile(r"(?<=[.!?:;])\s+|,\s*\n|\n\s*\n")
+# Known sentences may run on past a line break, but not past these.
+_PARAGRAPH = re.compile(r",\s*\n|\n\s*\n")
+# A sentence can begin or end at a mark before white space, and at any line break.
+_BREAK = re.compile(r"(?<=[.!?:;])(\s+)|\n")
 _MARKS = re.compile(r"[^\w.]+|\.(?!\w)")
 _COPYRIGHT = re.compile(r"^\W*(?:copyright\s+(?:\(c\)|©|\d{4})|\(c\)\s|©).*$", re.IGNORECASE | re.MULTILINE)
 
@@ -105,7 +108,28 @@ def normalize(sentence: str) -> str:
     return _MARKS.sub(" ", sentence.lower()).strip()
 
 
-_KNOWN = {normalize(s): name for name, forms in SENTENCES.items() for s in forms}
+def pieces(text: str) -> list[tuple[str, str]]:
+    """The normalised parts of a text between its breaks, each with what joins it to the part before.
+
+    That is " | " after a sentence mark and a space after a mere line break.
+    """
+    out, joint = [], " "
+    for part, space in zip_longest(*[iter(_BREAK.split(text))] * 2):
+        if words := normalize(part):
+            out.append((joint, words))
+            joint = " "
+        if space:
+            joint = " | "
+    return out
+
+
+def _spellings(sentence: str) -> set[str]:
+    """A known sentence as its pieces join up, and as one piece, for texts without space after its marks."""
+    return {"".join(joint + words for joint, words in pieces(sentence)).strip(), normalize(sentence)}
+
+
+_KNOWN = {spelling: name for name, forms in SENTENCES.items() for s in forms for spelling in _spellings(s)}
+_STARTS = {" ".join(ws[:k]) for ws in map(str.split, _KNOWN) for k in range(1, len(ws))}
 _LONGEST = sorted(RULES, key=lambda r: -len(r[1]))
 # Every known sentence has one of these words, so texts without them hold no licence.
 _HINT = re.compile(r"licen[sc]e|permission|redistribut|copyright|neither the name|free software|public domain|obtain a copy",
@@ -113,16 +137,23 @@ _HINT = re.compile(r"licen[sc]e|permission|redistribut|copyright|neither the nam
 
 
 def sentence_ids(text: str) -> list[str | None]:
-    """The identifier of each sentence of a text, None for unknown ones; copyright lines are left out.
+    """The identifiers of the known sentences of a text, None for what stands between; copyright lines are left out.
 
-    A line is also tried by itself, as notices often stand on a line between other text.
+    A known sentence may hold marks and line breaks itself, so the longest run of pieces that is one counts.
     """
     out: list[str | None] = []
-    for sentence in _END.split(_COPYRIGHT.sub("", text)):
-        name = _KNOWN.get(normalize(sentence))
-        for part in [sentence] if name or "\n" not in sentence else sentence.split("\n"):
-            if words := normalize(part):
-                out.append(name or _KNOWN.get(words))
+    for paragraph in _PARAGRAPH.split(_COPYRIGHT.sub("", text)):
+        parts, at = pieces(paragraph), 0
+        while at < len(parts):
+            name, end, joined = None, at + 1, parts[at][1]
+            for k in range(at + 1, len(parts) + 1):
+                if joined in _KNOWN:
+                    name, end = _KNOWN[joined], k
+                if joined not in _STARTS or k == len(parts):
+                    break
+                joined += "".join(parts[k])
+            out.append(name)
+            at = end
     return out
 
 

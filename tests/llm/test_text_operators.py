@@ -238,6 +238,17 @@ def test_licences_follow_ordered_rules(texts):
     assert licenses.scan_licenses(texts(ODD)).where("n_statements > 0").count() == 0
 
 
+def test_every_listed_licence_sentence_is_found():
+    for name, forms in licenses.SENTENCES.items():
+        for form in forms:
+            for text in (form, f"Some text.\n{form}.\nMore text.", f"# {form}\nimport x", form.replace(" ", "\n * ", 1)):
+                assert name in licenses.sentence_ids(text), text
+    assert licenses.find_licenses("// SPDX-License-Identifier: GPL-2.0-only\n") == ["GPL-2.0-only"]
+    assert licenses.find_licenses("SPDX-License-Identifier:MIT") == ["MIT"]
+    assert licenses.find_licenses(licenses.SENTENCES["gpl3-notice"][0] + ".") == ["GPL-3.0-or-later"]
+    assert licenses.find_licenses("He went to MIT. License fees rose.\nMIT.\nLicense") == []
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark, texts):
     items = [(k, prose(30, 500 + k) + " " + prose(8, 900 + k)) for k in range(20)] + [(50, None), (51, "?"), (3, prose(30, 503))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
