@@ -96,9 +96,11 @@ RULES = [
 ]
 
 # Known sentences may run on past a line break, but not past these.
-_PARAGRAPH = re.compile(r",\s*\n|\n\s*\n")
+_PARAGRAPH = re.compile(r"\n\s*\n")
 # A sentence can begin or end at a mark before white space, and at any line break.
 _BREAK = re.compile(r"(?<=[.!?:;])(\s+)|\n")
+_LIST_MARKER = re.compile(r"^([^\w\n]*(?:\d{1,2}|[a-z]|[ivx]{2,4}))[.)][ \t]+", re.IGNORECASE | re.MULTILINE)
+_LONE_MARKER = re.compile(r"\d{1,2}|[a-z]|[ivx]{2,4}")
 _MARKS = re.compile(r"[^\w.]+|\.(?!\w)")
 _COPYRIGHT = re.compile(r"^\W*(?:copyright\s+(?:\(c\)|©|\d{4})|\(c\)\s|©).*$", re.IGNORECASE | re.MULTILINE)
 
@@ -137,12 +139,13 @@ _HINT = re.compile(r"licen[sc]e|permission|redistribut|copyright|neither the nam
 
 
 def sentence_ids(text: str) -> list[str | None]:
-    """The identifiers of the known sentences of a text, None for what stands between; copyright lines are left out.
+    """The identifiers of the known sentences of a text, None for what stands between.
 
+    Copyright lines and list markers are left out.
     A known sentence may hold marks and line breaks itself, so the longest run of pieces that is one counts.
     """
     out: list[str | None] = []
-    for paragraph in _PARAGRAPH.split(_COPYRIGHT.sub("", text)):
+    for paragraph in _PARAGRAPH.split(_LIST_MARKER.sub(r"\1. ", _COPYRIGHT.sub("", text))):
         parts, at = pieces(paragraph), 0
         while at < len(parts):
             name, end, joined = None, at + 1, parts[at][1]
@@ -152,7 +155,8 @@ def sentence_ids(text: str) -> list[str | None]:
                 if joined not in _STARTS or k == len(parts):
                     break
                 joined += "".join(parts[k])
-            out.append(name)
+            if name or not _LONE_MARKER.fullmatch(parts[at][1]):
+                out.append(name)
             at = end
     return out
 

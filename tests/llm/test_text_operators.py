@@ -6,6 +6,7 @@ import os
 import random
 import struct
 import tempfile
+import textwrap
 import zlib
 from math import exp, lgamma, log, pi
 
@@ -249,6 +250,23 @@ def test_every_listed_licence_sentence_is_found():
     assert licenses.find_licenses("He went to MIT. License fees rose.\nMIT.\nLicense") == []
 
 
+def test_standard_licence_texts():
+    conditions = [licenses.SENTENCES[k][0] + "." for k in ("bsd-source", "bsd-binary", "bsd-names")]
+    grant = licenses.SENTENCES["bsd-grant"][0]
+    for marker in ("1. ", "{}. ", "{}) ", "({}) ", "* ", "  - "):
+        for width in (30, 60, 79, 1000):
+            for n, name in ((2, "BSD-2-Clause"), (3, "BSD-3-Clause")):
+                items = [textwrap.fill(marker.format(k + 1) + c, width) for k, c in enumerate(conditions[:n])]
+                for gap in ("\n", "\n\n"):
+                    text = gap.join(["Copyright (c) 2020, A. Person", textwrap.fill(grant, width), *items, "THIS SOFTWARE IS PROVIDED AS IS"])
+                    assert licenses.find_licenses(text) == [name], text
+    wrapped = licenses.SENTENCES["bsd-source"][0].replace("notice, ", "notice,\n   ")
+    assert licenses.sentence_ids(f"1. {wrapped}.") == ["bsd-source"]
+    mit = licenses.SENTENCES["mit-grant"][0].replace(", ", ",\n") + "\n\n" + licenses.SENTENCES["mit-condition"][0] + "."
+    assert licenses.find_licenses(mit) == ["MIT"]
+    assert licenses.find_licenses("Licensed under the GNU General Public License, version\n2. See the file.") == ["GPL-2.0-only"]
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark, texts):
     items = [(k, prose(30, 500 + k) + " " + prose(8, 900 + k)) for k in range(20)] + [(50, None), (51, "?"), (3, prose(30, 503))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
