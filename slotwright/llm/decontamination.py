@@ -138,11 +138,11 @@ def indexes(benchmark: DataFrame) -> Iterator[Index]:
     Word statistics cover all items.  Items without a word are left out; equal
     rows count once.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text rlike '\\\\w'").distinct()
-    n_items = items.count()
-    rounds = -(-n_items // INDEX_ITEMS)
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     terms = F.udf(lambda t: words(t), "array<string>")("text")
-    split = items.select("*", terms.alias("terms"))
+    split = items.select("*", terms.alias("terms")).where(F.size("terms") > 0)
+    n_items = split.count()
+    rounds = -(-n_items // INDEX_ITEMS)
     mean = split.agg(F.avg(F.size("terms"))).first()[0]
     counts = split.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
     for k in range(rounds):

@@ -278,6 +278,14 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark, texts):
     assert decontamination.contaminated(texts(rows), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_in_any_script_are_found(spark, texts):
+    items = [(1, "Какая река протекает через старый город? Ответ: широкая северная река."), (2, "ποιο βουνό είναι το πιο ψηλό στη χώρα")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(k, f"{prose(70, k)} {t} {prose(90, k)}") for k, t in items] + [(3, prose(90, 3))]
+    found = decontamination.contaminated(texts(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
+
+
 def test_empty_tables(spark, texts):
     none = texts([])
     for operator in (jaccard_join.similar_texts, fingerprints.compare_with_next, secrets.scan_secrets,
