@@ -6,8 +6,10 @@ training text is a series of overlapping passages, and every passage is a
 query.  A block is opened only if the sum of those highest weights reaches the
 threshold (block-max WAND), so hardly any postings are read for clean text.
 
-An item's weights are divided by its own score as a query, so one threshold
-serves short and long items.  What reaches it is then verified: enough of the
+An item longer than a step between passages is indexed as overlapping sections
+of that length, so that some passage holds each of them whole.  A section's
+weights are divided by its own score as a query, so one threshold serves short
+and long items.  What reaches it is then verified: enough of the
 item's question and of its answer must stand in the text word for word.
 """
 
@@ -27,11 +29,12 @@ from slotwright.llm.shingles import distinct
 K1, B = 1.2, 0.75
 PASSAGE_WORDS = 128
 STEP_WORDS = 64
-LEAST_SCORE = 0.6  # of the item's own score
+SECTION_STEP = 32  # words from one section of a long item to the next
+LEAST_SCORE = 0.6  # of the section's own score
 LEAST_OVERLAP = 0.5  # of the word runs of the question, and of the answer
 RUN_WORDS = 5
-BLOCK_ITEMS = 4
-INDEX_ITEMS = 4096  # items of one index; a larger benchmark is searched in several rounds
+BLOCK_SECTIONS = 4
+INDEX_SECTIONS = 4096  # sections of items in one index; a larger benchmark is searched in several rounds
 
 _WORD = re.compile(r"\w+")
 
@@ -48,6 +51,12 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return words(" ".join(parts[:-1])) if len(parts) > 1 else words(text), words(parts[-1]) if len(parts) > 1 else []
 
 
+def sections(ws: list[str]) -> list[list[str]]:
+    """An item's words in overlapping runs of at most a step between passages; the last ends with the item."""
+    last = max(len(ws) - STEP_WORDS, 0)
+    return [ws[k:k + STEP_WORDS] for k in [*range(0, last, SECTION_STEP), last]]
+
+
 @dataclass
 class Index:
     """Postings by word and block, with the highest weight per word and block."""
@@ -57,36 +66,37 @@ class Index:
     vocabulary: dict[str, int]
     highest: np.ndarray  # words x blocks
     starts: np.ndarray  # words x (blocks + 1), into the postings
-    posted: np.ndarray  # item of each posting
+    posted: np.ndarray  # section of each posting
+    owners: list[int]  # item of each section, by its place
     weights: np.ndarray
 
 
 def build_index(items: list[tuple[int, str]], document_counts: dict[str, int], n_items: int, mean_words: float) -> Index:
     """Index some items of a benchmark whose statistics are over all `n_items`."""
-    # items of like length share a block, which keeps its highest weights tight
-    items = sorted(((i, t, words(t)) for i, t in items), key=lambda x: len(x[2]))
+    # sections of like length share a block, which keeps its highest weights tight
+    indexed = sorted(((place, ws) for place, (_, t) in enumerate(items) for ws in sections(words(t))), key=lambda x: len(x[1]))
     vocabulary: dict[str, int] = {}
     postings = []
-    for k, (_, _, ws) in enumerate(items):
+    for k, (_, ws) in enumerate(indexed):
         weight = {}
         for w in set(ws):
             n, df = ws.count(w), document_counts[w]
             idf = np.log(1 + (n_items - df + 0.5) / (df + 0.5))
             weight[w] = idf * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ws) / mean_words))
         own = sum(weight.values())
-        postings += [(vocabulary.setdefault(w, len(vocabulary)), k // BLOCK_ITEMS, k, v / own) for w, v in weight.items()]
+        postings += [(vocabulary.setdefault(w, len(vocabulary)), k // BLOCK_SECTIONS, k, v / own) for w, v in weight.items()]
     postings.sort()
-    word, block, item, weight = (np.array(x) for x in zip(*postings))
+    word, block, section, weight = (np.array(x) for x in zip(*postings))
     blocks = int(block.max()) + 1
     highest = np.zeros((len(vocabulary), blocks), np.float32)
     np.maximum.at(highest, (word, block), weight)
     starts = np.searchsorted(word * blocks + block, np.arange(len(vocabulary))[:, None] * blocks + np.arange(blocks + 1))
-    return Index([i for i, _, _ in items], [question_and_answer(t) for _, t, _ in items], vocabulary, highest, starts,
-                 item, weight.astype(np.float32))
+    return Index([i for i, _ in items], [question_and_answer(t) for _, t in items], vocabulary, highest, starts,
+                 section, [place for place, _ in indexed], weight.astype(np.float32))
 
 
 def search(ws: list[str], index: Index) -> dict[int, float]:
-    """Items (by place in the index) that some passage of a text reaches, with their best score."""
+    """Items (by place in the index) with a section that some passage of a text reaches, and its best score."""
     get = index.vocabulary.get
     ids = np.fromiter((get(w, -1) for w in ws), np.int64, len(ws))
     at = np.flatnonzero(ids >= 0)
@@ -106,10 +116,11 @@ def search(ws: list[str], index: Index) -> dict[int, float]:
         score: dict[int, float] = {}
         for low, high in zip(index.starts[of_passage, b], index.starts[of_passage, b + 1]):
             for k in range(low, high):
-                item = int(index.posted[k])
-                score[item] = score.get(item, 0.0) + float(index.weights[k])
-        for item, s in score.items():
+                section = int(index.posted[k])
+                score[section] = score.get(section, 0.0) + float(index.weights[k])
+        for section, s in score.items():
             if s >= LEAST_SCORE:
+                item = index.owners[section]
                 best[item] = max(s, best.get(item, 0.0))
     return best
 
@@ -133,7 +144,7 @@ def contained_items(text: str | None, index: Index) -> list[tuple[int, float, fl
 
 
 def indexes(benchmark: DataFrame) -> Iterator[Index]:
-    """Indexes of `benchmark` (item_id, text) with at most 4096 items each, built one at a time.
+    """Indexes of `benchmark` (item_id, text) with about 4096 sections each, built one at a time.
 
     Word statistics cover all items.  Items without a word are left out; equal
     rows count once.
@@ -141,8 +152,9 @@ def indexes(benchmark: DataFrame) -> Iterator[Index]:
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     terms = F.udf(lambda t: words(t), "array<string>")("text")
     split = items.select("*", terms.alias("terms")).where(F.size("terms") > 0)
-    n_items = split.count()
-    rounds = -(-n_items // INDEX_ITEMS)
+    further = F.ceil(F.greatest(F.size("terms") - STEP_WORDS, F.lit(0)) / SECTION_STEP)
+    n_items, n_sections = split.agg(F.count(F.lit(1)), F.coalesce(F.sum(further + 1), F.lit(0))).first()
+    rounds = -(-n_sections // INDEX_SECTIONS)
     mean = split.agg(F.avg(F.size("terms"))).first()[0]
     counts = split.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
     for k in range(rounds):
@@ -168,8 +180,8 @@ def items_in(text: Column, index: Index) -> Column:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that stand in `docs` (doc_id, text): one row per document row and item.
 
-    Returns doc_id, item_id, score (BM25, as a share of the item's own score),
-    question_overlap and answer_overlap.  Null and empty texts contain none.
+    Returns doc_id, item_id, score (BM25, as a share of the own score of the
+    item or, if it is long, of its best section), question_overlap and answer_overlap.  Null and empty texts contain none.
     """
     out = docs.sparkSession.createDataFrame(
         [], "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")

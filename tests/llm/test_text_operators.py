@@ -286,6 +286,14 @@ def test_benchmark_items_in_any_script_are_found(spark, texts):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
 
 
+def test_long_benchmark_items_are_found(spark, texts):
+    items = [(k, prose(n, 700 + k) + " " + prose(8, 800 + k)) for k, n in enumerate((30, 60, 100, 250, 600))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(k, f"{prose(75 + k, k)} {t} {prose(90, 50 + k)}") for k, t in items] + [(9, prose(900, 9))]
+    found = decontamination.contaminated(texts(rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k, _ in items]
+
+
 def test_empty_tables(spark, texts):
     none = texts([])
     for operator in (jaccard_join.similar_texts, fingerprints.compare_with_next, secrets.scan_secrets,
