@@ -3,7 +3,7 @@
 Each stage reads all that the one before it kept:
 
 1. texts without a recognisable language go;
-2. of each group of near-duplicate texts the document with the lowest id stays;
+2. of each group of near-duplicate texts one document with the lowest id stays;
 3. texts that contain benchmark items go;
 4. secrets in the remaining texts are replaced by a mark;
 5. the texts are tokenized and packed into sequences.
@@ -17,10 +17,9 @@ import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotwright.llm.decontamination import without_benchmark
-from slotwright.llm.jaccard_join import similar_texts
+from slotwright.llm.jaccard_join import ROW, similar_rows, with_row_keys
 from slotwright.llm.languages import with_known_language
 from slotwright.llm.packing import pack
 from slotwright.llm.secrets import redact_secrets
@@ -32,11 +31,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows without an id stay, and of rows that share the lowest id one stays."""
-    others = similar_texts(docs).where("class_id <> doc_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(
-        kept.where("doc_id is null")).select(*docs.columns)
+    """Of each group one row stays, whether or not ids are missing or shared."""
+    keyed = with_row_keys(docs)
+    others = similar_rows(keyed).where(f"first_row <> {ROW}").select(ROW)
+    return keyed.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

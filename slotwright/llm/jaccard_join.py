@@ -32,6 +32,7 @@ TREES = 16
 FULL_LENGTH = 8
 TARGET_RECALL = 0.99
 BLOCK = 512  # texts of one side of a verification task
+ROW = "_row"  # column that tells rows apart, as ids can be missing or shared
 
 
 def prefix_length(threshold: float, trees: int = TREES, target: float = TARGET_RECALL) -> int:
@@ -65,7 +66,7 @@ def set_key(shingles: np.ndarray) -> bytes:
 def _sketch(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for f in frames:
         sets = [shingle_hashes(t) for t in f.text]
-        yield pd.DataFrame({"doc_id": f.doc_id,
+        yield pd.DataFrame({ROW: f[ROW], "doc_id": f.doc_id,
                             "set_key": [set_key(s) if len(s) else None for s in sets],
                             "prefixes": [tree_prefixes(s, length) if len(s) else None for s in sets]})
 
@@ -144,28 +145,28 @@ def _verify(frames: Iterator[pd.DataFrame], threshold: float, length: int) -> It
             if key != node:
                 yield from close()
                 node, sides = key, ({}, {})
-            # an id that several rows share brings their texts along: only the one of this set counts
-            if set_id not in sides[side] and set_key(s := shingle_hashes(text)) == set_id:
-                sides[side][set_id] = (copies, s)
+            sides[side][set_id] = (copies, shingle_hashes(text))
     yield from close()
 
 
-def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Join `docs` (doc_id, text) with itself on shingle sets at least `threshold` similar.
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with a key of its own for each row, checkpointed so that every read sees the same keys."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
-    Returns one row per document: doc_id, class_id (the smallest doc_id that a
-    chain of links reaches) and n_links (how many other documents are at least
-    that similar, copies included).  A text without a word, null or empty, is
-    like nothing: it is its own class with no links.  Repeated rows count as
-    copies; a row without an id has a null class unless a copy has one.
-    Other columns are ignored.
+
+def similar_rows(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """As `similar_texts`, for `docs` from `with_row_keys`.
+
+    Also returns each row's key and first_row, the key of the row that comes
+    first in its class: one with the lowest doc_id, or any if none has an id.
     """
     length = prefix_length(threshold)
-    sketches = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        partial(_sketch, length=length), "doc_id long, set_key binary, prefixes array<long>"))
+    sketches = materialize(docs.select(ROW, F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
+        partial(_sketch, length=length), f"{ROW} long, doc_id long, set_key binary, prefixes array<long>"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
     classes = materialize(sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")))
-    below = classes.select("set_key", "first_id", "copies", F.posexplode("prefixes").alias("tree", "prefix"))
+        F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")))
+    below = classes.select("set_key", F.col(f"first.{ROW}").alias(ROW), "copies", F.posexplode("prefixes").alias("tree", "prefix"))
     # trees often gather the same texts below a node: one of those nodes is enough, the first
     nodes = (below.groupBy("tree", "prefix")
              .agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("who"))
@@ -175,23 +176,38 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     members = (below.join(nodes, ["tree", "prefix"])
                .withColumn("own", F.pmod(F.xxhash64("set_key", F.lit(7)), blocks).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-               .select("tree", "prefix", "set_key", "first_id", "copies", F.least("own", "other").alias("i"),
+               .select("tree", "prefix", "set_key", ROW, "copies", F.least("own", "other").alias("i"),
                        F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), F.col("text").cast("string"))
+    texts = docs.select(ROW, F.col("text").cast("string"))
     pair = ["tree", "prefix", "i", "j"]
-    found = materialize(members.join(texts, "first_id").repartition(*pair).sortWithinPartitions(*pair).mapInPandas(
+    found = materialize(members.join(texts, ROW).repartition(*pair).sortWithinPartitions(*pair).mapInPandas(
         partial(_verify, threshold=threshold, length=length), "set_key binary, links long, neighbour binary"))
     groups = connected_components(found.select(F.col("set_key").alias("a"), F.col("neighbour").alias("b")))
     links = found.groupBy("set_key").agg(F.sum("links").alias("links"))
-    joined = materialize(classes.select("set_key", "first_id", "copies").join(links, "set_key", "left")
+    joined = materialize(classes.select("set_key", "first", "copies").join(links, "set_key", "left")
                          .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
                          .withColumn("component", F.coalesce("component", "set_key")))
-    lowest = joined.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    lowest = joined.groupBy("component").agg(F.min("first").alias("lowest"))
     per_class = joined.join(lowest, "component").select(
-        "set_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sketches.select("doc_id", "set_key").join(per_class, "set_key", "left").select(
-        "doc_id", F.coalesce("class_id", F.when(F.col("set_key").isNull(), F.col("doc_id"))).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+        "set_key", "lowest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = sketches.select(ROW, "doc_id", "set_key").join(per_class, "set_key", "left").withColumn(
+        "lowest", F.coalesce("lowest", order))
+    return found.select("doc_id", F.col("lowest.doc_id").alias("class_id"),
+                        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                        ROW, F.col(f"lowest.{ROW}").alias("first_row"))
+
+
+def similar_texts(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Join `docs` (doc_id, text) with itself on shingle sets at least `threshold` similar.
+
+    Returns one row per document: doc_id, class_id (the smallest doc_id that a
+    chain of links reaches) and n_links (how many other documents are at least
+    that similar, copies included).  A text without a word, null or empty, is
+    like nothing: it is its own class with no links.  Repeated rows count as
+    copies; class_id is null where no row of the class has an id.
+    Other columns are ignored.
+    """
+    return similar_rows(with_row_keys(docs.select("doc_id", "text")), threshold).drop(ROW, "first_row")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from slotwright.llm import byte_model, decontamination, fingerprints, jaccard_join, languages, licenses, packing
 from slotwright.llm import secrets, token_files, warc
 from slotwright.llm.shingles import shingle_hashes
@@ -52,6 +53,19 @@ def test_similarity_is_verified_between_blocks(texts, monkeypatch):
     assert {(r.class_id, r.n_links) for r in jaccard_join.similar_texts(texts(rows)).collect()} == {(0, 9)}
 
 
+def test_texts_without_or_with_shared_ids_are_joined(spark, texts):
+    base = prose(200, 3)
+    near = [f"{base} {w}" for w in VOCABULARY[:3]]
+    rows = [(None, near[0]), (None, near[0]), (None, near[1]), (5, near[2]), (7, prose(90, 7)), (7, prose(90, 8)), (None, prose(90, 9)),
+            (None, prose(90, 9)), (8, None), (8, "")]
+    got = jaccard_join.similar_texts(texts(rows)).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in got) == sorted(
+        [(0, 5, 3)] * 3 + [(5, 5, 3)] + [(7, 7, 0)] * 2 + [(0, 0, 1)] * 2 + [(8, 8, 0)] * 2)
+    kept = corpus_pipeline.drop_near_duplicates(spark, texts(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        [(5, near[2]), (7, rows[4][1]), (7, rows[5][1]), (0, rows[6][1]), (8, ""), (8, "")])
+
+
 def test_fingerprints_add_up():
     a, b = "first\nsecond paragraph", "third one\nfourth"
     f = fingerprints.fingerprint
