@@ -3,8 +3,8 @@
 Both supported vocabularies split a text into words before they merge bytes,
 and no word reaches across a single space.  The ids
 of a text are therefore the ids of its pieces in order, and each distinct
-piece needs encoding once per worker.  Strings that name special tokens are
-ordinary text here.
+piece needs encoding once per worker.  Texts that hold the string of an added
+token, such as an end mark, go through the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -79,7 +79,8 @@ class Encoder:
     """
 
     def __init__(self, path: str, spaces: bool):
-        tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = tokenizer = Tokenizer.from_file(path)
+        self._added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._pieces = PieceIds(tokenizer)
         self._after_space = PieceIds(tokenizer, " ") if spaces else self._pieces
         self._spaces = spaces
@@ -88,6 +89,9 @@ class Encoder:
         """The ids of a text; none for a null or empty one."""
         if not text:
             return b""
+        if any(token in text for token in self._added):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         if not self._spaces:
             return b"".join(map(self._pieces.__getitem__, text.replace("\n", " ").split(" ")))
         first, *rest = text.split(" ")

@@ -89,7 +89,6 @@ def test_fingerprints_of_edited_texts(texts):
 def _tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
     return path, lambda text, end: np.array(t.encode(text or "", add_special_tokens=False).ids + [end], "<u4").tobytes()
 
 
@@ -107,14 +106,15 @@ def test_token_files_round_trip(spark, texts):
 
 def test_packing_places_every_piece_once(texts):
     path, ids = _tokenizer("word_bpe_49k.json")
-    got = packing.pack(texts(ODD), path, capacity=100).toPandas().sort_values(["sequence_id", "offset"])
+    rows = [*ODD, (97, "<|startoftext|>One  two<|endoftext|> three <|endoftext|>")]
+    got = packing.pack(texts(rows), path, capacity=100).toPandas().sort_values(["sequence_id", "offset"])
     ends = got.groupby("sequence_id").length.cumsum()
     assert (ends - got.length == got.offset).all() and ends.max() <= 100
-    whole = {i: ids(t, packing.END_ID) for i, t in ODD if i is not None}
+    whole = {i: ids(t, packing.END_ID) for i, t in rows if i is not None}
     for r in got[got.doc_id.notna()].itertuples():
         part = whole[r.doc_id][4 * r.start:4 * (r.start + r.length)]
         assert zlib.crc32(part) == r.ids_crc32 and r.start == 100 * r.piece
-    assert got.length.sum() == sum(len(ids(t, 0)) // 4 for _, t in ODD)
+    assert got.length.sum() == sum(len(ids(t, 0)) // 4 for _, t in rows)
 
 
 def test_packing_plan_is_tight():
