@@ -1,4 +1,3 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -9,11 +8,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir(sf: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return str(Path(root) / sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

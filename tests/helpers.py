@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
+from pathlib import Path
+
+
+def data_dir(sf: str) -> str:
+    """The folder of test tables of one size."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / sf)
 
 
 def norm(v):

@@ -6,7 +6,7 @@ import json
 import re
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from slotwright.plans import jobs
 from slotwright.sources.tables import read_table

@@ -3,7 +3,7 @@
 import collections
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 from ledger_model import replay_model
 
 from slotwright.operators import ledger

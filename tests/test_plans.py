@@ -1,7 +1,7 @@
 """Plan properties: Python only where bodies are decoded, filters pushed to the scans."""
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from slotwright.plans import jobs
 

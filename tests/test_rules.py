@@ -28,18 +28,16 @@ def users(spark):
                                   ("u2", "taken@x", "user", None, T0)], USER_SCHEMA)
 
 
-@pytest.mark.parametrize("text,minutes", [
-    # two digits or one, with an optional plus sign
-    ("07:45", 465), ("7:45", 465), ("7:5", 425), ("+7:05", 425), ("0:0", 0), ("21:07", 1267), ("23:58", 1438),
-    # outside the clock
-    ("25:10", None), ("17:61", None), ("-3:20", None),
-    # not two numbers around one colon, or over five characters
-    ("+07:05", None), ("noon", None), ("7h45", None), ("7:4x", None), ("7", None), (":", None), ("007:45", None), ("7:045", 465),
-    ("7:45:00", None), ("7:45 ", None), ("\t7:45", None), ("7pm", None),
-])
-def test_time_strings(spark, text, minutes):
-    got = spark.createDataFrame([(text,)], "s string").select(time_of_day_minutes("s").alias("m")).first().m
-    assert got == minutes
+def test_time_strings(spark):
+    """H:M is the hour 0 to 23 and the minute 0 to 59, each a whole number of any width, in at most five characters."""
+    clock = [(h, m) for h in (-1, 0, 5, 23, 24) for m in (-1, 0, 5, 59, 60)]
+    want = {f"{h:{w}}:{m:{w}}": h * 60 + m if 0 <= h < 24 and 0 <= m < 60 else None
+            for h, m in clock for w in ("", "02", "+")}
+    want = {text: minutes if len(text) <= 5 else None for text, minutes in want.items()}
+    # one part missing, too many, or not a number
+    want |= dict.fromkeys(["", ":", "5", "5:", ":5", "5.5", "5:5:5", "a:5", "5:b", "5 :5", "5: 5", " 5:5", "5:5 "])
+    rows = spark.createDataFrame([(t,) for t in want], "s string").select("s", time_of_day_minutes("s").alias("m"))
+    assert {r.s: r.m for r in rows.collect()} == want
 
 
 def _schedule(spark, days, start, end):
@@ -54,6 +52,7 @@ def _schedule(spark, days, start, end):
     ([3, 6], "13:10", "15:45", "2025-05-17", 5),
     ([2, 4], "13:10", "15:45", "2025-05-14", 0),
     ([6, 6, 6], "6:30", "7:00", "2025-05-17", 1),
+    ([3], "0:00", "23:59", "2025-05-14", 47),
     ([3], "6:30", "6:59", "2025-05-14", 0),
     ([3], "16:00", "16:00", "2025-05-14", 0),
     ([3], "16:00", "11:30", "2025-05-14", 0),

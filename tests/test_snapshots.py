@@ -2,8 +2,7 @@
 
 import tempfile
 
-from conftest import data_dir
-from helpers import bag
+from helpers import bag, data_dir
 
 from slotwright.operators import accounts, ledger, seeding, snapshots
 from slotwright.sources.tables import read_table

@@ -1,8 +1,7 @@
 """Each job with check SQL returns exactly the rows the SQL returns."""
 
 import pytest
-from conftest import data_dir
-from helpers import bag, duck
+from helpers import bag, data_dir, duck
 
 from slotwright.plans import jobs
 from slotwright.plans.sql_checks import SQL

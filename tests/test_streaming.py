@@ -5,7 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from slotwright.operators import ledger
 from slotwright.sources.tables import read_table

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from slotwright.operators import accounts, availability, export, ingest, requests, slots
 from slotwright.sources.schemas import BOOKING_REQUESTS
