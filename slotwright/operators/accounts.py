@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwright.functions.ids import is_uuid, stable_id
@@ -73,6 +73,11 @@ def created_rooms(outcomes: DataFrame) -> DataFrame:
         F.col("ts").alias("created_at"))
 
 
+def schedule_id(request_id: Column) -> Column:
+    """The id of the schedule that a request creates."""
+    return stable_id("schedule", request_id)
+
+
 @dataclass
 class ScheduleWrites:
     outcomes: DataFrame
@@ -100,7 +105,7 @@ def create_schedules(api: DataFrame, users: DataFrame, rooms: DataFrame, schedul
     outcome = F.coalesce("pre", F.when(F.col("_won"), F.lit("CREATED")).otherwise(F.lit("SCHEDULE_EXISTS")))
     v = v.withColumn("outcome", outcome)
     won = v.filter(F.col("outcome") == "CREATED")
-    new_sched = won.select(stable_id("schedule", F.col("request_id")).alias("id"),
+    new_sched = won.select(schedule_id(F.col("request_id")).alias("id"),
                            F.col("stored_room").alias("room_id"), "days_of_week", "start_time", "end_time",
                            F.col("ts").alias("created_at"))
     week = won.select("request_id", F.col("stored_room").alias("room_id"), "days_of_week", "start_min", "end_min",

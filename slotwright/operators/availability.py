@@ -86,7 +86,7 @@ def free_capacity_by_day(slots: DataFrame, bookings: DataFrame) -> DataFrame:
                          F.count_if(F.col("nfree") > 0).cast("bigint").alias("rooms_with_free")))
 
 
-def _checked_list_requests(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
+def checked_list_requests(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataFrame:
     """List-slots requests with their outcome and the stored room id.
 
     Outcome, first that applies: UNAUTHORIZED (no such actor),
@@ -110,10 +110,10 @@ def asked_room_days(api: DataFrame, users: DataFrame, rooms: DataFrame) -> DataF
 
     Columns: request_id, ts, actor_id, room_id (the stored id), slot_date.
     """
-    return _checked_list_requests(api, users, rooms).filter(F.col("outcome") == "OK").drop("outcome")
+    return checked_list_requests(api, users, rooms).filter(F.col("outcome") == "OK").drop("outcome")
 
 
-def _backfill(asked: DataFrame, schedules: DataFrame, slots: DataFrame) -> DataFrame:
+def backfill(asked: DataFrame, schedules: DataFrame, slots: DataFrame) -> DataFrame:
     from slotwright.functions.times import in_booking_horizon
     from slotwright.operators.slots import slots_for_dates, usable_schedules
     asked = asked.filter(in_booking_horizon("slot_date", F.col("ts")))
@@ -144,7 +144,7 @@ def backfill_slots(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules
     generated once and credited to its first request in (ts, request_id)
     order.
     """
-    return _backfill(asked_room_days(api, users, rooms), schedules, slots)
+    return backfill(asked_room_days(api, users, rooms), schedules, slots)
 
 
 def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, schedules: DataFrame,
@@ -160,7 +160,7 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     """
     from slotwright.operators.slots import usable_schedules
     # Read four times below: the log is scanned and checked once.
-    v = materialize(_checked_list_requests(api, users, rooms))
+    v = materialize(checked_list_requests(api, users, rooms))
     ok = v.filter(F.col("outcome") == "OK").drop("outcome")
     usable = usable_schedules(schedules).select("room_id").distinct().withColumn("_usable", F.lit(True))
     wanted = ok.select("room_id", "slot_date").distinct()
@@ -169,7 +169,7 @@ def answer_availability(api: DataFrame, users: DataFrame, rooms: DataFrame, sche
     active = active_slot_ids(bookings)
     free = s.join(active, s["id"] == active["slot_id"], "left_anti")
     stored_lists = free.groupBy("room_id", "slot_date").agg(F.collect_list("start_time").alias("_stored"))
-    new = _backfill(ok, schedules, slots)
+    new = backfill(ok, schedules, slots)
     new_lists = new.groupBy("room_id", "slot_date").agg(
         F.first("first_ts").alias("_fts"), F.first("first_request_id").alias("_frid"),
         F.collect_list("start_time").alias("_new"))

@@ -30,6 +30,7 @@ that against a plain Python model.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -319,6 +320,24 @@ def merged_bookings(rp: Replay, bookings: DataFrame) -> DataFrame:
     return old.join(new.select("id"), "id", "left_anti").unionByName(new)
 
 
+def occupancy_changes(rp: Replay, bookings: DataFrame) -> DataFrame:
+    """When each slot becomes taken or free during a replay.
+
+    Columns: slot_id, at (microseconds; null for what holds from the start),
+    request_id (null likewise) and taken: 1 when the slot is booked, -1 when it is freed.
+    """
+    released = rp.stored_released.select(F.col("stored_id").alias("id"), "release")
+    held = (bookings.filter(F.col("status") == "active").select("id", "slot_id").join(released, "id", "left")
+            .groupBy("slot_id").agg(F.count_if(F.col("release").isNull()).alias("_kept"), F.max("release").alias("_free")))
+    nothing = F.lit(None).cast("bigint")
+    changes = [held.select("slot_id", nothing.alias("at"), nothing.alias("request_id"), F.lit(1).alias("taken"))]
+    for df, pos, taken in ((held.filter("_kept = 0"), "_free", -1), (rp.admitted, "pos", 1),
+                           (rp.admitted.filter(F.col("release").isNotNull()), "release", -1)):
+        changes.append(df.select("slot_id", F.unix_micros(f"{pos}.t").alias("at"), F.col(f"{pos}.r").alias("request_id"),
+                                 F.lit(taken).alias("taken")))
+    return reduce(DataFrame.unionByName, changes)
+
+
 def outcome_summary(rp: Replay) -> DataFrame:
     from slotwright.operators.outcomes import label_outcomes
     counts = rp.outcomes.groupBy("op", "outcome").agg(F.count(F.lit(1)).alias("requests"))

@@ -15,14 +15,19 @@ from slotwright.operators import (
     accounts,
     audits,
     availability,
+    choices,
     export,
+    forecast,
     ledger,
     listings,
     lookups,
     requests,
     sampling,
+    service,
     slots,
+    snapshots,
     stats,
+    upkeep,
 )
 from slotwright.runtime import configure
 from slotwright.sources.tables import read_table
@@ -456,11 +461,15 @@ def audit_user_overlaps(spark, sf_dir):
 # keeping its checkpoint and outputs under the session's checkpoint folder, and
 # returns the final result read back from what the stream committed.
 
-def _stream_base(spark, name):
+def _new_folder(spark, kind, name):
+    """A folder of its own for one run, under the session's checkpoint folder."""
     import uuid
     from slotwright.runtime import checkpoint_dir
-    root = checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{kind}/{name}-{uuid.uuid4().hex}"
+
+
+def _stream_base(spark, name):
+    return _new_folder(spark, "streams", name)
 
 
 def _run_ledger_stream(spark, sf_dir):
@@ -520,3 +529,49 @@ def release_delays(spark, sf_dir):
 def slot_coverage(spark, sf_dir, first_date="2025-03-17", last_date="2025-04-13"):
     """Per room over a date range: expected, present, missing and extra slots, and the coverage share."""
     return slots.slot_coverage(_t(spark, sf_dir, "schedules"), _t(spark, sf_dir, "slots"), first_date, last_date)
+
+
+# --- changes to the whole store -------------------------------------------------------------------
+# These jobs write the tables they change to `folder`, or to a new one under the
+# session's checkpoint folder, and return what was done.
+
+def replay_api_log(spark, sf_dir, folder=None):
+    """The answer to every API request, each with all earlier ones in effect; writes the five resulting tables."""
+    t = _reader(spark, sf_dir)
+    after = service.replay_service(t("api_requests"), t("users"), t("rooms"), t("schedules"), t("slots"), t("bookings"))
+    snapshots.write_store(after, folder or _new_folder(spark, "stores", "api-log"))
+    return after.answers
+
+
+def find_alternative_slots(spark, sf_dir):
+    """For creates refused on a taken slot: how many other rooms would have done, and the best of them."""
+    t = _reader(spark, sf_dir)
+    return choices.find_alternatives(_replay(spark, sf_dir), t("slots"), t("rooms"), t("bookings"))
+
+
+def relocate_room_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF, room_ids=None, folder=None):
+    """Where the upcoming bookings of closing rooms can go; writes the bookings table after the moves."""
+    t = _reader(spark, sf_dir)
+    moves, bookings = choices.relocate_bookings(t("rooms"), t("slots"), t("bookings"), as_of, room_ids)
+    snapshots.write_tables(folder or _new_folder(spark, "stores", "relocated"), bookings=bookings)
+    return moves
+
+
+def forecast_slot_bookings(spark, sf_dir, as_of="2025-03-10T00:00:00Z"):
+    """How likely each slot of the coming week is to be booked, learned from past slots."""
+    return forecast.forecast_slot_bookings(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"), as_of)
+
+
+def merge_duplicate_users(spark, sf_dir, folder=None):
+    """Accounts merged into a person's oldest one, with the bookings moved; writes users and bookings."""
+    merged, users, bookings = upkeep.merge_duplicate_users(_t(spark, sf_dir, "users"), _t(spark, sf_dir, "bookings"))
+    snapshots.write_tables(folder or _new_folder(spark, "stores", "merged"), users=users, bookings=bookings)
+    return merged
+
+
+def archive_past_slots(spark, sf_dir, cutoff="2025-03-01T00:00:00Z", folder=None):
+    """Slots that ended before a cutoff, with their bookings; writes a monthly archive and the remaining store."""
+    t = _reader(spark, sf_dir)
+    archive = upkeep.archive_past_slots(t("slots"), t("bookings"), t("rooms"), cutoff)
+    snapshots.write_archive(archive, folder or _new_folder(spark, "stores", "archive"))
+    return archive.report

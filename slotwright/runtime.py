@@ -128,3 +128,21 @@ def first_after(points: DataFrame, queries: DataFrame, key: str, partitions: int
         .rowsBetween(Window.unboundedPreceding, -1)))
     out = local.join(later.select(key, "_chunk", "_later"), [key, "_chunk"], "left")
     return out.select("qid", F.coalesce("_local", "_later").alias("next_pt"))
+
+
+def running_total(df: DataFrame, key: str, order: Sequence[str], value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add the sum of `value` over the rows of `key` up to and including each row, in `order`.
+
+    Rows are range-partitioned on key and order, so a key with a third of all
+    rows is spread over several partitions; each adds up its own part and
+    starts from the total of the key's parts before it.
+    """
+    n = partitions or shuffle_partitions(df.sparkSession)
+    parts = materialize(df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id()))
+    up_to_here = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = parts.groupBy(key, "_part").agg(F.sum(value).alias("_sum")).select(
+        key, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier"))
+    return (parts.withColumn(name, F.sum(value).over(up_to_here)).join(earlier, [key, "_part"])
+            .withColumn(name, F.col(name) + F.col("_earlier")).drop("_part", "_earlier"))
