@@ -4,6 +4,10 @@ A text is cut into sentences, and each normalised sentence is looked up among
 those of known licences.  The identifiers found, in order, are then matched
 against rules: a licence is named where its sequence of sentences occurs
 without an unknown sentence between, longest rule first.
+
+Where a known sentence leaves room for words of the author's own, such as the
+name of who holds the copyright, those words are replaced by the usual ones first.
+An SPDX expression is read as one sentence for each licence in it.
 """
 
 from __future__ import annotations
@@ -51,12 +55,28 @@ SENTENCES = {
                    "Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-only"],
     "gpl2-short": ["This work is licensed under the GNU General Public License, version 2",
                    "Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0-only"],
-    "gpl3-notice": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                    "General Public License as published by the Free Software Foundation, either version 3 of the "
-                    "License, or (at your option) any later version"],
-    "gpl2-notice": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
-                    "General Public License as published by the Free Software Foundation; either version 2 of the "
-                    "License, or (at your option) any later version"],
+    # The notices of the GNU licences differ in name, version and marks only.
+    **{key: [f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             f"{name} as published by the Free Software Foundation{mark} either version {version} of the License, or "
+             f"(at your option) any later version" for mark in ",;"]
+       for key, name, version in [("gpl3-notice", "General Public License", "3"),
+                                  ("gpl2-notice", "General Public License", "2"),
+                                  ("lgpl3-notice", "Lesser General Public License", "3"),
+                                  ("lgpl21-notice", "Lesser General Public License", "2.1"),
+                                  ("lgpl2-notice", "Library General Public License", "2"),
+                                  ("agpl3-notice", "Affero General Public License", "3")]},
+    "gnu-sample": ["one line to give the program's name and a brief idea of what it does",
+                   "one line to give the library's name and a brief idea of what it does"],
+    # How the full texts begin.
+    "apache-text": ["Apache License Version 2.0, January 2004"],
+    "gpl3-text": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "gpl2-text": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "lgpl3-text": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "lgpl21-text": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "lgpl2-text": ["GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "agpl3-text": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "mpl2-text": ["Mozilla Public License Version 2.0"],
+    "boost-text": ["Boost Software License - Version 1.0 - August 17th, 2003"],
     "mpl2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
                     "SPDX-License-Identifier: MPL-2.0"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0",
@@ -68,8 +88,43 @@ SENTENCES = {
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
-# Ordered sentence identifiers that state a licence.
+# Licences that a text may state by name ("licensed under the ...") or by an SPDX tag, with names in use.
+NAMES = {
+    "0BSD": [], "AFL-3.0": [], "AGPL-3.0-only": ["GNU Affero General Public License v3.0", "AGPLv3"],
+    "AGPL-3.0-or-later": [], "Apache-1.1": [], "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"], "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"], "BSL-1.0": ["Boost Software License 1.0"],
+    "CC-BY-4.0": [], "CC-BY-NC-4.0": [], "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"], "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0"], "CC-BY-SA-3.0": ["CC BY-SA 3.0"], "CC-BY-SA-4.0": [], "CC0-1.0": ["CC0 1.0", "CC0"],
+    "CDDL-1.0": [], "EPL-1.0": ["Eclipse Public License 1.0"], "EPL-2.0": ["Eclipse Public License 2.0"], "EUPL-1.2": [],
+    "GPL-2.0-only": ["GNU General Public License v2.0", "GPLv2"], "GPL-2.0-or-later": ["GPLv2+"],
+    "GPL-3.0-only": ["GNU General Public License v3.0", "GPLv3"], "GPL-3.0-or-later": ["GPLv3+"], "ISC": ["ISC License"],
+    "LGPL-2.0-only": [], "LGPL-2.0-or-later": [], "LGPL-2.1-only": ["GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-2.1-or-later": [], "LGPL-3.0-only": ["GNU Lesser General Public License v3.0", "LGPLv3"], "LGPL-3.0-or-later": [],
+    "MIT": ["MIT License"], "MIT-0": [], "MPL-1.1": [], "MPL-2.0": ["Mozilla Public License 2.0"], "MS-PL": [],
+    "OFL-1.1": ["SIL Open Font License 1.1"], "PostgreSQL": [], "Python-2.0": [], "Unlicense": ["Unlicense"],
+    "WTFPL": ["WTFPL"], "Zlib": ["zlib License"],
+}
+STATEMENTS = ["Licensed under", "Released under", "Distributed under", "Available under",
+              *[f"This {what} is licensed under" for what in ("work", "project", "software", "file", "repository")]]
+
+# Ordered sentence identifiers that state a licence, or None where they only show how to state one.
 RULES = [
+    *[(None, ("gnu-sample", f"{key}-notice")) for key in ("gpl3", "gpl2", "lgpl3", "lgpl21", "lgpl2", "agpl3")],
+    ("LGPL-3.0-or-later", ("lgpl3-notice",)),
+    ("LGPL-2.1-or-later", ("lgpl21-notice",)),
+    ("LGPL-2.0-or-later", ("lgpl2-notice",)),
+    ("AGPL-3.0-or-later", ("agpl3-notice",)),
+    ("Apache-2.0", ("apache-text",)),
+    ("GPL-3.0-only", ("gpl3-text",)),
+    ("GPL-2.0-only", ("gpl2-text",)),
+    ("LGPL-3.0-only", ("lgpl3-text",)),
+    ("LGPL-2.1-only", ("lgpl21-text",)),
+    ("LGPL-2.0-only", ("lgpl2-text",)),
+    ("AGPL-3.0-only", ("agpl3-text",)),
+    ("MPL-2.0", ("mpl2-text",)),
+    ("BSL-1.0", ("boost-text",)),
+    *[(name, (f"named {name}",)) for name in NAMES],
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-notice", "apache-compliance", "apache-copy")),
@@ -95,6 +150,17 @@ RULES = [
     ("Unlicense", ("unlicense",)),
 ]
 
+# Places where a known sentence leaves room for free words, and the words it is listed with.
+_FREE = [(re.compile(before + r"(?:(?!\n\s*\n).){1,300}?" + after, re.IGNORECASE | re.DOTALL), usual) for before, after, usual in [
+    (r"\bneither\s+the\s+names?\s+of\s", r"\snor\s+the\s+names\s+of\s+(?:its|their|any|the|other)\s+contributors\b",
+     "Neither the name of the copyright holder nor the names of its contributors"),
+    (r"\bthis\s", r"\sis\s+free\s+software\s*[:;]", "This program is free software;")]]
+# "... License - see the file LICENSE" and the like: the statement ends before it.
+_SEE = re.compile(r"\s*[-–—,(]\s*(?=see\s)", re.IGNORECASE)
+# An SPDX tag with its expression, and the licences in one; `+` and a bare GNU version are older ways to write them.
+_ID = r"\(*[A-Za-z0-9](?:[\w.+-]*[\w+])?\)*"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.IGNORECASE)
+_OPERAND = re.compile(r"(?:^|(?:AND|OR)\s+)\(*([\w.+-]+)", re.IGNORECASE)
 # Known sentences may run on past a line break, but not past these.
 _PARAGRAPH = re.compile(r"\n\s*\n")
 # A sentence can begin or end at a mark before white space, and at any line break.
@@ -130,11 +196,30 @@ def _spellings(sentence: str) -> set[str]:
     return {"".join(joint + words for joint, words in pieces(sentence)).strip(), normalize(sentence)}
 
 
-_KNOWN = {spelling: name for name, forms in SENTENCES.items() for s in forms for spelling in _spellings(s)}
+def _one_tag_each(tag: re.Match) -> str:
+    """An SPDX tag for each licence of an expression, on lines of their own."""
+    lines = []
+    for name in _OPERAND.findall(tag[1]):
+        if "GPL-" in name.upper() and name[-1:].isdigit():
+            name += "-only"
+        elif name.endswith("+"):
+            name = name[:-1] + "-or-later"
+        lines.append(f"\n\nSPDX-License-Identifier: {name}\n\n")
+    return "".join(lines)
+
+
+_NAMED = {f"named {name}": [f"SPDX-License-Identifier: {name}",
+                            *[f"{lead} {the}{n}" for lead in STATEMENTS for the in ("", "the ") for n in (name, *names)]]
+          for name, names in NAMES.items()}
+_KNOWN = {spelling: name for name, forms in _NAMED.items() for s in forms for spelling in _spellings(s)}
+_KNOWN |= {spelling: name for name, forms in SENTENCES.items() for s in forms for spelling in _spellings(s)}
 _STARTS = {" ".join(ws[:k]) for ws in map(str.split, _KNOWN) for k in range(1, len(ws))}
-_LONGEST = sorted(RULES, key=lambda r: -len(r[1]))
+_RULES: dict[str, list] = {}  # by their first sentence, longest rule first
+for _rule in sorted(RULES, key=lambda r: -len(r[1])):
+    _RULES.setdefault(_rule[1][0], []).append(_rule)
 # Every known sentence has one of these words, so texts without them hold no licence.
-_HINT = re.compile(r"licen[sc]e|permission|redistribut|copyright|neither the name|free software|public domain|obtain a copy",
+_HINT = re.compile(r"licen[sc]e|permission|redistribut|copyright|neither the name|free software|public domain"
+                   r"|obtain a copy|(?:licensed|released|distributed|available) under",
                    re.IGNORECASE)
 
 
@@ -144,6 +229,9 @@ def sentence_ids(text: str) -> list[str | None]:
     Copyright lines and list markers are left out.
     A known sentence may hold marks and line breaks itself, so the longest run of pieces that is one counts.
     """
+    text = _SEE.sub(". ", _TAG.sub(_one_tag_each, text))
+    for words, usual in _FREE:
+        text = words.sub(usual, text)
     out: list[str | None] = []
     for paragraph in _PARAGRAPH.split(_LIST_MARKER.sub(r"\1. ", _COPYRIGHT.sub("", text))):
         parts, at = pieces(paragraph), 0
@@ -167,7 +255,7 @@ def find_licenses(text: str | None) -> list[str]:
         return []
     ids, at, found = sentence_ids(text), 0, []
     while at < len(ids):
-        name, rule = next(((n, r) for n, r in _LONGEST if tuple(ids[at:at + len(r)]) == r), (None, (None,)))
+        name, rule = next((r for r in _RULES.get(ids[at], ()) if tuple(ids[at:at + len(r[1])]) == r[1]), (None, (None,)))
         if name:
             found.append(name)
         at += len(rule)

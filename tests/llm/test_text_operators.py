@@ -264,6 +264,41 @@ def test_every_listed_licence_sentence_is_found():
     assert licenses.find_licenses("He went to MIT. License fees rose.\nMIT.\nLicense") == []
 
 
+@pytest.mark.parametrize("holder", ["Google Inc.", "the University of California, Berkeley", "Made-Up & Sons;\n   Ltd.", "A"])
+def test_a_licence_is_named_whoever_holds_the_copyright(holder):
+    conditions = [licenses.SENTENCES[k][0] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    text = ".\n  * ".join(conditions).replace("the copyright holder", holder) + "."
+    assert licenses.find_licenses(text) == ["BSD-3-Clause"]
+
+
+@pytest.mark.parametrize("expression,names", [
+    ("MIT OR Apache-2.0", ["MIT", "Apache-2.0"]), ("(MIT AND BSD-3-Clause) OR GPL-2.0-or-later", ["MIT", "BSD-3-Clause", "GPL-2.0-or-later"]),
+    ("GPL-2.0+ WITH Classpath-exception-2.0", ["GPL-2.0-or-later"]), ("LGPL-2.1", ["LGPL-2.1-only"]), ("Unheard-Of-9", [])])
+def test_spdx_expressions(expression, names):
+    assert licenses.find_licenses(f"/* SPDX-License-Identifier: {expression} */\nint x;") == names
+
+
+def test_gnu_notices_and_full_texts():
+    def notice(what, name, version, mark):
+        return (f"This {what} is free software{':' if mark == ',' else ';'} you can redistribute it and/or\nmodify it under the terms "
+                f"of the GNU {name}\nas published by the Free Software Foundation{mark} either\nversion {version} of the License, "
+                "or (at your option) any later version.\n\nIt comes without any warranty.")
+
+    lesser, affero = "Lesser General Public License", "Affero General Public License"
+    assert licenses.find_licenses(notice("library", lesser, "2.1", ";")) == ["LGPL-2.1-or-later"]
+    assert licenses.find_licenses(notice("file of a tool", lesser, "3", ",")) == ["LGPL-3.0-or-later"]
+    assert licenses.find_licenses(notice("program", affero, "3", ",")) == ["AGPL-3.0-or-later"]
+    # The full text ends with a notice to copy, which is no statement of its own.
+    sample = ("    <one line to give the program's name and a brief idea of what it does.>\n    Copyright (C) <year>  <name of author>\n\n"
+              + notice("program", "General Public License", "3", ","))
+    opening = "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone may copy it.\n\n"
+    assert licenses.find_licenses(opening + sample) == ["GPL-3.0-only"]
+    assert licenses.find_licenses("                                 Apache License\n                           Version 2.0, January 2004\n"
+                                  "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS\n") == ["Apache-2.0"]
+    assert licenses.find_licenses("This project is licensed under the MIT License - see the file LICENSE.") == ["MIT"]
+    assert licenses.find_licenses("This project is licensed under the MIT License.") == ["MIT"]
+
+
 def test_standard_licence_texts():
     conditions = [licenses.SENTENCES[k][0] + "." for k in ("bsd-source", "bsd-binary", "bsd-names")]
     grant = licenses.SENTENCES["bsd-grant"][0]
