@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED = 500_000  # pieces per worker
+MAX_REMEMBERED = 600_000  # pieces per worker
+ROWS_AT_ONCE = 1000  # rows passed on at once
+MARKS = ".,!?;:"  # words of their own after a letter
 
 
 class Vocabulary(dict):
@@ -39,6 +41,7 @@ class Vocabulary(dict):
         self.tokenizer = tokenizer = Tokenizer.from_file(path)
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._words = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._letters: dict[str, str] = {}  # how the vocabulary spells a letter's bytes
         self._ids: dict[str, int] = model["vocab"]
         self._end = model.get("end_of_word_suffix") or ""
         #: (left id, right id) -> (rank, id of both together)
@@ -75,9 +78,17 @@ class Vocabulary(dict):
                 heappush(queue, (pair[0], previous))
         return [s for s in symbols if s >= 0]
 
+    def _spell(self, letter: str) -> str:
+        if letter not in self._letters:
+            self._letters[letter] = "".join(w for w, _ in self._words(letter))
+        return self._letters[letter]
+
     def __missing__(self, piece: str) -> bytes:
-        words = self._words(self._normalize(piece)) if piece else ()
-        ids = np.array([i for word, _ in words for i in self.merge(word)], "<u4").tobytes()
+        if piece[-1:] in MARKS and piece[-2:-1].isalpha():
+            return self[piece[:-1]] + self[piece[-1]]
+        text = self._normalize(piece) if piece else ""
+        words = ["".join(map(self._spell, text))] if text.isalpha() else [w for w, _ in self._words(text)] if text else []
+        ids = np.array([i for word in words for i in self.merge(word)], "<u4").tobytes()
         if len(self) < MAX_REMEMBERED:
             self[piece] = ids
         return ids
@@ -103,20 +114,25 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _encode(frames: Iterator[pd.DataFrame], path: str) -> Iterator[pd.DataFrame]:
-    encode = vocabulary(path).encode
+def _encode(frames: Iterator[pd.DataFrame], path: str, decoded: bool) -> Iterator[pd.DataFrame]:
+    words = vocabulary(path)
     for f in frames:
-        yield pd.DataFrame({"doc_id": f.doc_id.astype("Int64"), "ids": f.text.map(encode)})
+        for low in range(0, len(f), ROWS_AT_ONCE):
+            part = f.iloc[low:low + ROWS_AT_ONCE]
+            out = pd.DataFrame({"doc_id": part.doc_id.astype("Int64"), "ids": part.text.map(words.encode)})
+            yield out.assign(decoded=out.ids.map(words.decode)) if decoded else out
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """(doc_id, ids) for every row of `docs` (doc_id, text).
 
     `ids` holds little-endian unsigned 32-bit token ids.  A null or empty text
     has none.  Repeated rows stay as they come; other columns are ignored.
+    With `decoded`, the ids are decoded in the same pass into a column of that name.
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        partial(_encode, path=tokenizer_file), "doc_id long, ids binary")
+        partial(_encode, path=tokenizer_file, decoded=decoded),
+        "doc_id long, ids binary" + ", decoded string" * decoded)
 
 
 def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -131,6 +147,6 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode the `documents` table and decode it again: number of tokens and digests of ids and decoded text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = decode(encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), path), path)
+    tokens = encode(spark.read.parquet(f"{sf_dir}/documents.parquet"), path, decoded=True)
     return tokens.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

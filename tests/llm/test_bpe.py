@@ -36,4 +36,5 @@ def test_odd_rows_are_encoded_and_decoded(texts):
     want = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t in rows]
     assert sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in got) == sorted(
         (i or 0, ids, library.decode(ids, skip_special_tokens=False)) for i, ids in want)
+    assert sorted(map(str, bpe.encode(texts(rows), path, decoded=True).collect())) == sorted(map(str, got))
     assert bpe.encode(texts(rows).limit(0), path).count() == 0
