@@ -7,7 +7,7 @@ cut into groups of word prefixes that each fit in a task's memory:
    may share.  A pair counted too rarely is in no phrase, and one that outgrows a
    group needs a longer prefix.
 2. Follow every word by up to three more, as long as no pair on the way is rare.
-   These are the leaves of the tree; equal ones are added up before they are shipped.
+   These are the leaves of the tree; equal ones are added up and shipped in bundles.
    A group gets all leaves that begin with its prefixes.
 3. Each group builds its subtrees alone.  A phrase's count is the total of the leaves
    below it; what groups have in common (single words, split prefixes) is added up last.
@@ -110,10 +110,17 @@ def _leaves(frames: Iterator[pd.DataFrame], levels: Broadcast, groups: int) -> I
     group: dict[str, dict] = defaultdict(dict)
 
     def ship() -> Iterator[pd.DataFrame]:
+        rows = []
         for lang, counts in found.items():
             where = np.fromiter(map(group[lang].__getitem__, counts), np.int64, len(counts))
-            yield pd.DataFrame({"lang": lang, "phrase": list(counts), "n": list(counts.values()),
-                                "part": where >> 1, "split": where & 1 == 1})
+            order = np.argsort(where, kind="stable")
+            where, n = where[order], np.fromiter(counts.values(), np.int64, len(counts))[order]
+            leaves = np.array([*counts, None], object)[order]
+            cuts = np.flatnonzero(np.diff(where, prepend=-1, append=-1)).tolist()
+            rows += [(lang, int(where[a]) >> 1, bool(where[a] & 1), b"\n".join(leaves[a:b]), n[a:b].tobytes())
+                     for a, b in zip(cuts, cuts[1:])]
+        if rows:
+            yield pd.DataFrame(rows, columns=["lang", "part", "split", "leaves", "n"])
         found.clear()
         group.clear()
 
@@ -145,8 +152,9 @@ def _subtrees(leaves: pd.DataFrame, at_least: int) -> pd.DataFrame:
     out = []
     for (lang, split), f in leaves.groupby(["lang", "split"]):
         depths: list[Counter] = [Counter() for _ in range(MAX_WORDS + 1)]
-        for phrase, n in zip(f.phrase, f.n):
-            depths[phrase.count(b" ") + 1][phrase] += n
+        for found, counts in zip(f.leaves, f.n):
+            for phrase, n in zip(found.split(b"\n"), np.frombuffer(counts, np.int64).tolist()):
+                depths[phrase.count(b" ") + 1][phrase] += n
         for depth in range(MAX_WORDS, 0, -1):
             for phrase, n in depths[depth].items():
                 if depth > 1:
@@ -174,7 +182,7 @@ def frequent_phrases(docs: DataFrame, at_least: int = 30) -> tuple[DataFrame, Da
     levels = np.zeros(1 << PLACE_BITS, np.uint8)
     levels[pairs["place"].to_numpy()] = np.where(pairs["split"].to_numpy(), SPLIT, FREQUENT)
     leaves = docs.mapInPandas(partial(_leaves, levels=spark.sparkContext.broadcast(levels), groups=groups),
-                              "lang string, phrase binary, n long, part long, split boolean")
+                              "lang string, part long, split boolean, leaves binary, n binary")
     nodes = leaves.groupBy("part").applyInPandas(lambda f: _subtrees(f, at_least), "lang string, phrase binary, n long")
     phrases = nodes.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
     return materialize(phrases.where(F.col("n") >= at_least)), words
