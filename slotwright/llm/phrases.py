@@ -37,7 +37,7 @@ MAX_WORDS = 4
 PLACE_BITS = 23  # the table of pairs has so many bits of places, eight million
 LEAVES_PER_GROUP = 1_000_000
 LEAVES_HELD = 300_000  # distinct leaves a task adds up before it ships them
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 
 RARE, FREQUENT, SPLIT = range(3)
 
@@ -90,19 +90,20 @@ class _Words:
 
 
 def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts, words = np.zeros(1 << PLACE_BITS, np.int64), Counter()
+    counts, words = np.zeros(1 << PLACE_BITS, np.uint32), Counter()
     for f in frames:
         for lang, texts in f.groupby("lang").text:
             for data in _parts(texts):
                 w = _Words(data, lang)
                 words[lang] += len(w.starts)
-                counts += np.bincount(w.places()[w.followed], minlength=len(counts))
+                places, n = np.unique(w.places()[w.followed], return_counts=True)
+                counts[places] += n.astype(np.uint32)
     if words:
         yield pd.DataFrame({"lang": list(words), "place": -1, "n": list(words.values())})
     used = np.flatnonzero(counts)
     for low in range(0, len(used), LEAVES_HELD):
         part = used[low:low + LEAVES_HELD]
-        yield pd.DataFrame({"lang": None, "place": part, "n": counts[part]})
+        yield pd.DataFrame({"lang": None, "place": part, "n": counts[part].astype(np.int64)})
 
 
 def _leaves(frames: Iterator[pd.DataFrame], levels: Broadcast, groups: int) -> Iterator[pd.DataFrame]:
