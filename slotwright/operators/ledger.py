@@ -29,7 +29,7 @@ that against a plain Python model.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -124,9 +124,48 @@ def _chain_nodes(starts: DataFrame, links: DataFrame) -> DataFrame:
                       (F.col("reach") | F.coalesce("_hit", F.lit(False))).alias("reach")))
 
 
-def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame,
-           has_creates: bool = True, has_cancels: bool = True, creates_can_be_cancelled: bool = True) -> Replay:
-    """Replay normalised requests (see `booking_log_requests`) from the store.
+def _keyed_apart(requests: DataFrame, reused: DataFrame, made: DataFrame | None) -> DataFrame:
+    """Requests in which creates that share a booking id have keys of their own.
+
+    A cancel gets the key of the latest earlier create with its id among `made`
+    (request_id; None: all), or keeps the id itself, which then means a stored booking.
+    """
+    own = F.concat("booking_key", F.lit("#"), F.col("request_id").cast("string"))
+    shared = requests.join(reused, "booking_key", "left_semi")
+    made = shared.select("request_id") if made is None else made
+    shared = shared.join(made.withColumn("_made", F.lit(True)), "request_id", "left")
+    before = Window.partitionBy("booking_key").orderBy("order_ts", "request_id").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when((F.col("op") == "create") & F.col("_made"), own), ignorenulls=True).over(before)
+    shared = shared.withColumn("booking_key", F.when(F.col("op") == "create", own).otherwise(F.coalesce(latest, "booking_key")))
+    return requests.join(reused, "booking_key", "left_anti").unionByName(shared.select(*requests.columns))
+
+
+def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame, has_creates: bool = True,
+           has_cancels: bool = True, creates_can_be_cancelled: bool = True) -> Replay:
+    """Replay normalised requests (see `booking_log_requests`) from the store; the rules are those of `_replay_once`.
+
+    A cancel means the latest booking made with its id.  Which creates made one is
+    only known after a replay, so a log that uses an id twice is replayed until
+    the creates it assumed are those it admits.  Each pass settles at least the next such create.
+    """
+    flags = (has_creates, has_cancels, creates_can_be_cancelled)
+    if all(flags):
+        ids = requests.filter("op = 'create' and booking_key is not null").select("booking_key").unionByName(
+            bookings.select(F.lower("id").alias("booking_key")))
+        reused = materialize(ids.groupBy("booking_key").count().filter("count > 1").select("booking_key"))
+        made = None
+        while not reused.isEmpty():
+            rp = _replay_once(_keyed_apart(requests, reused, made), users, slots, bookings, *flags)
+            now = materialize(rp.admitted.filter(F.col("booking_key").contains("#")).select("request_id"))
+            if made is not None and made.exceptAll(now).isEmpty() and now.exceptAll(made).isEmpty():
+                return rp
+            made = now
+    return _replay_once(requests, users, slots, bookings, *flags)
+
+
+def _replay_once(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame, has_creates: bool,
+                 has_cancels: bool, creates_can_be_cancelled: bool) -> Replay:
+    """One pass over requests in which no two creates share a booking key.
 
     Rules, in order.  Both ops: UNAUTHORIZED when the actor is null or no
     user; FORBIDDEN when the role is not exactly 'user'.  Create:
@@ -306,18 +345,14 @@ def admitted_bookings(rp: Replay) -> DataFrame:
 def merged_bookings(rp: Replay, bookings: DataFrame) -> DataFrame:
     """Stored bookings with released ones cancelled, plus every admitted create.
 
-    An id stands once: an admitted create that reuses one replaces the booking
-    that had it.  Bookings without an id are all kept.
+    Each stored row and each admitted create has its own row, also where they share an id.
     """
     rel = rp.stored_released.select(F.col("stored_id").alias("id"), F.lit(True).alias("_rel"))
     old = bookings.join(rel, "id", "left").select(
         "id", "slot_id", "user_id",
         F.when(F.col("_rel"), F.lit("cancelled")).otherwise(F.col("status")).alias("status"),
         "conference_link", "created_at")
-    same_id = Window.partitionBy(F.coalesce("new_booking_id", F.col("request_id").cast("string")))
-    last = rp.admitted.withColumn("_last", F.max("pos").over(same_id)).filter("pos = _last")
-    new = admitted_bookings(replace(rp, admitted=last))
-    return old.join(new.select("id"), "id", "left_anti").unionByName(new)
+    return old.unionByName(admitted_bookings(rp))
 
 
 def occupancy_changes(rp: Replay, bookings: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def test_api_booking_replay_matches_sequential_model(spark, sf):
     assert got == want
 
 
-def test_a_reused_booking_id_gives_one_outcome_and_one_row(spark):
+def test_each_create_with_a_reused_booking_id_keeps_its_row(spark):
     # Made-up users, slots and requests for the test.
     import datetime as dt
     day = dt.datetime(2025, 4, 2)
@@ -158,4 +158,4 @@ def test_a_reused_booking_id_gives_one_outcome_and_one_row(spark):
     assert sorted((r.request_id, r.outcome) for r in rp.outcomes.collect()) == [
         (1, "CREATED"), (2, "CREATED"), (3, "CANCELLED"), (4, "CREATED")]
     assert sorted((r.id, r.slot_id, r.status) for r in ledger.merged_bookings(rp, b).collect()) == [
-        (stored, ids[2], "active"), (reused, ids[1], "cancelled")]
+        (stored, ids[2], "active"), (stored, ids[2], "cancelled"), (reused, ids[0], "active"), (reused, ids[1], "cancelled")]

@@ -21,7 +21,7 @@ def _uuid(rnd: random.Random) -> str:
     return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
 
 
-def scenario(seed: int, n: int = 1500):
+def scenario(seed: int, n: int = 1500, reuse: float = 0.0):
     """Made-up store and log for the test, built from a seed."""
     rnd = random.Random(seed)
     t0 = dt.datetime(2025, 3, 17, 8, 0)
@@ -44,7 +44,8 @@ def scenario(seed: int, n: int = 1500):
             slot = rnd.choice([s[0] for s in slots] + ["not-a-uuid", None, _uuid(rnd)])
             if slot and rnd.random() < 0.2:
                 slot = slot.upper()
-            bid = _uuid(rnd)
+            again = reuse and rnd.random() < reuse
+            bid = rnd.choice(made_ids[-20:] + [b[0] for b in bookings]) if again else _uuid(rnd)
             made_ids.append(bid)
             log.append((i, ts, logged, actor, "create", slot, bid, rnd.choice([True, False, None])))
         else:
@@ -78,3 +79,13 @@ def test_random_logs_match_sequential_model(spark, seed):
         merged = ledger.merged_bookings(rp, b)
         assert merged.filter("status = 'active'").groupBy("slot_id").count().filter("count > 1").count() == 0
         assert merged.select("id").distinct().count() == merged.count()
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_a_cancel_means_the_latest_booking_with_its_id(spark, seed):
+    users, slots, bookings, log = scenario(seed, 600, reuse=0.4)
+    rp = ledger.replay(ledger.booking_log_requests(spark.createDataFrame(log, LOG_SCHEMA)), spark.createDataFrame(users, USER_SCHEMA),
+                       spark.createDataFrame(slots, SLOT_SCHEMA), spark.createDataFrame(bookings, BOOKING_SCHEMA))
+    want = replay_model(_as_dicts(log, LOG_SCHEMA), _as_dicts(users, USER_SCHEMA), _as_dicts(slots, SLOT_SCHEMA),
+                        _as_dicts(bookings, BOOKING_SCHEMA))
+    assert {r.request_id: r.outcome for r in rp.outcomes.collect()} == want
