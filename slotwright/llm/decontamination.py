@@ -34,6 +34,7 @@ LEAST_SCORE = 0.6  # of the section's own score
 LEAST_OVERLAP = 0.5  # of the word runs of the question, and of the answer
 RUN_WORDS = 5
 BLOCK_SECTIONS = 4
+BOUNDS_AT_ONCE = 1 << 22  # weights looked up together for the passages of a text
 INDEX_SECTIONS = 4096  # sections of items in one index; a larger benchmark is searched in several rounds
 
 _WORD = re.compile(r"\w+")
@@ -95,6 +96,16 @@ def build_index(items: list[tuple[int, str]], document_counts: dict[str, int], n
                  section, [place for place, _ in indexed], weight.astype(np.float32))
 
 
+def _scores(of_passage: np.ndarray, block: int, index: Index) -> dict[int, float]:
+    """BM25 scores of the sections of a block for the distinct words of a passage."""
+    score: dict[int, float] = {}
+    for low, high in zip(index.starts[of_passage, block], index.starts[of_passage, block + 1]):
+        for k in range(low, high):
+            section = int(index.posted[k])
+            score[section] = score.get(section, 0.0) + float(index.weights[k])
+    return score
+
+
 def search(ws: list[str], index: Index) -> dict[int, float]:
     """Items (by place in the index) with a section that some passage of a text reaches, and its best score."""
     get = index.vocabulary.get
@@ -108,20 +119,17 @@ def search(ws: list[str], index: Index) -> dict[int, float]:
     pairs = distinct(np.concatenate([step * size + ids[at], np.maximum(step - 1, 0) * size + ids[at]]))
     passage, word = pairs // size, pairs % size
     first = np.flatnonzero(np.diff(passage, prepend=-1))
-    bound = np.add.reduceat(index.highest[word], first, axis=0)
     last = np.append(first[1:], len(pairs))
     best: dict[int, float] = {}
-    for p, b in zip(*np.nonzero(bound >= LEAST_SCORE)):
-        of_passage = word[first[p]:last[p]]
-        score: dict[int, float] = {}
-        for low, high in zip(index.starts[of_passage, b], index.starts[of_passage, b + 1]):
-            for k in range(low, high):
-                section = int(index.posted[k])
-                score[section] = score.get(section, 0.0) + float(index.weights[k])
-        for section, s in score.items():
-            if s >= LEAST_SCORE:
-                item = index.owners[section]
-                best[item] = max(s, best.get(item, 0.0))
+    at_once = max(1, BOUNDS_AT_ONCE // (index.highest.shape[1] * 2 * STEP_WORDS))
+    for low in range(0, len(first), at_once):
+        start, end = first[low:low + at_once], last[low:low + at_once]
+        bound = np.add.reduceat(index.highest[word[start[0]:end[-1]]], start - start[0], axis=0)
+        for p, b in zip(*np.nonzero(bound >= LEAST_SCORE)):
+            for section, s in _scores(word[start[p]:end[p]], b, index).items():
+                if s >= LEAST_SCORE:
+                    item = index.owners[section]
+                    best[item] = max(s, best.get(item, 0.0))
     return best
 
 

@@ -124,12 +124,15 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                        predict_language(F.col("text"), names, table).alias("found")).select("doc_id", "held_out", "found.*")
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """`docs` without the texts in which no language is found (null, empty or without a letter)."""
-    names, table = learn_languages(docs.where(~is_held_out(F.col("doc_id"))))
-    if not names:
-        return docs
-    return docs.where(predict_language(F.col("text"), names, table)["lang_pred"] != UNKNOWN)
+def with_known_language(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """`docs` without the texts that are in no language: null, empty or without a letter.
+
+    A missing `lang` is filled with the language found; it stays null if no text
+    has a label to learn from.  With `wanted`, only texts in one of these languages stay.
+    """
+    found = predict_language(F.col("text"), *learn_languages(docs.where(~is_held_out(F.col("doc_id")))))["lang_pred"]
+    named = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(UNKNOWN))))
+    return named if wanted is None else named.where(F.col("lang").isin(wanted))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -180,6 +180,57 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert languages.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_texts_in_no_language_go_with_and_without_labels(spark):
+    rows = [(k, "lorin tesk omba relut " * 9, "aa") for k in range(12)] + [
+        (20, "tesk omba lorin", None), (21, "12 !", "aa"), (22, None, None), (23, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in languages.with_known_language(docs).collect()} == {(k, "aa") for k in [*range(12), 20]}
+    assert languages.with_known_language(docs, ["bb"]).count() == 0
+    unlabelled = docs.where("lang is null")
+    assert [tuple(r) for r in languages.with_known_language(unlabelled).collect()] == [(20, "tesk omba lorin", None)]
+
+
+def test_the_pipeline_packs_what_its_stages_keep(spark):
+    item = prose(40, 77)
+    texts = {1: prose(120, 1), 2: prose(120, 2), 3: prose(120, 1), 4: f"{prose(60, 4)} {item} {prose(60, 5)}", 5: "12 34", 6: None,
+             7: prose(120, 1) + " more"}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(i, t, "aa", -1) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, _row long").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    _, ids = _tokenizer("word_bpe_49k.json")
+    got = {r.doc_id: r.length for r in corpus_pipeline.run(spark, folder).collect()}
+    assert got == {i: len(ids(texts[i], packing.END_ID)) // 4 for i in (1, 2)}
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert {r._row for r in kept.collect()} == {-1}
+
+
+def test_benchmark_search_equals_scoring_every_section(monkeypatch):
+    monkeypatch.setattr(decontamination, "BOUNDS_AT_ONCE", 1)  # one passage at a time
+    items = [(k, prose(20 + 3 * k, 200 + k)) for k in range(30)]
+    split = [decontamination.words(t) for _, t in items]
+    df = {w: sum(w in ws for ws in split) for ws in split for w in ws}
+    mean = sum(map(len, split)) / len(split)
+    index = decontamination.build_index(items, df, len(items), mean)
+
+    def weight(w, ws):
+        n, idf = ws.count(w), log(1 + (len(items) - df[w] + 0.5) / (df[w] + 0.5))
+        return idf * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(ws) / mean))
+
+    for seed in range(6):
+        ws = decontamination.words(f"{prose(100, seed)} {items[5 * seed][1]} {prose(150, seed + 50)}")
+        want = {}
+        for low in range(0, len(ws), 64):
+            passage = set(ws[low:low + 128])
+            for k, item in enumerate(split):
+                for section in decontamination.sections(item):
+                    score = sum(weight(w, section) for w in passage & set(section)) / sum(weight(w, section) for w in set(section))
+                    if score >= 0.6:
+                        want[k] = max(score, want.get(k, 0))
+        got = decontamination.search(ws, index)
+        assert 5 * seed in got and got == pytest.approx(want, abs=1e-4)
+
+
 def _tree_probability(text, training):
     """log10 probability of a text by context-tree weighting, written as the recursion that defines it."""
     def coded(t):
