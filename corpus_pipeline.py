@@ -2,7 +2,7 @@
 
 Each stage reads all that the one before it kept:
 
-1. texts without a recognisable language go;
+1. texts in no language go, and the language of the others is filled in where it is missing;
 2. of each group of near-duplicate texts one document with the lowest id stays;
 3. texts that contain benchmark items go;
 4. secrets in the remaining texts are replaced by a mark;
@@ -17,6 +17,7 @@ import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotwright.llm.decontamination import without_benchmark
 from slotwright.llm.jaccard_join import ROW, similar_rows, with_row_keys
@@ -32,9 +33,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group one row stays, whether or not ids are missing or shared."""
-    keyed = with_row_keys(docs)
-    others = similar_rows(keyed).where(f"first_row <> {ROW}").select(ROW)
-    return keyed.join(others, ROW, "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs.select(F.struct("*").alias("document")))
+    texts = keyed.select(ROW, "document.doc_id", "document.text")
+    others = similar_rows(texts).where(f"first_row <> {ROW}").select(ROW)
+    return keyed.join(others, ROW, "left_anti").select("document.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
