@@ -6,28 +6,36 @@ decision has a Krichevsky-Trofimov estimate after each context of 0 to 5 bytes
 that precede it in the running text, across words, and context-tree weighting
 mixes the estimates of all depths by how well each has coded the training texts.
 
-Words and contexts both grow with the training texts.  They are counted within
-each task first and stay in Spark tables; only the estimates after at most one
-byte (65,536 decisions) pass through the Spark driver.
+Words and contexts both grow with the training texts.  Texts are dealt into
+blocks by size.  A block counts its distinct words and coded bytes and sends
+them, as sorted arrays, to the parts of the model that hold them; each part adds
+up what it gets, and answers the same blocks with probabilities.  Only the
+estimates after at most one byte (65,536 decisions) pass through the Spark driver.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwright.llm.shingles import mix
 from slotwright.runtime import materialize
 
 DEPTH = 5  # bytes of the longest context
 BEFORE_TEXT = bytes(DEPTH - 1) + b" "
-DOCS_PER_BLOCK = 5000
-DOCS_AT_ONCE = 1000  # whose bytes are laid out together
-KEYS_AT_ONCE = 2_000_000  # distinct words or coded bytes a task counts before it hands them on
+TEXT_PER_BLOCK = 1 << 24  # characters, about
+MOST_PARTS = 4096  # of the model; no more than there are frequent pairs of bytes
+DOCS_AT_ONCE = 1024  # whose bytes are laid out together
+BYTES_AT_ONCE = 1 << 22  # of them that are sorted together
+KEYS_AT_ONCE = 200_000  # distinct coded bytes, about, that are weighed together
 END_OF_TEXT = b"\n"  # no word contains it
 
 # Per row: probability settled by the depths so far, weight left for deeper ones, and the deepest estimate so far.
@@ -48,22 +56,31 @@ def word_keys(distinct: list[bytes]) -> np.ndarray:
     return pd.util.hash_array(spellings, categorize=False).view(np.int64) | np.iinfo(np.int64).min
 
 
-def coded_bytes(split: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of some texts (lists of words) after its context, as one number each, and how many there are per text.
+def coded_bytes(split: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every byte of up to 1,024 texts (lists of words) after its context, as one number each, some at a time.
 
-    The byte is the lowest of six; above it are the five before it, the latest lowest.
+    The byte is the lowest of six; above it are the five before it, the latest
+    lowest.  Yields the distinct numbers in order, where the run of each starts,
+    and the place of the text of every byte in these runs.
     """
-    if not split:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
     texts = [b" ".join([BEFORE_TEXT[:-1], *ws, END_OF_TEXT]) for ws in split]
-    sizes = np.array([len(t) for t in texts], np.int64) - DEPTH
+    sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
-    two = data[:-1].astype(np.uint16) << 8 | data[1:]
-    four = two[:-2].astype(np.uint32) << 16 | two[2:]
-    six = four[:-2].astype(np.int64) << 16 | two[4:]
-    # what spans the end of a text codes the start of the next, which is given
-    ends = np.cumsum(sizes + DEPTH)[:-1] - DEPTH
-    return np.delete(six, (ends[:, None] + np.arange(DEPTH)).ravel()), sizes
+    text = np.repeat(np.arange(len(texts), dtype=np.int16), sizes)
+    coded = np.ones(len(data), bool)  # all but what stands before each text
+    coded[((np.cumsum(sizes) - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    for low in range(DEPTH, len(data), BYTES_AT_ONCE):
+        size = min(BYTES_AT_ONCE, len(data) - low)
+        six = np.zeros(size, np.int64)
+        for k in range(low - DEPTH, low + 1):
+            six <<= 8
+            six |= data[k:k + size]
+        six <<= 10
+        six |= text[low:low + size]
+        six = np.sort(six[coded[low:low + size]])
+        key = six >> 10
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
+        yield key[first], first, six & 1023
 
 
 def decisions(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,10 +147,25 @@ def _counted(coded: np.ndarray, n: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"key": key.ravel(), "zeros": np.where(bit.ravel(), 0, n), "ones": np.where(bit.ravel(), n, 0)})
 
 
-def _short_contexts(f: pd.DataFrame) -> pd.DataFrame:
-    """What the bytes below one context of two bytes add to the context of one byte above it."""
-    top, _ = weigh(_counted(f.coded.to_numpy(), f.n.to_numpy()), range(DEPTH, 1, -1))
-    return top.assign(key=top.key & 0xFFFF)
+def _by_context(coded: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of coded bytes that never part what follows the same two bytes."""
+    order = np.argsort(coded >> 8 & 0xFFFF, kind="stable")
+    coded, n = coded[order], n[order]
+    two = coded >> 8 & 0xFFFF
+    low = 0
+    for high in [*(np.flatnonzero(two[1:] != two[:-1]) + 1), len(two)]:
+        if high - low >= KEYS_AT_ONCE or high == len(two):
+            yield coded[low:high], n[low:high]
+            low = high
+
+
+def _short_contexts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What the bytes below contexts of two bytes add to the contexts of one byte above them."""
+    for f in frames:
+        for key, n in zip(f.key, f.n):
+            for some in _by_context(np.frombuffer(key, np.int64), np.frombuffer(n, np.int64)):
+                top, _ = weigh(_counted(*some), range(DEPTH, 1, -1))
+                yield top.assign(key=top.key & 0xFFFF).groupby("key", as_index=False).sum()
 
 
 def root_mixture(top: pd.DataFrame) -> np.ndarray:
@@ -146,86 +178,108 @@ def root_mixture(top: pd.DataFrame) -> np.ndarray:
     return out
 
 
-def _log_probabilities(f: pd.DataFrame, root: np.ndarray) -> pd.DataFrame:
-    """log10 probability of every coded byte below one context of two bytes."""
-    coded = f.coded.to_numpy()
-    nodes = _counted(coded, f.n.to_numpy())
-    top, levels = weigh(nodes, range(DEPTH, 1, -1))
-    settled, left, latest = descend(levels, tuple(root[:, top.key & 0xFFFF]))
-    one = np.clip(settled + left * latest, 1e-12, 1 - 1e-12).reshape(-1, 8)
-    return pd.DataFrame({"coded": coded, "log_p": np.log10(np.where(decisions(coded)[1], one, 1 - one)).sum(axis=1)})
-
+def _log_probabilities(coded: np.ndarray, n: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """log10 probability of every coded byte, of all those in use below the contexts of two bytes it holds."""
+    out = []
+    for key, times in _by_context(coded, n):
+        top, levels = weigh(_counted(key, times), range(DEPTH, 1, -1))
+        settled, left, latest = descend(levels, tuple(root[:, top.key & 0xFFFF]))
+        one = np.clip(settled + left * latest, 1e-12, 1 - 1e-12).reshape(-1, 8)
+        out.append(np.log10(np.where(decisions(key)[1], one, 1 - one)).sum(axis=1))
+    back = np.argsort(np.argsort(coded >> 8 & 0xFFFF, kind="stable"))
+    return np.concatenate(out)[back]
 
-def _add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, n, len(keys)).astype(np.int64)
 
+def _add_up(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of n of each."""
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(at, np.concatenate(n), len(key)).astype(np.int64)
 
-def _sorted_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = np.sort(values)
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
-    return values[first], np.diff(first, append=len(values))
 
+def part_of(key: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that holds each key, below zero for words.
 
-def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct words and coded bytes with their count in training texts, 0 for those of other texts only."""
-    counts: Counter[bytes] = Counter()
-    coded, n = np.empty(0, np.int64), np.empty(0, np.int64)
-    for f in frames:
-        for low in range(0, len(f), DOCS_AT_ONCE):
-            part = f.iloc[low:low + DOCS_AT_ONCE]
-            for held_out, texts in part.groupby("held_out").text:
-                split = [words(t) for t in texts]
-                for ws in split:
-                    counts.update(dict.fromkeys(ws, 0) if held_out else ws)
-                counts[END_OF_TEXT] += 0 if held_out else len(split)
-                found, times = _sorted_counts(coded_bytes(split)[0])
-                coded, n = _add_up(np.concatenate([coded, found]), np.concatenate([n, times * (not held_out)]))
-            if len(counts) > KEYS_AT_ONCE:
-                yield pd.DataFrame({"key": word_keys(list(counts)), "n": list(counts.values())})
-                counts.clear()
-            if len(coded) > KEYS_AT_ONCE:
-                yield pd.DataFrame({"key": coded, "n": n})
-                coded, n = coded[:0], n[:0]
-    yield pd.DataFrame({"key": word_keys(list(counts)), "n": list(counts.values())}).astype("int64")
-    yield pd.DataFrame({"key": coded, "n": n})
-
-
-def byte_probabilities(tree: DataFrame) -> DataFrame:
-    """Learn the byte model from `tree` (coded, n), the distinct coded bytes, and apply it to the same.
-
-    Returns coded and log_p, its log10 probability.  Rows with n = 0 teach nothing.
+    All that follows the same two bytes is in one part.
     """
-    below = tree.groupBy(F.col("coded").bitwiseAND(0xFFFF00))
-    top = (below.applyInPandas(_short_contexts, "key long, zeros double, ones double, log_below double")
-           .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log_below"))).toPandas())
-    root = root_mixture(top)
-    return below.applyInPandas(lambda f: _log_probabilities(f, root), "coded long, log_p double")
+    part = (mix(np.where(key < 0, key, key & 0xFFFF00).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return np.where(key < 0, ~part, part)
 
 
-def _asked(f: pd.DataFrame) -> pd.DataFrame:
-    """The distinct words and coded bytes of a block of texts."""
-    found, coded = {END_OF_TEXT}, []
+def _ask(f: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """The distinct words and coded bytes of a block, by part, with their count in its training texts."""
+    counts, others = Counter({END_OF_TEXT: int((~f.held_out).sum())}), set()
+    keys, n = [], []
     for low in range(0, len(f), DOCS_AT_ONCE):
         split = [words(t) for t in f.text.iloc[low:low + DOCS_AT_ONCE]]
-        found.update(*split)
-        coded.append(_sorted_counts(coded_bytes(split)[0])[0])
-    return pd.DataFrame({"block": f.block.iloc[0],
-                         "key": np.concatenate([word_keys(list(found)), _sorted_counts(np.concatenate(coded))[0]])})
+        trains = (~f.held_out.iloc[low:low + DOCS_AT_ONCE]).to_numpy(np.int64)
+        for ws, train in zip(split, trains):
+            (counts if train else others).update(ws)
+        for key, first, text in coded_bytes(split):
+            keys.append(key)
+            n.append(np.add.reduceat(trains[text], first) if len(first) else first)
+    others -= counts.keys()
+    keys.append(word_keys([*counts, *others]))
+    n.append(np.array([*counts.values(), *[0] * len(others)], np.int64))
+    key, n = _add_up(keys, n)
+    part = part_of(key, parts)
+    order = np.argsort(part, kind="stable")
+    key, n, part = key[order], n[order], part[order]
+    cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+    return pd.DataFrame({"part": part[np.append(0, cuts)], "block": f.block.iloc[0],
+                         "key": [k.tobytes() for k in np.split(key, cuts)], "n": [k.tobytes() for k in np.split(n, cuts)]})
+
+
+def _merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up the counts of every part; the rows of a part follow each other."""
+    rows = chain.from_iterable(zip(f.part, f.key, f.n) for f in frames)
+    for part, same in groupby(rows, itemgetter(0)):
+        keys, counts, waiting = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+        for _, key, n in same:
+            keys.append(np.frombuffer(key, np.int64))
+            counts.append(np.frombuffer(n, np.int64))
+            waiting += len(keys[-1])
+            if waiting > max(1 << 20, len(keys[0])):
+                merged = _add_up(keys, counts)
+                keys, counts, waiting = [merged[0]], [merged[1]], 0
+        key, n = _add_up(keys, counts)
+        yield pd.DataFrame({"part": [part], "key": [key.tobytes()], "n": [n.tobytes()], "total": [n.sum()], "seen": [(n > 0).sum()]})
+
+
+def _answer(frames: Iterator[pd.DataFrame], root: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Give each block what its keys are worth: the count of words, the log10 probability of coded bytes.
+
+    The row of a part of the model comes first, then those of the blocks that ask it.
+    """
+    for f in frames:
+        answers = []
+        for part, block, key, n in zip(f.part, f.block, f.key, f.n):
+            keys = np.frombuffer(key, np.int64)
+            if block < 0:
+                n = np.frombuffer(n, np.int64)
+                known, value = keys, n.astype(float) if part < 0 else _log_probabilities(keys, n, root)
+            else:
+                answers.append((block, key, value[np.searchsorted(known, keys)].tobytes()))
+        yield pd.DataFrame(answers, columns=["block", "key", "value"])
 
 
 def _score(f: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     """Sums over the words and bytes of each text of a block, from what is known of the block's distinct ones."""
-    place, value = pd.Index(known.key), known.value.to_numpy()
+    keys, value = np.frombuffer(b"".join(known.key), np.int64), np.frombuffer(b"".join(known.value), float)
+    order = np.argsort(keys)
+    keys, value = keys[order], value[order]
     out = []
     for low in range(0, len(f), DOCS_AT_ONCE):
         part = f.iloc[low:low + DOCS_AT_ONCE]
         split = [words(t) for t in part.text]
-        coded, n_bytes = coded_bytes(split)
-        score = np.add.reduceat(value[place.get_indexer(coded)], np.cumsum(n_bytes) - n_bytes)
+        score = np.zeros(len(part))
+        n_bytes = np.zeros(len(part), np.int64)
+        for key, first, text in coded_bytes(split):
+            each = np.repeat(value[np.searchsorted(keys, key)], np.diff(first, append=len(text)))
+            score += np.bincount(text, each, len(part))
+            n_bytes += np.bincount(text, minlength=len(part))
         index: dict[bytes, int] = {END_OF_TEXT: 0}
         codes = np.fromiter((index.setdefault(w, len(index)) for ws in split for w in (*ws, END_OF_TEXT)), np.int64)
-        n = value[place.get_indexer(word_keys(list(index)))]
+        n = value[np.searchsorted(keys, word_keys(list(index)))]
         sizes = np.array([len(ws) + 1 for ws in split], np.int64)
         doc = np.repeat(np.arange(len(part)), sizes)
         logs, seen = (np.bincount(doc, x[codes], len(part)) for x in (np.log10(n + 1), n > 0))
@@ -249,21 +303,26 @@ def score_texts(docs: DataFrame) -> DataFrame:
     under the byte model) and bits_per_byte, its code length.  A null text is
     empty; repeated rows count as often as they come; other columns are ignored.
 
-    Documents are dealt into blocks of about 5,000.  A block asks for its own
-    distinct words and contexts only, so no task or broadcast holds them all.
+    A block holds about 16 million characters and asks for its own distinct
+    words and contexts only, so no task or broadcast holds them all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        is_held_out(F.col("doc_id")).alias("held_out"))
-    counts = materialize(docs.select("text", "held_out").mapInPandas(_count, "key long, n long")
-                         .groupBy("key").agg(F.sum("n").alias("n")))
-    of_words = counts.where("key < 0")
-    total = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("v")).first()
-    log_p = byte_probabilities(counts.where("key >= 0").withColumnRenamed("key", "coded"))
-    values = of_words.select("key", F.col("n").cast("double").alias("value")).union(log_p)
-    blocks = -(-docs.count() // DOCS_PER_BLOCK) or 1
-    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
-    known = blocked.groupBy("block").applyInPandas(_asked, "block int, key long").join(values, "key")
-    scored = blocked.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+    size = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    blocks = 1 + size // TEXT_PER_BLOCK
+    parts = min(4 * blocks, MOST_PARTS)
+    blocked = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).groupBy("block")
+    asked = materialize(blocked.applyInPandas(partial(_ask, parts=parts), "part int, block int, key binary, n binary"))
+    model = materialize(asked.select("part", "key", "n").repartition(parts, "part").sortWithinPartitions("part").mapInPandas(
+        _merge, "part int, key binary, n binary, total long, seen long"))
+    total = model.where("part < 0").agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n"), F.coalesce(F.sum("seen"), F.lit(0)).alias("v")).first()
+    top = (model.where("part >= 0").select("key", "n")
+           .mapInPandas(_short_contexts, "key long, zeros double, ones double, log_below double")
+           .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log_below"))).toPandas())
+    rows = model.select("part", F.lit(-1).alias("block"), "key", "n").union(asked.withColumn("n", F.lit(None).cast("binary")))
+    known = rows.repartition(parts, "part").sortWithinPartitions("part", "block").mapInPandas(
+        partial(_answer, root=root_mixture(top)), "block int, key binary, value binary")
+    scored = blocked.cogroup(known.groupBy("block")).applyInPandas(
         _score, "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, bits_per_byte double")
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
