@@ -1,8 +1,9 @@
-"""Upkeep of the store: merging the accounts of one person and archiving past slots."""
+"""Upkeep of the store: merging the accounts of one person, archiving past slots, copies without personal data."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,3 +70,28 @@ def archive_past_slots(slots: DataFrame, bookings: DataFrame, rooms: DataFrame,
     return Archive(report=report, archived_slots=gone.select(*slots.columns, "room_name", "month"),
                    archived_bookings=gone_bookings, slots=slots.filter(~past),
                    bookings=bookings.join(gone_ids, "slot_id", "left_anti").select(*bookings.columns))
+
+
+def keyed_digest(value: Column, key: bytes) -> Column:
+    """HMAC-SHA256 of a string as 64 hexadecimal digits; null for null."""
+    block = (sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in block)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))), 256)
+
+
+def anonymize_store(users: DataFrame, bookings: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Users and bookings without personal data, in which a person's bookings still belong together.
+
+    New ids and emails are keyed digests of the old ids: equal for equal ones,
+    and beyond anyone who lacks the key, which is no column of either table.  A
+    booking without a user keeps none.
+    """
+    def new_id(name: str) -> Column:
+        d = keyed_digest(F.concat(F.lit("id:"), name), key.encode())
+        return F.concat_ws("-", *(F.substring(d, a, n) for a, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]))
+
+    email = F.concat(F.lit("user-"), F.left(keyed_digest(F.concat(F.lit("email:"), "id"), key.encode()), F.lit(32)), F.lit("@example.com"))
+    new_users = users.withColumns({"id": new_id("id"), "email": email, "password_hash": F.lit(None).cast("string")})
+    new_bookings = bookings.withColumns({"user_id": F.when(F.col("user_id").isNotNull(), new_id("user_id")),
+                                         "conference_link": F.lit(None).cast("string")})
+    return new_users, new_bookings

@@ -9,6 +9,8 @@ default "now" of the jobs that need one.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotwright.operators import (
@@ -21,6 +23,7 @@ from slotwright.operators import (
     ledger,
     listings,
     lookups,
+    occupancy,
     requests,
     sampling,
     service,
@@ -531,6 +534,16 @@ def slot_coverage(spark, sf_dir, first_date="2025-03-17", last_date="2025-04-13"
     return slots.slot_coverage(_t(spark, sf_dir, "schedules"), _t(spark, sf_dir, "slots"), first_date, last_date)
 
 
+def find_free_windows(spark, sf_dir, range_start="2025-03-24T00:00:00Z", range_end="2025-03-31T00:00:00Z", min_slots=2):
+    """Adjoining free slots joined into windows, for meetings longer than one slot."""
+    return occupancy.find_free_windows(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"), range_start, range_end, min_slots)
+
+
+def peak_rooms_in_use(spark, sf_dir):
+    """Per UTC day: the most rooms in use at once, when first, and for how long."""
+    return occupancy.peak_rooms_in_use(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"))
+
+
 # --- changes to the whole store -------------------------------------------------------------------
 # These jobs write the tables they change to `folder`, or to a new one under the
 # session's checkpoint folder, and return what was done.
@@ -575,3 +588,10 @@ def archive_past_slots(spark, sf_dir, cutoff="2025-03-01T00:00:00Z", folder=None
     archive = upkeep.archive_past_slots(t("slots"), t("bookings"), t("rooms"), cutoff)
     snapshots.write_archive(archive, folder or _new_folder(spark, "stores", "archive"))
     return archive.report
+
+
+def anonymize_store(spark, sf_dir, key=None, folder=None):
+    """Bookings without personal data; writes them and the users.  Without a key, a new random one is used and forgotten."""
+    users, bookings = upkeep.anonymize_store(_t(spark, sf_dir, "users"), _t(spark, sf_dir, "bookings"), key or token_hex(32))
+    paths = snapshots.write_tables(folder or _new_folder(spark, "stores", "anonymous"), users=users, bookings=bookings)
+    return spark.read.parquet(paths["bookings"])

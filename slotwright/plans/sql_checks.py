@@ -4,7 +4,7 @@ The SQL is DuckDB over the tables registered as views under their names and
 states what the job returns with its default parameters.
 """
 
-from slotwright.operators import accounts, audits, availability, ingest, listings, lookups, requests, sampling, slots, stats
+from slotwright.operators import accounts, audits, availability, ingest, listings, lookups, occupancy, requests, sampling, slots, stats
 
 SQL = {
     "available_slots": availability.AVAILABLE_SLOTS_SQL,
@@ -48,4 +48,6 @@ SQL = {
     "slot_query_demand": availability.SLOT_QUERY_DEMAND_SQL,
     "answer_availability": availability.ANSWER_AVAILABILITY_SQL,
     "slot_coverage": slots.SLOT_COVERAGE_SQL,
+    "find_free_windows": occupancy.FIND_FREE_WINDOWS_SQL,
+    "peak_rooms_in_use": occupancy.PEAK_ROOMS_IN_USE_SQL,
 }
