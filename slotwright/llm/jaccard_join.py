@@ -1,11 +1,12 @@
 """Similarity join of texts on the Jaccard index of their word shingles.
 
-Candidates come from a MinHash LSH forest.  Every tree orders the texts by a
-signature of its own, and texts below the same node share a prefix of it.
-Matching starts at the full signature and shortens the prefix until pairs at
-the threshold are found with the target recall (`prefix_length`); grouping by
-that prefix visits exactly the nodes that a walk over the sorted signatures
-would.  Every pair below a node is then verified on its exact shingle sets.
+Candidates come from a MinHash LSH forest.  Each of its trees orders the texts
+by a signature of its own, so the texts below a node of a tree are those that
+share a prefix of it.  Matching starts at full signatures and shortens the
+prefix until enough of the links are found.  How many are is measured on the
+texts themselves: neighbours in the sorted first tree that look barely similar
+enough are links that the other trees must find too (`neighbour_matches`).
+Every pair below a node is then verified on its exact shingle sets.
 
 Texts with equal shingle sets are one class from the start, so thousands of
 copies cost one representative.  Large nodes are cut into blocks and verified
@@ -14,7 +15,7 @@ block against block, and a task returns one row per text, never one per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
 
@@ -35,27 +36,47 @@ BLOCK = 512  # texts of one side of a verification task
 ROW = "_row"  # column that tells rows apart, as ids can be missing or shared
 
 
-def prefix_length(threshold: float, trees: int = TREES, target: float = TARGET_RECALL) -> int:
-    """The longest signature prefix that still finds pairs at `threshold` with the target recall."""
-    length = FULL_LENGTH
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < target:
-        length -= 1
-    return length
+def prefix_length(threshold: float, links: int = 0, found: Sequence[int] = (0,) * FULL_LENGTH) -> int:
+    """The longest signature prefix that finds links with the target recall.
+
+    `found[k]` of `links` measured links share k + 1 minima in some tree.  One more link,
+    exactly at the threshold, counts with its expected share, so a corpus with few
+    links gets the length that theory gives.
+    """
+    for length in range(FULL_LENGTH, 1, -1):
+        expected = 1 - (1 - threshold ** length) ** TREES
+        if (found[length - 1] + expected) / (links + 1) >= TARGET_RECALL:
+            return length
+    return 1
 
 
-def tree_prefixes(shingles: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
-    """One 64-bit value per tree, equal for texts whose first `length` minima agree."""
+def tree_minima(shingles: np.ndarray, length: int = FULL_LENGTH) -> np.ndarray:
+    """The first `length` minima of a text's signature in each tree."""
     # each odd factor orders the 32-bit values anew
-    factors = mix(np.arange(1, trees * length + 1, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
+    factors = mix(np.arange(1, TREES * FULL_LENGTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    factors = factors.reshape(TREES, FULL_LENGTH)[:, :length].reshape(-1, 1)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    low = np.full(trees * length, np.iinfo(np.uint32).max, np.uint32)
+    low = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for part in range(0, len(values), 2048):
         np.minimum(low, (values[part:part + 2048] * factors).min(axis=1), out=low)
-    low = low.astype(np.uint64).reshape(trees, length)
-    out = np.arange(trees, dtype=np.uint64)
-    for column in low.T:
-        out = mix(out ^ column)
-    return out.view(np.int64)
+    return low.reshape(TREES, length)
+
+
+def neighbour_matches(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+    """Links between neighbours of a partition sorted by signature, and how many share each length in another tree.
+
+    Only links within a tenth above the threshold count: closer ones are easier to find.
+    """
+    last = np.empty((0, TREES, FULL_LENGTH), ">u4")
+    for f in frames:
+        signatures = np.frombuffer(b"".join(f.signature), ">u4").reshape(-1, TREES, FULL_LENGTH)
+        signatures = np.concatenate([last, signatures])
+        same = (signatures[1:] == signatures[:-1])[:, 1:]
+        likeness = same.mean(axis=(1, 2))
+        same = same[(likeness >= threshold) & (likeness < threshold + 0.1)]
+        shared = np.logical_and.accumulate(same, axis=2).any(axis=1)
+        yield pd.DataFrame({"links": [len(same)], "found": [shared.sum(axis=0).astype(np.int64)]})
+        last = signatures[-1:]
 
 
 def set_key(shingles: np.ndarray) -> bytes:
@@ -63,12 +84,12 @@ def set_key(shingles: np.ndarray) -> bytes:
     return blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _sketch(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in frames:
         sets = [shingle_hashes(t) for t in f.text]
         yield pd.DataFrame({ROW: f[ROW], "doc_id": f.doc_id,
                             "set_key": [set_key(s) if len(s) else None for s in sets],
-                            "prefixes": [tree_prefixes(s, length) if len(s) else None for s in sets]})
+                            "signature": [tree_minima(s).astype(">u4").tobytes() if len(s) else None for s in sets]})
 
 
 def _overlaps(sets: list[np.ndarray], end: int, start: int) -> np.ndarray:
@@ -107,10 +128,10 @@ def _links(left: list[tuple], right: list[tuple] | None, tree: int, threshold: f
     b = b + split
     # a pair can meet below one node in several trees: only the first of those counts it
     if tree and len(a):
-        prefixes = np.array([tree_prefixes(s, length)[:tree] for s in sets]).T
+        minima = np.array([tree_minima(s, length)[:tree] for s in sets])
         first = np.ones(len(a), bool)
-        for p in prefixes:
-            first &= p[a] != p[b]
+        for k in range(tree):
+            first &= (minima[a, k] != minima[b, k]).any(axis=1)
         a, b = a[first], b[first]
     copies = np.array(copies)
     links = np.bincount(a, copies[b], len(both))
@@ -154,19 +175,29 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def _measured_length(classes: DataFrame, threshold: float) -> int:
+    """The prefix length that the links between neighbours in the sorted first tree ask for."""
+    matches = classes.select("signature").repartitionByRange("signature").sortWithinPartitions("signature").mapInPandas(
+        partial(neighbour_matches, threshold=threshold), "links long, found array<long>")
+    total = matches.agg(F.sum("links"), *[F.sum(F.col("found")[k]) for k in range(FULL_LENGTH)]).first()
+    return prefix_length(threshold, total[0] or 0, [n or 0 for n in total[1:]])
+
+
 def similar_rows(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """As `similar_texts`, for `docs` from `with_row_keys`.
 
     Also returns each row's key and first_row, the key of the row that comes
     first in its class: one with the lowest doc_id, or any if none has an id.
     """
-    length = prefix_length(threshold)
     sketches = materialize(docs.select(ROW, F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        partial(_sketch, length=length), f"{ROW} long, doc_id long, set_key binary, prefixes array<long>"))
+        _sketch, f"{ROW} long, doc_id long, set_key binary, signature binary"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
     classes = materialize(sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("prefixes").alias("prefixes")))
-    below = classes.select("set_key", F.col(f"first.{ROW}").alias(ROW), "copies", F.posexplode("prefixes").alias("tree", "prefix"))
+        F.min(order).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature")))
+    length = _measured_length(classes, threshold)
+    below = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
+        "set_key", F.col(f"first.{ROW}").alias(ROW), "copies", "tree",
+        F.substr("signature", F.col("tree") * 4 * FULL_LENGTH + 1, F.lit(4 * length)).alias("prefix"))
     # trees often gather the same texts below a node: one of those nodes is enough, the first
     nodes = (below.groupBy("tree", "prefix")
              .agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("who"))

@@ -76,6 +76,24 @@ def test_fingerprints_add_up():
     assert fingerprints.likeness(f(long), f(long[:-300])) > 0.7 > 0.4 > fingerprints.likeness(f(long), f(prose(400, 5)))
 
 
+
+def test_prefixes_shorten_until_measured_links_are_found():
+    assert jaccard_join.prefix_length(0.8) == 6
+    assert jaccard_join.prefix_length(0.8, 1000, [1000] * 8) == 8
+    assert jaccard_join.prefix_length(0.8, 1000, [1000, 1000, 1000, 995, 980, 900, 800, 700]) == 4
+
+
+def test_similarity_join_finds_nine_of_ten_barely_similar_pairs(texts):
+    rng = random.Random(5)
+    rows = []
+    for pair in range(400):
+        words = [f"w{rng.randrange(10 ** 9)}" for _ in range(104)]  # 100 shingles
+        # new words at the end leave 89 of 111 shingles in common: 0.802
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:93] + [f"v{rng.randrange(10 ** 9)}" for _ in range(11)]))]
+    got = jaccard_join.similar_texts(texts(rows)).collect()
+    assert sum(r.n_links for r in got) / len(rows) >= 0.9
+
+
 def test_fingerprints_of_edited_texts(texts):
     rows = [(7, prose(30, 1)), (3, "abcdefgh"), (5, None), (1, "xy")]
     got = {r.doc_id: r for r in fingerprints.compare_with_next(texts(rows)).collect()}
