@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwright.operators.requests import calls, validate_page_requests, with_roles
@@ -64,9 +64,10 @@ def page_bookings(bookings: DataFrame, page: int = 1, page_size: int = 20) -> Da
     offset = (page - 1) * page_size
     cols = ["id", "slot_id", "user_id", "status", "conference_link", "created_at"]
     total = bookings.agg(F.count(F.lit(1)).alias("total"))
-    rows = (global_positions(bookings.select(*cols), booking_order(), "position")
-            .filter(F.col("position").between(offset + 1, offset + page_size)))
-    return rows.crossJoin(total).select(*cols, "position", "total").orderBy("position")
+    rows = bookings.select(*cols).orderBy(*booking_order()).offset(offset).limit(page_size)
+    # Only the rows of the page are numbered.
+    place = F.row_number().over(Window.orderBy(*booking_order())) + F.lit(offset).cast("bigint")
+    return rows.withColumn("position", place).crossJoin(total).select(*cols, "position", "total").orderBy("position")
 
 
 def booking_positions(bookings: DataFrame) -> DataFrame:

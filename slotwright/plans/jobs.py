@@ -26,6 +26,7 @@ from slotwright.operators import (
     occupancy,
     requests,
     sampling,
+    series,
     service,
     slots,
     snapshots,
@@ -475,12 +476,12 @@ def _stream_base(spark, name):
     return _new_folder(spark, "streams", name)
 
 
-def _run_ledger_stream(spark, sf_dir):
+def _run_ledger_stream(spark, sf_dir, with_alerts=False):
     from slotwright.streaming import ledger as stream_ledger
     t = _reader(spark, sf_dir)
     base = _stream_base(spark, "ledger")
     q = stream_ledger.start_ledger_stream(spark, sf_dir, t("users"), t("slots"), t("bookings"), base,
-                                          glob="booking_requests.parquet")
+                                          glob="booking_requests.parquet", with_alerts=with_alerts)
     q.awaitTermination()
     return stream_ledger.LedgerPaths(base), t("bookings")
 
@@ -506,6 +507,13 @@ def stream_outcome_counts(spark, sf_dir):
     return stream_ledger.stream_outcome_counts(spark, paths, bookings)
 
 
+def stream_freed_slot_alerts(spark, sf_dir):
+    """Requests refused on a taken slot that a later cancel freed, with that cancel."""
+    from slotwright.streaming import ledger as stream_ledger
+    paths, bookings = _run_ledger_stream(spark, sf_dir, with_alerts=True)
+    return stream_ledger.stream_freed_slot_alerts(spark, paths, bookings)
+
+
 def stream_ingest_requests(spark, sf_dir):
     """The API log as a stream, kept once per request and labelled; undecodable bodies quarantined."""
     from slotwright.streaming.ingest import start_ingest_stream
@@ -570,6 +578,14 @@ def relocate_room_bookings(spark, sf_dir, as_of=SNAPSHOT_AS_OF, room_ids=None, f
     return moves
 
 
+def repeat_weekly_bookings(spark, sf_dir, week_start="2025-03-17", weeks=8, as_of=SNAPSHOT_AS_OF, folder=None):
+    """One week's bookings repeated in the following weeks; writes slots and bookings with those added."""
+    t = _reader(spark, sf_dir)
+    answers, new_slots, bookings = series.repeat_weekly(t("bookings"), t("slots"), t("schedules"), week_start, weeks, as_of)
+    snapshots.write_tables(folder or _new_folder(spark, "stores", "series"), slots=new_slots, bookings=bookings)
+    return answers
+
+
 def forecast_slot_bookings(spark, sf_dir, as_of="2025-03-10T00:00:00Z"):
     """How likely each slot of the coming week is to be booked, learned from past slots."""
     return forecast.forecast_slot_bookings(_t(spark, sf_dir, "slots"), _t(spark, sf_dir, "bookings"), as_of)

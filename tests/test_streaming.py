@@ -3,9 +3,12 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from helpers import data_dir
+from ledger_model import replay_model
+from test_ledger_random import BOOKING_SCHEMA, LOG_SCHEMA, SLOT_SCHEMA, USER_SCHEMA, _as_dicts, scenario
 
 from slotwright.operators import ledger
 from slotwright.sources.tables import read_table
@@ -124,3 +127,47 @@ def test_ledger_stream_stops_when_its_commit_log_is_damaged(spark):
     log.write(1)
     with pytest.raises(Exception, match="(?i)parquet"):
         run()
+
+
+def _plain_alerts(log, slots, bookings, outcomes):
+    """Refused requests and the cancel that freed their slot, following the log one request at a time."""
+    start = {s["id"]: s["start_time"] for s in slots}
+    slot_of = {b["id"].lower(): b["slot_id"] for b in bookings}
+    waiting, alerts = {}, {}
+    for r in sorted({r["request_id"]: r for r in log}.values(), key=lambda r: (r["logged_at"], r["request_id"])):
+        outcome = outcomes[r["request_id"]]
+        if outcome == "CREATED":
+            slot_of[r["booking_id"].lower()] = r["slot_id"].lower()
+        elif outcome == "SLOT_ALREADY_BOOKED":
+            waiting.setdefault(r["slot_id"].lower(), []).append(r)
+        elif outcome == "CANCELLED":
+            slot = slot_of[r["booking_id"].lower()]
+            if r["ts"] <= start[slot]:
+                for w in waiting.pop(slot, []):
+                    alerts[w["request_id"]] = (w["actor_id"], slot, r["request_id"], r["ts"])
+    return alerts
+
+
+def test_stream_tells_bookings_with_one_id_apart_and_alerts_once(spark):
+    users, slots, bookings, log = scenario(6, 500, reuse=0.4)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{folder}/log.parquet"
+    moment = pa.timestamp("us", tz="UTC")
+    pq.write_table(pa.Table.from_pylist(_as_dicts(log, LOG_SCHEMA), pa.schema({
+        "request_id": pa.int64(), "ts": moment, "logged_at": moment, "actor_id": pa.string(), "op": pa.string(),
+        "slot_id": pa.string(), "booking_id": pa.string(), "create_conference_link": pa.bool_()})), source)
+    parts = SplitLog(source, "log", "logged_at", 3)
+    parts.write(0, 1, 2)
+    u, s, b = (spark.createDataFrame(rows, schema) for rows, schema in (
+        (users, USER_SCHEMA), (slots, SLOT_SCHEMA), (bookings, BOOKING_SCHEMA)))
+    stream_ledger.start_ledger_stream(spark, parts.dir, u, s, b, f"{folder}/ledger", max_files_per_trigger=1,
+                                      compact_every=2, with_alerts=True).awaitTermination()
+    paths = stream_ledger.LedgerPaths(f"{folder}/ledger")
+    log, slots, bookings = _as_dicts(log, LOG_SCHEMA), _as_dicts(slots, SLOT_SCHEMA), _as_dicts(bookings, BOOKING_SCHEMA)
+    want = replay_model(log, _as_dicts(users, USER_SCHEMA), slots, bookings, order_key=("logged_at", "request_id"))
+    assert {r.request_id: r.outcome for r in stream_ledger.stream_booking_ledger(spark, paths, b).collect()} == want
+    alerts = stream_ledger.stream_freed_slot_alerts(spark, paths, b).collect()
+    plain = _plain_alerts(log, slots, bookings, want)
+    assert len(alerts) == len(plain) > 0
+    assert {a.request_id: (a.user_id, a.slot_id, a.freed_by_request_id, a.freed_at) for a in alerts} == plain
+    assert stream_ledger.stream_active_holders(spark, paths, b).groupBy("slot_id").count().filter("count > 1").isEmpty()
