@@ -51,7 +51,10 @@ def prefix_length(threshold: float, links: int = 0, found: Sequence[int] = (0,)
 
 
 def tree_minima(shingles: np.ndarray, length: int = FULL_LENGTH) -> np.ndarray:
-    """The first `length` minima of a text's signature in each tree."""
+    """The first `length` minima of a text's signature in each tree, by their low 16 bits.
+
+    Different minima agree there once in 65,536 times, which only adds a candidate to verify.
+    """
     # each odd factor orders the 32-bit values anew
     factors = mix(np.arange(1, TREES * FULL_LENGTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
     factors = factors.reshape(TREES, FULL_LENGTH)[:, :length].reshape(-1, 1)
@@ -59,7 +62,7 @@ def tree_minima(shingles: np.ndarray, length: int = FULL_LENGTH) -> np.ndarray:
     low = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for part in range(0, len(values), 2048):
         np.minimum(low, (values[part:part + 2048] * factors).min(axis=1), out=low)
-    return low.reshape(TREES, length)
+    return low.astype(np.uint16).reshape(TREES, length)
 
 
 def neighbour_matches(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
@@ -67,9 +70,9 @@ def neighbour_matches(frames: Iterator[pd.DataFrame], threshold: float) -> Itera
 
     Only links within a tenth above the threshold count: closer ones are easier to find.
     """
-    last = np.empty((0, TREES, FULL_LENGTH), ">u4")
+    last = np.empty((0, TREES, FULL_LENGTH), "<u2")
     for f in frames:
-        signatures = np.frombuffer(b"".join(f.signature), ">u4").reshape(-1, TREES, FULL_LENGTH)
+        signatures = np.frombuffer(b"".join(f.signature), "<u2").reshape(-1, TREES, FULL_LENGTH)
         signatures = np.concatenate([last, signatures])
         same = (signatures[1:] == signatures[:-1])[:, 1:]
         likeness = same.mean(axis=(1, 2))
@@ -89,7 +92,7 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets = [shingle_hashes(t) for t in f.text]
         yield pd.DataFrame({ROW: f[ROW], "doc_id": f.doc_id,
                             "set_key": [set_key(s) if len(s) else None for s in sets],
-                            "signature": [tree_minima(s).astype(">u4").tobytes() if len(s) else None for s in sets]})
+                            "signature": [tree_minima(s).astype("<u2").tobytes() if len(s) else None for s in sets]})
 
 
 def _overlaps(sets: list[np.ndarray], end: int, start: int) -> np.ndarray:
@@ -197,7 +200,7 @@ def similar_rows(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     length = _measured_length(classes, threshold)
     below = classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
         "set_key", F.col(f"first.{ROW}").alias(ROW), "copies", "tree",
-        F.substr("signature", F.col("tree") * 4 * FULL_LENGTH + 1, F.lit(4 * length)).alias("prefix"))
+        F.substr("signature", F.col("tree") * 2 * FULL_LENGTH + 1, F.lit(2 * length)).alias("prefix"))
     # trees often gather the same texts below a node: one of those nodes is enough, the first
     nodes = (below.groupBy("tree", "prefix")
              .agg(F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("who"))
