@@ -6,11 +6,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from helpers import data_dir
+from helpers import bag, data_dir
 from ledger_model import replay_model
 from test_ledger_random import BOOKING_SCHEMA, LOG_SCHEMA, SLOT_SCHEMA, USER_SCHEMA, _as_dicts, scenario
 
 from slotwright.operators import ledger
+from slotwright.plans import jobs
 from slotwright.sources.tables import read_table
 from slotwright.streaming import ledger as stream_ledger
 from slotwright.streaming.ingest import label_requests, start_ingest_stream
@@ -91,6 +92,21 @@ def test_ingest_stream_keeps_each_request_once(spark):
     assert quarantined.count() == sum(1 for v in batch.values() if v[2] is False)
 
 
+@pytest.mark.parametrize("job, log, order", [(jobs.stream_ingest_requests, "api_requests", "ts"),
+                                             (jobs.stream_booking_ledger, "booking_requests", "logged_at")])
+def test_streams_read_a_log_of_one_file_or_of_many(spark, job, log, order):
+    d = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("users", "slots", "bookings"):
+        os.symlink(f"{d}/{name}.parquet", f"{folder}/{name}.parquet")
+    parts = SplitLog(f"{d}/{log}.parquet", log, order, 3)
+    parts.write(0, 1, 2)
+    os.symlink(parts.dir, f"{folder}/{log}.parquet")
+    many = job(spark, folder).collect()
+    assert len(many) == read_table(spark, d, log).select("request_id").distinct().count()
+    assert bag(many) == bag(job(spark, d).collect())
+
+
 def test_body_ok_agrees_with_the_decoders(spark):
     from slotwright.operators import requests
     d = data_dir("odd")
