@@ -6,11 +6,12 @@ same slot.  Gathering each slot's requests in one task would put the hot
 slot (a tenth of the log or more) on a single executor, so the replay is
 expressed with joins and aggregations that never group by slot alone:
 
-1. Checks that do not depend on state (role, id format, slot exists, slot
-   not started) split creates into rejected ones and *eligible* ones.
-2. Each eligible create `x` gets `release(x)`: the first later cancel of its
-   booking id by its own actor.  That is a join on (booking key, actor) and a
-   partial `min`, so it is keyed by booking, not by slot.
+1. Checks that do not depend on bookings (role, id format, slot exists, slot
+   not started) settle some requests; the other creates are *eligible*.
+2. Requests and stored bookings are put together by booking id.  There each
+   eligible create `x` gets `release(x)`, the first later cancel of its booking
+   by its own actor, and each cancel gets its outcome, which may still hang on
+   whether a create of this log is admitted.
 3. If `x` is admitted it holds the slot until `release(x)`; the next admitted
    create on that slot is then `next(x)`, the first eligible create after
    `release(x)`.  That is an as-of lookup done by `runtime.first_after`,
@@ -19,9 +20,9 @@ expressed with joins and aggregations that never group by slot alone:
    next(next(start)), ...  The chain is found by pointer jumping: `log2` of
    the longest chain rounds of joins on request id (a unique key), each
    round checkpointed, with reachability from the starts doubled alongside.
-5. Cancel outcomes follow from joins to the stored bookings and the admitted
-   creates: a cancel is CANCELLED exactly when it is the release of a live
-   booking.
+
+Whole requests are shuffled three times (by actor, slot and booking id), with
+their ids packed; the later steps carry little more than positions.
 
 The result equals a sequential replay of the same requests; the tests check
 that against a plain Python model.
@@ -35,14 +36,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from slotwright.functions.ids import is_nil_uuid, is_uuid, stable_id
+from slotwright.functions.ids import is_nil_uuid, is_uuid, pack_id, stable_id, unpack_id, uuid_key
 from slotwright.runtime import first_after, materialize
 
 CONFERENCE_BASE = "https://meet.example.com/"
 
 REQUEST_COLUMNS = [
-    "request_id", "op", "ts", "order_ts", "actor_id", "slot_ref", "slot_invalid",
-    "booking_key", "new_booking_id", "cancel_invalid", "want_link",
+    "request_id", "op", "ts", "order_ts", "actor", "slot_key", "invalid", "booking_key", "booking_id", "want_link",
 ]
 
 
@@ -52,21 +52,20 @@ def conference_link(booking_id: Column, wanted: Column) -> Column:
 
 
 def booking_log_requests(log: DataFrame, order_by: str = "ts") -> DataFrame:
-    """Normalise the booking log (once per request_id) for `replay`.
+    """Normalise the booking log for `replay`; ids are packed (see `pack_id`).
 
     A create names its slot and the id its booking takes; it is invalid when
     the slot id is null, not a canonical UUID or the nil UUID.  A cancel is
     invalid when its booking id is null or not a canonical UUID.  `order_by`
     is `ts` (request time) or `logged_at` (arrival time).
     """
-    r = log.dropDuplicates(["request_id"])
-    return r.select(
-        "request_id", "op", "ts", F.col(order_by).alias("order_ts"), "actor_id",
-        F.col("slot_id").alias("slot_ref"),
-        (~is_uuid("slot_id") | is_nil_uuid("slot_id")).alias("slot_invalid"),
-        F.lower("booking_id").alias("booking_key"),
-        F.col("booking_id").alias("new_booking_id"),
-        (~is_uuid("booking_id")).alias("cancel_invalid"),
+    create = F.col("op") == "create"
+    return log.select(
+        "request_id", "op", "ts", F.col(order_by).alias("order_ts"), pack_id("actor_id").alias("actor"),
+        F.when(create, pack_id(uuid_key("slot_id"))).alias("slot_key"),
+        F.when(create, ~is_uuid("slot_id") | is_nil_uuid("slot_id")).otherwise(~is_uuid("booking_id")).alias("invalid"),
+        pack_id(uuid_key("booking_id")).alias("booking_key"),
+        F.when(create, pack_id("booking_id")).alias("booking_id"),
         F.coalesce("create_conference_link", F.lit(False)).alias("want_link"),
     )
 
@@ -77,19 +76,26 @@ class Replay:
 
     outcomes: one row per request: request_id, op, outcome, ts, actor_id,
       order_ts, booking_id (created or found), slot_id (stored id), want_link.
-    admitted: the CREATED creates with their release (request id of the
-      cancel that freed them, or null) and the cancel that freed the slot
-      just before them (null when the slot was free already).
+    admitted: the CREATED creates with their place in the order (`pos`) and
+      their release (place of the cancel that freed them, or null).
+    freed: creates that took a freed slot (request_id), with the place of the cancel
+      that freed it just before them (`freed_by`).
     stored_released: stored booking ids that a CANCELLED outcome named.
     """
 
     outcomes: DataFrame
     admitted: DataFrame
+    freed: DataFrame
     stored_released: DataFrame
 
 
-def _pos(ts: str = "order_ts") -> Column:
-    return F.struct(F.col(ts).alias("t"), F.col("request_id").alias("r"))
+def _pos() -> Column:
+    return F.struct(F.col("order_ts").alias("t"), F.col("request_id").alias("r"))
+
+
+def _short(request_id: Column) -> Column:
+    """A request's own value for a key column: at most 8 bytes, so never a packed id."""
+    return F.unhex(F.hex(request_id))
 
 
 def _chain_nodes(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -128,11 +134,11 @@ def _keyed_apart(requests: DataFrame, reused: DataFrame, made: DataFrame | None)
     """Requests in which creates that share a booking id have keys of their own.
 
     A cancel gets the key of the latest earlier create with its id among `made`
-    (request_id; None: all), or keeps the id itself, which then means a stored booking.
+    (request_id; None: all that can make one), or keeps the id itself, which then means a stored booking.
     """
-    own = F.concat("booking_key", F.lit("#"), F.col("request_id").cast("string"))
+    own = F.concat("booking_key", _short(F.col("request_id")))
     shared = requests.join(reused, "booking_key", "left_semi")
-    made = shared.select("request_id") if made is None else made
+    made = shared.filter("outcome is null").select("request_id") if made is None else made
     shared = shared.join(made.withColumn("_made", F.lit(True)), "request_id", "left")
     before = Window.partitionBy("booking_key").orderBy("order_ts", "request_id").rowsBetween(Window.unboundedPreceding, 0)
     latest = F.last(F.when((F.col("op") == "create") & F.col("_made"), own), ignorenulls=True).over(before)
@@ -140,191 +146,159 @@ def _keyed_apart(requests: DataFrame, reused: DataFrame, made: DataFrame | None)
     return requests.join(reused, "booking_key", "left_anti").unionByName(shared.select(*requests.columns))
 
 
+def check_requests(requests: DataFrame, users: DataFrame, slots: DataFrame) -> DataFrame:
+    """Normalised requests, each once, with the outcome of those that no booking can change.
+
+    Both ops: UNAUTHORIZED when the actor is null or no user; FORBIDDEN when
+    the role is not exactly 'user'; INVALID_REQUEST.  Create: SLOT_NOT_FOUND
+    (slot ids match ignoring case), PAST_SLOT (start before the request's ts).
+    The order of the requests plays no part.  Copies of a request have the
+    same actor, so they are dropped where the join with the users has put them.
+    """
+    roles = users.select(pack_id("id").alias("actor"), "role")
+    outcome = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
+                .when(F.col("role") != "user", F.lit("FORBIDDEN"))
+                .when(F.col("invalid"), F.lit("INVALID_REQUEST")))
+    r = (requests.select(*REQUEST_COLUMNS).filter(F.col("op").isin("create", "cancel")).join(roles, "actor", "left")
+         .withColumn("outcome", outcome).drop("role", "invalid").dropDuplicates(["actor", "request_id"]))
+    # Requests without a slot to look up get a key of their own, so that they do not all meet in one task.
+    asks = (F.col("op") == "create") & F.col("outcome").isNull()
+    r = r.withColumn("slot_key", F.when(asks, F.col("slot_key")).otherwise(_short(F.col("request_id"))))
+    known = slots.select(pack_id(F.lower("id")).alias("slot_key"), pack_id("id").alias("slot"), "start_time")
+    return r.join(known, "slot_key", "left").withColumn("outcome", F.coalesce(
+        "outcome", F.when(F.col("op") == "create", F.when(F.col("slot").isNull(), F.lit("SLOT_NOT_FOUND"))
+                          .when(F.col("start_time") < F.col("ts"), F.lit("PAST_SLOT"))))).drop("slot_key", "start_time")
+
+
 def replay(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame, has_creates: bool = True,
            has_cancels: bool = True, creates_can_be_cancelled: bool = True) -> Replay:
-    """Replay normalised requests (see `booking_log_requests`) from the store; the rules are those of `_replay_once`.
+    """Replay normalised requests (see `booking_log_requests`) from the store.
+
+    The flags let a caller that knows its log skip work: a log of creates
+    only, of cancels only, or one whose new bookings no cancel can name
+    (then every slot is taken at most once after its stored holder leaves,
+    and no chain of re-bookings has to be followed).
+    """
+    return replay_checked(check_requests(requests, users, slots), bookings, has_creates, has_cancels, creates_can_be_cancelled)
+
+
+def replay_checked(requests: DataFrame, bookings: DataFrame, has_creates: bool = True, has_cancels: bool = True,
+                   creates_can_be_cancelled: bool = True) -> Replay:
+    """Replay the requests of `check_requests` in the order of (order_ts, request_id).
 
     A cancel means the latest booking made with its id.  Which creates made one is
     only known after a replay, so a log that uses an id twice is replayed until
     the creates it assumed are those it admits.  Each pass settles at least the next such create.
     """
     flags = (has_creates, has_cancels, creates_can_be_cancelled)
-    if all(flags):
-        ids = requests.filter("op = 'create' and booking_key is not null").select("booking_key").unionByName(
-            bookings.select(F.lower("id").alias("booking_key")))
-        reused = materialize(ids.groupBy("booking_key").count().filter("count > 1").select("booking_key"))
-        made = None
-        while not reused.isEmpty():
-            rp = _replay_once(_keyed_apart(requests, reused, made), users, slots, bookings, *flags)
-            now = materialize(rp.admitted.filter(F.col("booking_key").contains("#")).select("request_id"))
-            if made is not None and made.exceptAll(now).isEmpty() and now.exceptAll(made).isEmpty():
-                return rp
-            made = now
-    return _replay_once(requests, users, slots, bookings, *flags)
-
-
-def _replay_once(requests: DataFrame, users: DataFrame, slots: DataFrame, bookings: DataFrame, has_creates: bool,
-                 has_cancels: bool, creates_can_be_cancelled: bool) -> Replay:
-    """One pass over requests in which no two creates share a booking key.
-
-    Rules, in order.  Both ops: UNAUTHORIZED when the actor is null or no
-    user; FORBIDDEN when the role is not exactly 'user'.  Create:
-    INVALID_REQUEST, SLOT_NOT_FOUND (slot ids match ignoring case),
-    PAST_SLOT (start before the request's ts), SLOT_ALREADY_BOOKED, CREATED.
-    Cancel: INVALID_REQUEST, BOOKING_NOT_FOUND (not stored and not created
-    by an earlier request), FORBIDDEN (not the owner), ALREADY_CANCELLED,
-    CANCELLED.
+    seen = Observation("reused_ids")
+    matched = materialize(_match(requests, bookings).observe(seen, F.count("reused").alias("reused")))
+    if not all(flags) or seen.get["reused"] == 0:
+        return _settle(matched, *flags)
+    requests = materialize(requests)
+    reused = materialize(matched.filter("reused is not null").select(F.col("reused").alias("booking_key")).distinct())
+    sharing = materialize(requests.filter("op = 'create'").join(reused, "booking_key", "left_semi").select("request_id"))
+    made = None
+    while True:
+        rp = _settle(materialize(_match(_keyed_apart(requests, reused, made), bookings)), *flags)
+        now = materialize(rp.admitted.join(sharing, "request_id", "left_semi").select("request_id"))
+        if made is not None and made.exceptAll(now).isEmpty() and now.exceptAll(made).isEmpty():
+            return rp
+        made = now
 
-    The flags let a caller that knows its log skip work: a log of creates
-    only, of cancels only, or one whose new bookings no cancel can name
-    (then every slot is taken at most once after its stored holder leaves,
-    and no chain of re-bookings has to be followed).
+
+def _match(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Requests and stored bookings (op `stored`), matched by booking id.
+
+    Every booking, stored or asked for, gets its `release`: the first later
+    cancel by its owner.  Every request gets its `outcome`.  Where that depends
+    on whether a create is admitted, `depends_on` is that create and the
+    outcome is the one for when it is.  `reused` is a booking id that several
+    bookings share and a cancel names.
     """
-    spark = requests.sparkSession
-    roles = users.select(F.col("id").alias("actor_id"), "role")
-    # Creates and cancels branch off here several times: the log is read and de-duplicated once.
-    r = materialize(requests.select(*REQUEST_COLUMNS).join(roles, "actor_id", "left").withColumn("pos", _pos()))
-    auth = (F.when(F.col("role").isNull(), F.lit("UNAUTHORIZED"))
-             .when(F.col("role") != F.lit("user"), F.lit("FORBIDDEN")))
-
-    # Creates: the state-free checks.
-    slot_tab = slots.select(F.lower("id").alias("_skey"), F.col("id").alias("slot_id"), "start_time")
-    c = (r.filter(F.col("op") == "create")
-          .withColumn("pre", F.coalesce(auth, F.when(F.col("slot_invalid"), F.lit("INVALID_REQUEST"))))
-          .withColumn("_skey", F.when(F.col("pre").isNull(), F.lower("slot_ref"))))
-    c = c.join(slot_tab, "_skey", "left").withColumn(
-        "pre", F.coalesce(
-            "pre",
-            F.when(F.col("slot_id").isNull(), F.lit("SLOT_NOT_FOUND")),
-            F.when(F.col("start_time") < F.col("ts"), F.lit("PAST_SLOT"))))
-    c = c.select("request_id", "op", "ts", "order_ts", "actor_id", "pos", "pre", "slot_id",
-                 "booking_key", "new_booking_id", "want_link")
-    eligible = c.filter(F.col("pre").isNull())
-
-    # Cancels: the state-free checks.
-    k = (r.filter(F.col("op") == "cancel")
-          .withColumn("pre", F.coalesce(auth, F.when(F.col("cancel_invalid"), F.lit("INVALID_REQUEST"))))
-          .select("request_id", "op", "ts", "order_ts", "actor_id", "pos", "pre", "booking_key"))
-    valid_k = k.filter(F.col("pre").isNull()).select("booking_key", "actor_id", F.col("pos").alias("kpos"))
-
-    # Stored bookings and the first cancel of each by its owner.
-    stored = bookings.select(F.lower("id").alias("booking_key"), F.col("id").alias("stored_id"),
-                             F.col("slot_id").alias("stored_slot"), F.col("user_id").alias("owner"),
-                             F.col("status").alias("stored_status"))
-    if has_cancels:
-        stored_release = (valid_k.join(stored.select("booking_key", F.col("owner").alias("actor_id")),
-                                       ["booking_key", "actor_id"])
-                          .groupBy("booking_key").agg(F.min("kpos").alias("release")))
-        stored = stored.join(stored_release, "booking_key", "left")
-    else:
-        stored = stored.withColumn("release", F.lit(None).cast(r.schema["pos"].dataType))
-
-    # Release of each eligible create: first later cancel by the same actor.
-    e_cols = ["request_id", "pos", "slot_id", "actor_id", "booking_key", "new_booking_id", "want_link", "ts"]
+    stored = bookings.select(
+        F.lit("stored").alias("op"), pack_id("user_id").alias("actor"), pack_id(F.lower("id")).alias("booking_key"),
+        pack_id("id").alias("booking_id"), pack_id("slot_id").alias("slot"), "status")
+    open_ = F.col("outcome").isNull()
+    cancel = F.col("op") == "cancel"
+    own = F.coalesce(F.when(open_, F.col("booking_key")), _short(F.coalesce("request_id", F.xxhash64("slot"))))
+    rows = requests.unionByName(stored, allowMissingColumns=True).withColumn("_group", own).withColumn("pos", F.when(
+        F.col("op") != "stored", _pos()))
+    same = Window.partitionBy("_group")
+    rows = rows.withColumn("_b", F.max(F.when(~cancel & open_, F.struct(
+        "pos", "actor", "slot", "booking_id", "status"))).over(same))
+    found = F.col("_b").isNotNull() & (F.col("_b.pos").isNull() | (F.col("pos") > F.col("_b.pos")))
+    rows = rows.withColumn("release", F.min(F.when(
+        cancel & open_ & found & (F.col("actor") == F.col("_b.actor")), F.col("pos"))).over(same))
+    shared = (F.count_if(~cancel & open_).over(same) > 1) & (F.count_if(cancel & open_).over(same) > 0)
+    cancelled = (F.when(~found, F.lit("BOOKING_NOT_FOUND"))
+                  .when(F.col("actor") != F.col("_b.actor"), F.lit("FORBIDDEN"))
+                  .when(F.col("_b.status") == "cancelled", F.lit("ALREADY_CANCELLED"))
+                  .when(F.col("pos") == F.col("release"), F.lit("CANCELLED"))
+                  .otherwise(F.lit("ALREADY_CANCELLED")))
+    from_booking = cancel & open_ & found
+    return rows.select(
+        "request_id", "op", "ts", "order_ts", "actor", "want_link", "status",
+        F.when(~open_, F.col("outcome")).when(cancel, cancelled).when(F.col("op") == "create", "CREATED").alias("outcome"),
+        F.when(open_, F.when(from_booking, F.col("_b.pos.r")).when(F.col("op") == "create", F.col("request_id"))).alias("depends_on"),
+        F.when(from_booking, F.col("_b.slot")).otherwise(F.col("slot")).alias("slot"),
+        F.when(from_booking, F.col("_b.booking_id")).otherwise(F.col("booking_id")).alias("booking_id"),
+        F.when(~cancel & open_, F.col("release")).alias("release"),
+        F.when(shared & open_, F.col("booking_key")).alias("reused"))
+
+
+def _settle(matched: DataFrame, has_creates: bool, has_cancels: bool, creates_can_be_cancelled: bool) -> Replay:
+    """Find the admitted creates among matched requests in which no two bookings share an id."""
+    spark = matched.sparkSession
+    e = matched.filter("op = 'create' and depends_on is not null").withColumn("pos", _pos())
+    stored = matched.filter("op = 'stored'")
     chains = has_creates and has_cancels and creates_can_be_cancelled
-    if chains:
-        e_rel = (eligible.select("request_id", "booking_key", "actor_id", "pos")
-                 .join(valid_k, ["booking_key", "actor_id"])
-                 .filter(F.col("kpos") > F.col("pos"))
-                 .groupBy("request_id").agg(F.min("kpos").alias("release")))
-        e = materialize(eligible.join(e_rel, "request_id", "left").select(*e_cols, "release"))
-    else:
-        e = eligible.select(*e_cols, F.lit(None).cast(r.schema["pos"].dataType).alias("release"))
-        if has_creates:
-            e = materialize(e)
 
     # Slots held by stored active bookings, and when they become free
     # (never, if some active booking on the slot is never released).
-    held = (stored.filter(F.col("stored_status") == "active")
-            .groupBy(F.col("stored_slot").alias("slot_id"))
-            .agg(F.max(F.when(F.col("release").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("_forever"),
-                 F.max("release").alias("free_from")))
-    held = held.withColumn("free_from", F.when(F.col("_forever") == 0, F.col("free_from"))).drop("_forever")
+    held = (stored.filter("status = 'active'").groupBy("slot")
+            .agg(F.count_if(F.col("release").isNull()).alias("_forever"), F.max("release").alias("free_from")))
 
     # Chain starts: the first eligible create on a free slot, or the first
     # one after the stored holder was released.
-    first_on_slot = (e.groupBy("slot_id").agg(F.min("pos").alias("first"))
-                     .join(held.select("slot_id"), "slot_id", "left_anti"))
-    starts = first_on_slot.select(F.col("first.r").alias("node"))
-    link_schema = "node bigint, nxt bigint"
-    links = spark.createDataFrame([], link_schema)
-    after_release = spark.createDataFrame([], "node bigint, slot_id string")
+    starts = e.groupBy("slot").agg(F.min("pos").alias("first")).join(held, "slot", "left_anti").select(
+        F.col("first.r").alias("node"))
+    # For each release the next create on its slot; `node` is the create it releases, null for a stored booking.
+    after = spark.createDataFrame([], "node bigint, freed_by struct<t: timestamp, r: bigint>, nxt bigint")
     if has_creates and has_cancels:
-        points = e.select("slot_id", "pos", F.col("pos").alias("pt"))
-        queries = held.filter(F.col("free_from").isNotNull()).select(
-            "slot_id", F.col("free_from").alias("pos"), F.concat(F.lit("slot:"), F.col("slot_id")).alias("qid"))
+        freeing = [held.filter("_forever = 0").select("slot", F.lit(None).cast("bigint").alias("node"), F.col("free_from").alias("pos"))]
         if chains:
-            queries = e.filter(F.col("release").isNotNull()).select(
-                "slot_id", F.col("release").alias("pos"),
-                F.col("request_id").cast("string").alias("qid")).unionByName(queries)
-        nxt = first_after(points, queries, "slot_id", qid_type="string")
-        links = (nxt.filter(~F.col("qid").startswith("slot:") & F.col("next_pt").isNotNull())
-                 .select(F.col("qid").cast("bigint").alias("node"), F.col("next_pt.r").alias("nxt")))
-        after_release = (nxt.filter(F.col("qid").startswith("slot:") & F.col("next_pt").isNotNull())
-                         .select(F.col("next_pt.r").alias("node"),
-                                 F.substring(F.col("qid"), 6, 1 << 20).alias("slot_id")))
-        starts = starts.unionByName(after_release.select("node"))
-    on_chain = _chain_nodes(starts, links) if chains else starts
-
-    admitted = e.join(on_chain.withColumnRenamed("node", "request_id"), "request_id", "left_semi")
-    # The cancel that freed the slot right before each admitted create.
-    freed_by = (admitted.filter(F.col("release").isNotNull())
-                .join(links.withColumnRenamed("node", "request_id"), "request_id")
-                .select(F.col("nxt").alias("request_id"), F.col("release").alias("freed_by"))
-                .unionByName(after_release.join(held, "slot_id")
-                             .select(F.col("node").alias("request_id"), F.col("free_from").alias("freed_by"))))
-    admitted = admitted.join(freed_by, "request_id", "left")
-
-    create_out = c.join(admitted.select("request_id", F.lit(True).alias("_ok")), "request_id", "left").select(
-        "request_id", "op", "ts", "order_ts", "actor_id",
-        F.coalesce("pre", F.when(F.col("_ok"), F.lit("CREATED")).otherwise(F.lit("SLOT_ALREADY_BOOKED"))
-                   ).alias("outcome"),
-        F.when(F.col("_ok"), F.col("new_booking_id")).alias("booking_id"),
-        F.when(F.col("pre").isNull() | F.col("pre").isin("PAST_SLOT"), F.col("slot_id")).alias("slot_id"),
-        "want_link")
-
-    # Cancels against stored bookings first, then against admitted creates: of
-    # several creates that gave the same id, the latest before the cancel.
-    made = admitted.filter(F.col("booking_key").isNotNull()).select(
-        "booking_key", F.col("new_booking_id").alias("made_id"), F.col("slot_id").alias("made_slot"),
-        F.col("actor_id").alias("made_owner"), F.col("pos").alias("made_pos"),
-        F.col("release").alias("made_release"),
-        F.lead("pos").over(Window.partitionBy("booking_key").orderBy("pos")).alias("next_pos"))
-    made = made.withColumnRenamed("booking_key", "made_key")
-    if not has_creates:
-        made = spark.createDataFrame([], made.schema)
-    latest = (F.col("booking_key") == F.col("made_key")) & (F.col("pos") > F.col("made_pos")) & (
-        F.col("next_pos").isNull() | (F.col("pos") < F.col("next_pos")))
-    kk = k.join(stored, "booking_key", "left").join(made, latest, "left")
-    is_stored = F.col("stored_id").isNotNull()
-    is_made = ~is_stored & F.col("made_id").isNotNull() & (F.col("pos") > F.col("made_pos"))
-    cancel_outcome = F.coalesce(
-        "pre",
-        F.when(is_stored,
-               F.when(F.col("actor_id") != F.col("owner"), F.lit("FORBIDDEN"))
-                .when(F.col("stored_status") == "cancelled", F.lit("ALREADY_CANCELLED"))
-                .when(F.col("pos") == F.col("release"), F.lit("CANCELLED"))
-                .otherwise(F.lit("ALREADY_CANCELLED")))
-         .when(is_made,
-               F.when(F.col("actor_id") != F.col("made_owner"), F.lit("FORBIDDEN"))
-                .when(F.col("pos") == F.col("made_release"), F.lit("CANCELLED"))
-                .otherwise(F.lit("ALREADY_CANCELLED")))
-         .otherwise(F.lit("BOOKING_NOT_FOUND")))
-    cancel_out = kk.select(
-        "request_id", "op", "ts", "order_ts", "actor_id", cancel_outcome.alias("outcome"),
-        F.when(F.col("pre").isNull(),
-               F.when(is_stored, F.col("stored_id")).when(is_made, F.col("made_id"))).alias("booking_id"),
-        F.when(F.col("pre").isNull(),
-               F.when(is_stored, F.col("stored_slot")).when(is_made, F.col("made_slot"))).alias("slot_id"),
-        F.lit(None).cast("boolean").alias("want_link"))
-
-    if has_creates and has_cancels:
-        outcomes = create_out.unionByName(cancel_out)
-    else:
-        outcomes = create_out if has_creates else cancel_out
-    stored_released = stored.filter(F.col("release").isNotNull() & (F.col("stored_status") != "cancelled")).select(
-        "stored_id", "release")
-    return Replay(outcomes=outcomes, admitted=admitted, stored_released=stored_released)
+            freeing.append(e.filter("release is not null").select("slot", F.col("request_id").alias("node"), F.col("release").alias("pos")))
+        queries = reduce(DataFrame.unionByName, freeing).select("slot", "pos", F.struct("node", "pos").alias("qid"))
+        after = materialize(first_after(
+            e.select("slot", "pos", F.col("pos").alias("pt")), queries, "slot", qid_type="struct<node: bigint, pos: struct<t: timestamp, r: bigint>>")
+            .filter("next_pt is not null").select("qid.node", F.col("qid.pos").alias("freed_by"), F.col("next_pt.r").alias("nxt")))
+        starts = starts.unionByName(after.filter("node is null").select(F.col("nxt").alias("node")))
+    links = after.filter("node is not null").select("node", "nxt")
+    on_chain = _chain_nodes(starts, links) if chains else materialize(starts)
+    admitted_ids = on_chain.withColumnRenamed("node", "request_id")
+
+    freed = after.filter("node is null").unionByName(after.join(on_chain, "node", "left_semi")).select(
+        F.col("nxt").alias("request_id"), "freed_by")
+    admitted = e.join(admitted_ids, "request_id", "left_semi").select(
+        "request_id", "ts", "pos", "want_link", "release", unpack_id("actor").alias("actor_id"),
+        unpack_id("slot").alias("slot_id"), unpack_id("booking_id").alias("booking_id"))
+
+    # An outcome that depends on a create holds if that create was admitted.
+    asked = matched.filter("op != 'stored'").withColumn("_ok", F.lit(True))
+    depending = asked.filter("depends_on is not null").drop("_ok").join(
+        on_chain.select(F.col("node").alias("depends_on"), F.lit(True).alias("_ok")), "depends_on", "left")
+    answered = asked.filter("depends_on is null").unionByName(depending)
+    create, ok = F.col("op") == "create", F.coalesce("_ok", F.lit(False))
+    outcomes = answered.select(
+        "request_id", "op", "ts", "order_ts", unpack_id("actor").alias("actor_id"),
+        F.when(ok, F.col("outcome")).when(create, F.lit("SLOT_ALREADY_BOOKED")).otherwise(F.lit("BOOKING_NOT_FOUND")).alias("outcome"),
+        F.when(ok & (~create | (F.col("outcome") == "CREATED")), unpack_id("booking_id")).alias("booking_id"),
+        F.when(ok | create, unpack_id("slot")).alias("slot_id"),
+        F.when(create, F.col("want_link")).alias("want_link"))
+    stored_released = stored.filter("release is not null and status != 'cancelled'").select(
+        unpack_id("booking_id").alias("stored_id"), "release")
+    return Replay(outcomes=outcomes, admitted=admitted, freed=freed, stored_released=stored_released)
 
 
 # --- jobs over a replay --------------------------------------------------------
@@ -336,9 +310,9 @@ def replay_outcomes(rp: Replay) -> DataFrame:
 def admitted_bookings(rp: Replay) -> DataFrame:
     """New booking rows for the admitted creates, as of the end of the log."""
     return rp.admitted.select(
-        F.col("new_booking_id").alias("id"), "slot_id", F.col("actor_id").alias("user_id"),
+        F.col("booking_id").alias("id"), "slot_id", F.col("actor_id").alias("user_id"),
         F.when(F.col("release").isNotNull(), F.lit("cancelled")).otherwise(F.lit("active")).alias("status"),
-        conference_link(F.col("new_booking_id"), F.col("want_link")).alias("conference_link"),
+        conference_link(F.col("booking_id"), F.col("want_link")).alias("conference_link"),
         F.col("ts").alias("created_at"))
 
 
@@ -381,7 +355,7 @@ def outcome_summary(rp: Replay) -> DataFrame:
 
 def rebooked_slots(rp: Replay) -> DataFrame:
     """Admitted creates that took a slot freed by an earlier cancel."""
-    a = rp.admitted.filter(F.col("freed_by").isNotNull())
+    a = rp.admitted.join(rp.freed, "request_id")
     gap = F.floor((F.unix_micros(F.col("ts")) - F.unix_micros(F.col("freed_by.t"))) / F.lit(1_000_000))
     # freed_by.t is the freeing cancel's ordering time, which is its ts when
     # the replay orders by request time.
@@ -412,18 +386,17 @@ def api_booking_requests(api: DataFrame) -> DataFrame:
     from slotwright.operators.requests import booking_bodies, cancel_paths
 
     creates = booking_bodies(api).select(
-        "request_id", F.lit("create").alias("op"), "ts", F.col("ts").alias("order_ts"), "actor_id",
-        F.col("slot_id").alias("slot_ref"),
-        (~F.col("decoded") | F.col("slot_id").isNull() | is_nil_uuid("slot_id")).alias("slot_invalid"),
-        F.lit(None).cast("string").alias("booking_key"),
-        stable_id("booking", F.col("request_id")).alias("new_booking_id"),
-        F.lit(False).alias("cancel_invalid"),
+        "request_id", F.lit("create").alias("op"), "ts", F.col("ts").alias("order_ts"), pack_id("actor_id").alias("actor"),
+        pack_id(F.lower("slot_id")).alias("slot_key"),
+        (~F.col("decoded") | F.col("slot_id").isNull() | is_nil_uuid("slot_id")).alias("invalid"),
+        F.lit(None).cast("binary").alias("booking_key"),
+        pack_id(stable_id("booking", F.col("request_id"))).alias("booking_id"),
         F.coalesce("create_conference_link", F.lit(False)).alias("want_link"))
     cancels = cancel_paths(api).select(
-        "request_id", F.lit("cancel").alias("op"), "ts", F.col("ts").alias("order_ts"), "actor_id",
-        F.lit(None).cast("string").alias("slot_ref"), F.lit(False).alias("slot_invalid"),
-        F.col("booking_id").alias("booking_key"), F.lit(None).cast("string").alias("new_booking_id"),
-        F.col("problem").isNotNull().alias("cancel_invalid"), F.lit(False).alias("want_link"))
+        "request_id", F.lit("cancel").alias("op"), "ts", F.col("ts").alias("order_ts"), pack_id("actor_id").alias("actor"),
+        F.lit(None).cast("binary").alias("slot_key"), F.col("problem").isNotNull().alias("invalid"),
+        pack_id(F.lower("booking_id")).alias("booking_key"), F.lit(None).cast("binary").alias("booking_id"),
+        F.lit(False).alias("want_link"))
     return creates.unionByName(cancels)
 
 
@@ -435,5 +408,5 @@ def release_delays(rp: Replay) -> DataFrame:
     """
     a = rp.admitted.filter(F.col("release").isNotNull())
     held = F.floor((F.unix_micros(F.col("release.t")) - F.unix_micros(F.col("pos.t"))) / F.lit(60_000_000))
-    return a.select("request_id", "slot_id", F.col("new_booking_id").alias("booking_id"),
+    return a.select("request_id", "slot_id", "booking_id",
                     F.col("release.r").alias("released_by_request_id"), held.cast("bigint").alias("held_minutes"))

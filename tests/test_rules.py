@@ -380,3 +380,14 @@ def test_append_rows_fills_defaults(spark):
     assert added.status == "active" and added.created_at == dt.datetime(2025, 3, 17) and len(added.id) == 36
     again = accounts.append_rows(b, new, "2025-03-17T00:00:00Z", ["slot_id", "user_id"], "booking").collect()
     assert [r.id for r in again if r.slot_id == "x2"] == [added.id]
+
+
+def test_packed_ids_are_short_and_come_back(spark):
+    from slotwright.functions.ids import pack_id, unpack_id
+    uuid = "0a1b2c3d-0000-4000-8000-00000000abcd"
+    ids = [None, "", uuid, uuid.upper(), uuid + "\n", "not-a-uuid", "sixteen letters.", "\u00e9"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").select("id", pack_id("id").alias("packed"))
+    rows = df.select("id", "packed", unpack_id("packed").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({r.packed for r in rows}) == len(ids)
+    assert [len(r.packed) for r in rows if r.id == uuid] == [16]
