@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwright.functions.ids import pack_id, unpack_id
 from slotwright.functions.times import ts_lit
 from slotwright.operators.availability import active_slot_ids
 from slotwright.operators.ledger import Replay, occupancy_changes
@@ -29,10 +30,10 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     """Follow the free slots of one start time through its changes and answer each question on the way."""
     rows = rows.sort_values(["moment", "kind"], kind="stable")
     slots, free, out = {}, [], []
-    for kind, moment, slot, room, capacity, taken in zip(
-            rows.kind, rows.moment, rows.slot_id, rows.room_id, rows.capacity, rows.taken):
+    for kind, moment, slot, slot_id, room, capacity, taken in zip(
+            rows.kind, rows.moment, rows.slot, rows.slot_id, rows.room_id, rows.capacity, rows.taken):
         if kind == SLOT:
-            slots[slot] = (capacity, slot, room)
+            slots[slot] = (capacity, slot_id, room)
             insort(free, slots[slot])
         elif kind == CHANGE:
             if taken > 0:
@@ -40,10 +41,11 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
             else:
                 insort(free, slots[slot])
         else:
+            capacity, _, room = slots[slot]
             enough = free[bisect_left(free, (capacity,)):]
             others = [s for _, s, r in enough if r != room]
             out.append((rows.start_time.iloc[0], moment, slot, len(others), others[0] if others else None))
-    return pd.DataFrame(out, columns=["start_time", "moment", "slot_id", "alternatives", "best_slot_id"])
+    return pd.DataFrame(out, columns=["start_time", "moment", "slot", "alternatives", "best_slot_id"])
 
 
 def find_alternatives(rp: Replay, slots: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -54,24 +56,29 @@ def find_alternatives(rp: Replay, slots: DataFrame, rooms: DataFrame, bookings:
     Returns request_id, slot_id, alternatives and best_slot_id (null without any).
     """
     refused = rp.outcomes.filter("outcome = 'SLOT_ALREADY_BOOKED'").select(
-        "request_id", "slot_id", F.unix_micros("order_ts").alias("at"))
-    known = slots.select(F.col("id").alias("slot_id"), "room_id", "start_time").join(
-        _capacities(rooms), "room_id", "left").withColumn("capacity", F.coalesce("capacity", F.lit(0).cast("long")))
-    refused = materialize(refused.join(known, "slot_id"))
-    near = materialize(known.join(refused.select("start_time").distinct(), "start_time", "left_semi"))
-    changes = occupancy_changes(rp, bookings).join(near, "slot_id")
+        "request_id", pack_id("slot_id").alias("slot"), F.unix_micros("order_ts").alias("at"))
+    refused = materialize(refused.join(slots.select(pack_id("id").alias("slot"), "start_time"), "slot"))
+    near = materialize(
+        slots.select(pack_id("id").alias("slot"), F.col("id").alias("slot_id"), "room_id", "start_time")
+        .join(refused.select("start_time").distinct(), "start_time", "left_semi")
+        .join(_capacities(rooms), "room_id", "left").withColumn("capacity", F.coalesce("capacity", F.lit(0).cast("long"))))
+    changes = occupancy_changes(rp, bookings).withColumn("slot", pack_id("slot_id")).drop("slot_id").join(
+        near.select("slot", "start_time"), "slot")
     moments = (changes.withColumn("change", F.lit(1)).unionByName(refused.withColumn("change", F.lit(0)), allowMissingColumns=True)
                .withColumn("at", F.coalesce("at", F.lit(-(1 << 62)))).withColumn("request_id", F.coalesce("request_id", F.lit(-1))))
     # The moment of a request is the number of changes before it.
-    moments = materialize(running_total(moments, "start_time", ["at", "request_id", "slot_id"], "change", "moment"))
-    asks = moments.filter("change = 0")
+    moments = materialize(running_total(moments, "start_time", ["at", "request_id", "slot"], "change", "moment").drop("at"))
+    asks = moments.filter("change = 0").select("request_id", "start_time", "moment", "slot")
+    # Room and capacity come with the slots alone; changes and questions name their slot.
     rows = (near.withColumn("kind", F.lit(SLOT)).withColumn("moment", F.lit(0).cast("long")).withColumn("taken", F.lit(0))
-            .unionByName(moments.filter("change = 1").select(*near.columns, F.lit(CHANGE).alias("kind"), "moment", "taken"))
-            .unionByName(asks.select(*near.columns, "moment").distinct().select(
-                *near.columns, F.lit(ASK).alias("kind"), "moment", F.lit(0).alias("taken"))))
+            .unionByName(moments.filter("change = 1").select("start_time", "slot", F.lit(CHANGE).alias("kind"), "moment", "taken"),
+                         allowMissingColumns=True)
+            .unionByName(asks.select("start_time", "slot", "moment").distinct().withColumn("kind", F.lit(ASK)),
+                         allowMissingColumns=True))
     answers = rows.groupBy("start_time").applyInPandas(
-        _search, "start_time timestamp, moment long, slot_id string, alternatives long, best_slot_id string")
-    return asks.join(answers, ["start_time", "moment", "slot_id"]).select("request_id", "slot_id", "alternatives", "best_slot_id")
+        _search, "start_time timestamp, moment long, slot binary, alternatives long, best_slot_id string")
+    return asks.join(answers, ["start_time", "moment", "slot"]).select(
+        "request_id", unpack_id("slot").alias("slot_id"), "alternatives", "best_slot_id")
 
 
 def _place(rows: pd.DataFrame) -> pd.DataFrame:
