@@ -3,7 +3,9 @@
 import pytest
 from helpers import data_dir
 
+from slotwright.operators import ledger
 from slotwright.plans import jobs
+from slotwright.sources.tables import read_table
 
 DECODING = {"decode_register_requests", "decode_room_requests", "decode_schedule_requests",
             "decode_booking_bodies", "validate_schedules", "validate_users", "validate_rooms",
@@ -32,3 +34,15 @@ def test_flagship_pushes_filters_and_prunes_columns(spark):
     assert "PushedFilters: [IsNotNull(start_time), GreaterThanOrEqual(start_time" in text
     assert "EqualTo(status,active)" in text
     assert "ReadSchema: struct<slot_id:string,status:string>" in text
+
+
+def test_request_checks_shuffle_requests_twice(spark):
+    """By actor and by slot; dropping the copies of a request needs no shuffle of its own."""
+    log, users, slots = (read_table(spark, data_dir("sf0.001"), n) for n in ("booking_requests", "users", "slots"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(ledger.check_requests(ledger.booking_log_requests(log), users, slots))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.count("Exchange ") == 4  # requests and users by actor, requests and slots by slot
